@@ -16,12 +16,17 @@ DAU_COLUMNS = ("log_date", "mid", "uid", "os", "appid", "area", "ch", "vs", "ts"
 _PAYLOAD = ("uid", "os", "appid", "area", "ch", "vs", "log_hour")
 
 
-def daily_first_launch(startups: DataFrame) -> DataFrame:
-    """The DAU rows of a set of launches: earliest per (log_date, mid)."""
+def daily_first_launch(startups: DataFrame, keep_log_id: bool = False) -> DataFrame:
+    """The DAU rows of a set of launches: earliest per (log_date, mid).
+
+    ``keep_log_id`` adds the winning line's log_id, which an upserting sink
+    needs to break ties between batches.
+    """
     first = F.min(F.struct("ts", "log_id", *_PAYLOAD)).alias("first")
+    extra = [F.col("first.log_id").alias("log_id")] if keep_log_id else []
     return (startups.groupBy("log_date", "mid").agg(first)
             .select("log_date", "mid", *[F.col(f"first.{c}").alias(c) for c in _PAYLOAD[:-1]],
-                    F.col("first.ts").alias("ts"), F.col("first.log_hour").alias("log_hour")))
+                    F.col("first.ts").alias("ts"), F.col("first.log_hour").alias("log_hour"), *extra))
 
 
 def seen_devices(startups: DataFrame) -> DataFrame:

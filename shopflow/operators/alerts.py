@@ -34,7 +34,8 @@ def profile_aggregates() -> list[Column]:
     return [
         F.array_sort(F.collect_set(F.when(coupon, F.col("uid")))).alias("uids"),
         F.array_sort(F.collect_set(F.when(coupon, F.col("itemid")))).alias("item_ids"),
-        F.transform(F.array_sort(F.collect_list(F.struct("ts", "log_id", "evid"))),
+        # A set of (ts, log_id, evid): redelivered copies of a line count once.
+        F.transform(F.array_sort(F.collect_set(F.struct("ts", "log_id", "evid"))),
                     lambda e: e["evid"]).alias("events"),
         F.coalesce(F.bool_or(F.coalesce(F.col("evid") == F.lit(CLICK), F.lit(False))),
                    F.lit(False)).alias("clicked"),

@@ -88,21 +88,18 @@ def event_logs(app_log: DataFrame, dedup: bool = True) -> DataFrame:
     return out.dropDuplicates(["log_id"]) if dedup else out
 
 
-def stamped_json(app_log: DataFrame) -> DataFrame:
-    """Usable lines as the JSON the topics and the archive carry.
+def stamped_messages(usable: DataFrame) -> DataFrame:
+    """Usable stamped lines as the JSON the topics and the archive carry.
 
     The client ``ts`` is replaced by the receive time; all other keys,
-    unknown ones included, pass through unchanged.
+    unknown ones included, pass through.  Values are re-serialised as JSON
+    strings (41 becomes "41"); the typed readers read every key as text.
     """
     body_map = F.from_json(F.col("body"), "map<string,string>")
     stamped = F.map_concat(
         F.map_filter(body_map, lambda k, v: k != F.lit("ts")),
         F.create_map(F.lit("ts"), F.col("ts").cast("string")))
-    # Values are re-serialised as JSON strings (41 becomes "41"); the typed
-    # readers read every key as text, so nothing downstream changes.
-    return (usable_logs(app_log)
-            .select("log_id", "topic", "log_date", "ts",
-                    F.to_json(stamped).alias("value")))
+    return usable.select("log_id", "topic", "log_date", "ts", F.to_json(stamped).alias("value"))
 
 
 def late_log_counts(app_log: DataFrame, late_after_s: int = 600) -> DataFrame:

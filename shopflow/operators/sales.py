@@ -91,20 +91,21 @@ def _matched_lines(order_rows: DataFrame, line_rows: DataFrame, bound_s: int) ->
     return best.select("line_seq", "line_pos", *[F.col(f"o.{c}").alias(c) for c in order_cols])
 
 
-def _with_buyer(matched: DataFrame, versions: DataFrame) -> DataFrame:
-    """The buyer version of each matched line: highest seq among versions arrived by then.
+def buyer_versions(matched: DataFrame, versions: DataFrame,
+                   keys: tuple[str, ...] = ("line_seq", "line_pos", "order_seq")) -> DataFrame:
+    """The buyer of each matched (line, order) pair: the highest-seq version arrived by then.
 
     The join on the user id carries a residual arrival filter; a grouped
-    ``max_by`` then keeps one version per line.
+    ``max_by`` then keeps one version per pair.
     """
     v = versions.select(F.col("id").alias("v_id"), F.col("seq").alias("v_seq"),
                         F.col("arrival_ts").alias("v_arrival"),
                         F.col("gender").alias("user_gender"), "user_level", "birthday")
     due = F.greatest("order_arrival", "line_arrival")
     cand = matched.join(v, (F.col("user_id") == F.col("v_id")) & (F.col("v_arrival") <= due))
-    return (cand.groupBy("line_seq", "line_pos")
+    return (cand.groupBy(*keys)
             .agg(F.max_by(F.struct("user_gender", "user_level", "birthday"), "v_seq").alias("u"))
-            .select("line_seq", "line_pos", "u.user_gender", "u.user_level", "u.birthday",
+            .select(*keys, "u.user_gender", "u.user_level", "u.birthday",
                     F.lit(True).alias("has_buyer")))
 
 
@@ -128,7 +129,7 @@ def sale_details(order_rows: DataFrame, line_rows: DataFrame, versions: DataFram
     keys = ["line_seq", "line_pos"]
     lines = line_side(line_rows)
     matched = lines.join(_matched_lines(order_rows, line_rows, bound_s), keys)
-    buyers = _with_buyer(matched, versions)
+    buyers = buyer_versions(matched, versions, tuple(keys)).drop("order_seq")
     full = (lines.join(_matched_lines(order_rows, line_rows, bound_s), keys, "left")
             .join(buyers, keys, "left"))
     sales = sale_rows(full.where(F.col("has_buyer")), as_of)

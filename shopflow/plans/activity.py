@@ -184,3 +184,6 @@ def approx_dau_daily(spark: SparkSession, base_dir: str) -> DataFrame:
 def approx_hourly_active(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct devices per (day, hour) from mergeable sketches."""
     return activity.approx_hourly_active(inputs.startups(spark, base_dir))
+
+
+DAU_STREAM_SQL = with_(USABLE_LOGS, DAU) + "SELECT * FROM dau"
