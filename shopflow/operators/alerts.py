@@ -84,3 +84,65 @@ def coupon_alerts(events: DataFrame, min_accounts: int = 4, time_col: str = "ts"
     cands = candidate_devices(events, min_accounts)
     focused = events.join(cands, "mid", "left_semi")
     return throttle(alert_windows(device_window_profile(focused, time_col), min_accounts))
+
+
+# ------------------------------------------------------------------- panes
+#
+# A live job cannot afford to keep 60 window states per event.  It folds
+# events into 5-second panes per device instead (one small partial per
+# device and pane), stores the partials, and builds a window on demand from
+# the 60 panes it covers.  Partials merge by set union, so partials of the
+# same pane from different micro-batches combine exactly.
+
+PANE_MS = 5_000
+WINDOW_MS = 300_000
+PANES_PER_WINDOW = WINDOW_MS // PANE_MS
+
+
+def pane_partials(events: DataFrame) -> DataFrame:
+    """Per (mid, pane): coupon accounts and items, event (ts, log_id, evid) set, clicked."""
+    coupon = F.col("evid") == F.lit(COUPON)
+    pane = (F.floor(F.col("ts") / PANE_MS) * PANE_MS).cast("bigint")
+    return (events.groupBy("mid", pane.alias("pane"))
+            .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
+                 F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
+                 F.collect_set(F.struct("ts", "log_id", "evid")).alias("evs"),
+                 F.coalesce(F.bool_or(F.coalesce(F.col("evid") == F.lit(CLICK), F.lit(False))),
+                            F.lit(False)).alias("clicked")))
+
+
+def merge_panes(partials: DataFrame) -> DataFrame:
+    """Merge partials of the same (mid, pane), e.g. from several micro-batches."""
+    return (partials.groupBy("mid", "pane")
+            .agg(F.array_distinct(F.flatten(F.collect_list("uids"))).alias("uids"),
+                 F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("item_ids"),
+                 F.array_distinct(F.flatten(F.collect_list("evs"))).alias("evs"),
+                 F.bool_or("clicked").alias("clicked")))
+
+
+def end_minute(window_end_ms: Column) -> Column:
+    """The throttling minute of a window: epoch minute of (end - 1 ms)."""
+    return F.floor((window_end_ms - 1) / 60_000).cast("bigint")
+
+
+def pane_minutes(pane: Column) -> Column:
+    """Throttling minutes of every window that contains the pane."""
+    first = end_minute(pane + PANE_MS)
+    last = end_minute(pane + WINDOW_MS)
+    return F.sequence(first, last)
+
+
+def windows_from_panes(panes: DataFrame) -> DataFrame:
+    """Window profiles (PROFILE_COLUMNS plus ``minute``) from merged panes."""
+    starts = F.sequence(F.col("pane") - (PANES_PER_WINDOW - 1) * PANE_MS, F.col("pane"), F.lit(PANE_MS))
+    spread = panes.select("mid", "uids", "item_ids", "evs", "clicked", F.explode(starts).alias("ws"))
+    grouped = (spread.groupBy("mid", "ws")
+               .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
+                    F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
+                    F.transform(F.array_sort(F.array_distinct(F.flatten(F.collect_list("evs")))),
+                                lambda e: e["evid"]).alias("events"),
+                    F.bool_or("clicked").alias("clicked")))
+    return grouped.select(F.timestamp_millis("ws").alias("window_start"),
+                          F.timestamp_millis(F.col("ws") + WINDOW_MS).alias("window_end"),
+                          "mid", "uids", "item_ids", "events", "clicked",
+                          end_minute(F.col("ws") + WINDOW_MS).alias("minute"))

@@ -74,22 +74,30 @@ def search_hits(sales: DataFrame, date: str, keyword: str | None) -> DataFrame:
                    & F.coalesce(contains_all(query, F.col("tokens")), F.lit(False))))
 
 
-def keyword_df_map(sales: DataFrame, keyword: str | None) -> Column:
-    """A literal map token -> df for the keyword's tokens (at most one entry per token)."""
+def keyword_statistics(sales: DataFrame, keyword: str | None) -> tuple[int, float, Column]:
+    """(N, mean token count, literal map token -> df) for one keyword, in one pass over the sales.
+
+    The keyword is tokenized by Spark itself, so query and documents share
+    one tokenizer; the map has one entry per distinct keyword token.
+    """
     spark = sales.sparkSession
-    terms = spark.range(1).select(F.explode(keyword_tokens(F.lit(keyword).cast("string"))).alias("token"))
-    pairs = document_frequencies(sales, terms).collect()
-    if not pairs:
-        return F.create_map().cast("map<string,bigint>")
-    return F.create_map(*[x for r in pairs for x in (F.lit(r["token"]), F.lit(int(r["df"])))])
+    terms = spark.range(1).select(keyword_tokens(F.lit(keyword).cast("string")).alias("q")).first()["q"] or []
+    aggs = [F.count("*").alias("n"), F.avg(F.size("tokens")).alias("avglen")]
+    aggs += [F.count_if(F.array_contains("tokens", F.lit(t))).alias(f"df{i}") for i, t in enumerate(terms)]
+    row = with_tokens(sales).agg(*aggs).first()
+    if terms:
+        df_map = F.create_map(*[x for i, t in enumerate(terms) for x in (F.lit(t), F.lit(int(row[f"df{i}"])))])
+    else:
+        df_map = F.create_map().cast("map<string,bigint>")
+    return int(row["n"]), float(row["avglen"] or 0.0), df_map
 
 
 def scored_hits(sales: DataFrame, date: str, keyword: str | None) -> DataFrame:
     """Hits with their BM25 ``score``."""
-    n, avglen = corpus_stats(sales)
+    n, avglen, df_map = keyword_statistics(sales, keyword)
     query = keyword_tokens(F.lit(keyword).cast("string"))
     return search_hits(sales, date, keyword).withColumn(
-        "score", bm25(query, F.col("tokens"), keyword_df_map(sales, keyword), n, avglen))
+        "score", bm25(query, F.col("tokens"), df_map, n, avglen))
 
 
 def ranked_page(scored: DataFrame, page: int, size: int) -> DataFrame:

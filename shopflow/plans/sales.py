@@ -77,6 +77,15 @@ def sale_detail_stream(spark: SparkSession, base_dir: str, as_of: str = defaults
     return sale_tables(spark, base_dir, as_of)[0]
 
 
+def sale_snapshot(spark: SparkSession, base_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
+    """The sale table, computed once and written below the checkpoint folder.
+
+    Search jobs read it several times (statistics, hits, pages), so the
+    lineage is cut after one computation.
+    """
+    return sale_detail_stream(spark, base_dir, as_of).checkpoint()
+
+
 def sale_detail_rejects(spark: SparkSession, base_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
     """Order lines that yield no sale row, with the reason."""
     return sale_tables(spark, base_dir, as_of)[1]
@@ -232,7 +241,7 @@ UNION ALL SELECT 'F', {_pct("(SELECT coalesce(sum(hits), 0) FROM gender_terms WH
 
 def sale_relevance(spark: SparkSession, base_dir: str, date: str = D, keyword: str | None = KW) -> DataFrame:
     """BM25 relevance of each hit to the keyword."""
-    return search.scored_hits(sale_detail_stream(spark, base_dir), date, keyword).select(
+    return search.scored_hits(sale_snapshot(spark, base_dir), date, keyword).select(
         "order_detail_id", "score")
 
 
@@ -242,7 +251,7 @@ SALE_RELEVANCE_SQL = _SEARCH_BASE + "SELECT order_detail_id, score FROM scored"
 def sale_page(spark: SparkSession, base_dir: str, date: str = D, keyword: str | None = KW,
               page: int = PAGE, size: int = SIZE) -> DataFrame:
     """One page of hits in relevance order."""
-    sales = sale_detail_stream(spark, base_dir)
+    sales = sale_snapshot(spark, base_dir)
     return search.ranked_page(search.scored_hits(sales, date, keyword), page, size)
 
 
@@ -260,7 +269,7 @@ def sale_report(spark: SparkSession, base_dir: str, date: str = D, keyword: str
     """One dashboard sale search: total, age and gender shares and one page of ids."""
     requests = spark.createDataFrame([(0, date, keyword, page, size)],
                                      "req_id bigint, dt string, keyword string, startpage int, size int")
-    return search.answer_requests(sale_detail_stream(spark, base_dir), requests).drop("req_id")
+    return search.answer_requests(sale_snapshot(spark, base_dir), requests).drop("req_id")
 
 
 def _report_sql_tail(pct_of_hits: bool = True) -> str:
@@ -282,7 +291,7 @@ SALE_REPORT_SQL = _SEARCH_BASE + _report_sql_tail()
 
 def search_log_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every logged dashboard search answered in one batch."""
-    return search.answer_requests(sale_detail_stream(spark, base_dir), read_table(spark, base_dir, "search_log"))
+    return search.answer_requests(sale_snapshot(spark, base_dir), read_table(spark, base_dir, "search_log"))
 
 
 def _pct_of(n: str) -> str:

@@ -136,46 +136,51 @@ def start_dau(spark: SparkSession, landed: str, root: str, checkpoint: str,
 
 # ------------------------------------------------------------------ alerts
 
-def alert_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable]:
-    profiles = KeyedTable(f"{root}/window_profiles", ("mid", "window_start"), (), _schema(
-        spark, "window_start TIMESTAMP, window_end TIMESTAMP, mid STRING, uids ARRAY<STRING>, "
-               "item_ids ARRAY<STRING>, events ARRAY<STRING>, clicked BOOLEAN"))
+def alert_tables(spark: SparkSession, root: str) -> tuple[str, KeyedTable]:
+    """(folder of pane partials, alert index keyed by alert_id)."""
     index = KeyedTable(f"{root}/alerts", ("alert_id",), (), _schema(
         spark, "alert_id STRING, mid STRING, uids ARRAY<STRING>, item_ids ARRAY<STRING>, "
                "events ARRAY<STRING>, ts BIGINT"))
-    return profiles, index
+    return f"{root}/panes", index
 
 
 def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint: str,
                         min_accounts: int = 4, trigger: str | None = "5 seconds") -> StreamingQuery:
     """Coupon-abuse alerts, upserted by alert id as windows change.
 
-    The sliding-window profiles run in update mode, so every batch emits the
-    windows it changed.  The writer stores them, then recomputes the alerts
-    of the (device, minute) keys those windows touch from the stored
-    profiles: a later click in a window removes its alert, and a key whose
-    windows no longer qualify is deleted from the index.
+    No streaming state is kept.  Each micro-batch folds its events into
+    5-second pane partials per device and stores them (partitioned by
+    day).  It then rebuilds, from all stored partials, the windows of every
+    (device, minute) its panes touch, applies the rule and the throttle, and
+    upserts those minutes' alerts; a minute that no longer qualifies (a later
+    click) is deleted from the index.  Late lines are therefore applied
+    whenever they land.
     """
-    profiles_table, index = alert_tables(spark, root)
+    panes_path, index = alert_tables(spark, root)
     stream = read_table_stream(spark, source_path(spark, landed), _schema(spark, APP_LOG_DDL))
-    events = (logs.event_logs(stream, dedup=False)
-              .withColumn("event_time", alerts.event_time(F.col("ts")))
-              .withWatermark("event_time", EVENT_DELAY))
-    profiles = (events.groupBy(F.window("event_time", alerts.WINDOW, alerts.SLIDE).alias("w"), "mid")
-                .agg(*alerts.profile_aggregates())
-                .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                        "mid", "uids", "item_ids", "events", "clicked"))
-
-    def minute_of(end: F.Column) -> F.Column:
-        return F.floor((F.unix_millis(end) - 1) / 60_000).cast("bigint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        profiles_table.write_batch(batch, batch_id)
-        touched = batch.select("mid", minute_of(F.col("window_end")).alias("minute")).distinct()
-        stored = (profiles_table.read(spark)
-                  .withColumn("minute", minute_of(F.col("window_end")))
-                  .join(touched, ["mid", "minute"], "left_semi").drop("minute"))
-        fresh = alerts.throttle(alerts.alert_windows(stored, min_accounts))
+        events = logs.event_logs(batch, dedup=False)
+        new = alerts.pane_partials(events).withColumn(
+            "pane_date", F.to_date(F.timestamp_millis("pane")))
+        new.write.mode("overwrite").partitionBy("pane_date").parquet(f"{panes_path}/batch_id={batch_id}")
+        touched = (new.select("mid", F.explode(alerts.pane_minutes(F.col("pane"))).alias("minute"))
+                   .distinct())
+        span = touched.agg(F.min("minute"), F.max("minute")).first()
+        if span[0] is None:
+            return
+        lo = span[0] * 60_000 - alerts.WINDOW_MS
+        hi = (span[1] + 1) * 60_000
+        stored = (spark.read.parquet(panes_path)
+                  .where((F.col("pane_date") >= F.to_date(F.timestamp_millis(F.lit(lo))))
+                         & (F.col("pane_date") <= F.to_date(F.timestamp_millis(F.lit(hi))))
+                         & (F.col("pane") >= lo) & (F.col("pane") < hi))
+                  .select("mid", "pane", "uids", "item_ids", "evs", "clicked"))
+        needed = (stored.withColumn("minute", F.explode(alerts.pane_minutes(F.col("pane"))))
+                  .join(touched, ["mid", "minute"], "left_semi").drop("minute").distinct())
+        windows = (alerts.windows_from_panes(alerts.merge_panes(needed))
+                   .join(touched, ["mid", "minute"], "left_semi").drop("minute"))
+        fresh = alerts.throttle(alerts.alert_windows(windows, min_accounts))
         gone = (touched.select(F.concat_ws("_", "mid", F.col("minute").cast("string")).alias("alert_id"), "mid")
                 .join(fresh.select("alert_id"), "alert_id", "left_anti")
                 .select("alert_id", "mid", F.lit(None).cast("array<string>").alias("uids"),
@@ -184,7 +189,7 @@ def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint:
                         F.lit(None).cast("bigint").alias("ts"), F.lit(True).alias(DELETED_COL)))
         index.write_batch(fresh.withColumn(DELETED_COL, F.lit(False)).unionByName(gone), batch_id)
 
-    return _start(profiles, checkpoint, _persisted(write), trigger, output_mode="update")
+    return _start(stream, checkpoint, _persisted(write), trigger)
 
 
 # ---------------------------------------------------------- change routing
