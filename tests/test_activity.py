@@ -31,3 +31,26 @@ CASES = [
 def test_matches_reference_sql(spark, sf_dir, odd_dir, job, sql, which):
     base = sf_dir if which == "sf" else odd_dir
     assert_same_rows(job(spark, base), duck(base), sql)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_archive_round_trip(spark, sf_dir, odd_dir, which):
+    """Parsing an archived line back gives the app's keys, with ts replaced by the receive time."""
+    import json
+
+    base = sf_dir if which == "sf" else odd_dir
+    archived = {r["log_id"]: r for r in activity.log_archive(spark, base).collect()}
+    con = duck(base)
+    raw = dict(con.execute("SELECT log_id, any_value(body) FROM app_log GROUP BY log_id").fetchall())
+    parsed = {r["log_id"]: r for r in activity.startup_log_parse(spark, base).collect()}
+    parsed.update({r["log_id"]: r for r in activity.event_log_parse(spark, base).collect()})
+    assert archived.keys() == parsed.keys()
+    for log_id, row in archived.items():
+        value = json.loads(row["value"])
+        body = json.loads(raw[log_id])
+        assert value["ts"] == str(parsed[log_id]["ts"])
+        assert set(value) == set(body) | {"ts"}
+        for k, v in body.items():
+            if k != "ts":
+                want = None if v is None else (v if isinstance(v, str) else json.dumps(v, separators=(",", ":")))
+                assert value[k] == want, (log_id, k)
