@@ -81,9 +81,8 @@ def throttle(windows: DataFrame) -> DataFrame:
 
 def coupon_alerts(events: DataFrame, min_accounts: int = 4, time_col: str = "ts") -> DataFrame:
     """Throttled alerts of a set of events (batch form)."""
-    cands = candidate_devices(events, min_accounts)
-    focused = events.join(cands, "mid", "left_semi")
-    return throttle(alert_windows(device_window_profile(focused, time_col), min_accounts))
+    timed = events if time_col == "ts" else events.withColumn("ts", F.col(time_col))
+    return throttle(coupon_alert_windows_fast(timed, min_accounts))
 
 
 # ------------------------------------------------------------------- panes
@@ -146,3 +145,41 @@ def windows_from_panes(panes: DataFrame) -> DataFrame:
                           F.timestamp_millis(F.col("ws") + WINDOW_MS).alias("window_end"),
                           "mid", "uids", "item_ids", "events", "clicked",
                           end_minute(F.col("ws") + WINDOW_MS).alias("minute"))
+
+
+def pane_keys_for_minutes(panes: DataFrame, minutes: DataFrame) -> DataFrame:
+    """(mid, pane) keys of the panes inside some window that ends in one of ``minutes``."""
+    return (panes.select("mid", "pane", F.explode(pane_minutes(F.col("pane"))).alias("minute"))
+            .join(minutes, ["mid", "minute"], "left_semi").select("mid", "pane").distinct())
+
+
+def candidate_minutes(partials: DataFrame, min_accounts: int = 4) -> DataFrame:
+    """(mid, minute) keys whose windows could meet the rule.
+
+    The windows ending in minute m cover panes of minutes m-5 .. m; if the
+    coupon accounts counted per pane over those six minutes stay below
+    ``min_accounts``, no such window can alert.  The per-pane counts are an
+    upper bound of the distinct accounts, so no alert is lost.
+    """
+    per_minute = (partials.groupBy("mid", F.floor(F.col("pane") / 60_000).cast("bigint").alias("bucket"))
+                  .agg(F.sum(F.size("uids")).alias("n")))
+    spread = per_minute.select("mid", "n", F.explode(
+        F.sequence(F.col("bucket"), F.col("bucket") + 5)).alias("minute"))
+    return (spread.groupBy("mid", "minute").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= min_accounts).select("mid", "minute"))
+
+
+def alerting_windows_from_panes(partials: DataFrame, minutes: DataFrame, min_accounts: int = 4) -> DataFrame:
+    """Windows ending in ``minutes`` that meet the rule, built from (merged) pane partials.
+
+    Only panes inside such windows are spread over their 60 windows.
+    """
+    needed = partials.join(pane_keys_for_minutes(partials, minutes), ["mid", "pane"], "left_semi")
+    windows = windows_from_panes(needed).join(minutes, ["mid", "minute"], "left_semi")
+    return alert_windows(windows, min_accounts).select(*PROFILE_COLUMNS)
+
+
+def coupon_alert_windows_fast(events: DataFrame, min_accounts: int = 4) -> DataFrame:
+    """Qualifying windows of a set of events, profiling only windows that could qualify."""
+    panes = pane_partials(events)
+    return alerting_windows_from_panes(panes, candidate_minutes(panes, min_accounts), min_accounts)

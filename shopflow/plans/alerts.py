@@ -18,9 +18,7 @@ def device_window_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def coupon_alert_windows(spark: SparkSession, base_dir: str, min_accounts: int = MIN) -> DataFrame:
     """Device windows meeting the coupon-abuse rule, before throttling."""
-    events = inputs.events(spark, base_dir)
-    focused = events.join(alerts.candidate_devices(events, min_accounts), "mid", "left_semi")
-    return alerts.alert_windows(alerts.device_window_profile(focused), min_accounts)
+    return alerts.coupon_alert_windows_fast(inputs.events(spark, base_dir), min_accounts)
 
 
 def coupon_alert_stream(spark: SparkSession, base_dir: str, min_accounts: int = MIN) -> DataFrame:

@@ -176,11 +176,11 @@ def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint:
                          & (F.col("pane_date") <= F.to_date(F.timestamp_millis(F.lit(hi))))
                          & (F.col("pane") >= lo) & (F.col("pane") < hi))
                   .select("mid", "pane", "uids", "item_ids", "evs", "clicked"))
-        needed = (stored.withColumn("minute", F.explode(alerts.pane_minutes(F.col("pane"))))
-                  .join(touched, ["mid", "minute"], "left_semi").drop("minute").distinct())
-        windows = (alerts.windows_from_panes(alerts.merge_panes(needed))
-                   .join(touched, ["mid", "minute"], "left_semi").drop("minute"))
-        fresh = alerts.throttle(alerts.alert_windows(windows, min_accounts))
+        # Panes inside some window that ends in a touched minute, merged over batches.
+        merged = alerts.merge_panes(stored.join(
+            alerts.pane_keys_for_minutes(stored, touched), ["mid", "pane"], "left_semi"))
+        minutes = alerts.candidate_minutes(merged, min_accounts).join(touched, ["mid", "minute"], "left_semi")
+        fresh = alerts.throttle(alerts.alerting_windows_from_panes(merged, minutes, min_accounts))
         gone = (touched.select(F.concat_ws("_", "mid", F.col("minute").cast("string")).alias("alert_id"), "mid")
                 .join(fresh.select("alert_id"), "alert_id", "left_anti")
                 .select("alert_id", "mid", F.lit(None).cast("array<string>").alias("uids"),
