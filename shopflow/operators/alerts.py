@@ -57,16 +57,6 @@ def alert_windows(profiles: DataFrame, min_accounts: int = 4) -> DataFrame:
     return profiles.where((F.size("uids") >= min_accounts) & ~F.col("clicked"))
 
 
-def candidate_devices(events: DataFrame, min_accounts: int = 4) -> DataFrame:
-    """Devices with at least ``min_accounts`` distinct coupon accounts over the whole input.
-
-    Only their windows can alert, so alert jobs profile just these devices.
-    """
-    return (events.where((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull())
-            .groupBy("mid").agg(F.count_distinct("uid").alias("n"))
-            .where(F.col("n") >= min_accounts).select("mid"))
-
-
 def throttle(windows: DataFrame) -> DataFrame:
     """At most one alert per device and minute: the latest-ending window's (ALERT_COLUMNS)."""
     end_ms = F.unix_millis("window_end")
@@ -85,38 +75,22 @@ def coupon_alerts(events: DataFrame, min_accounts: int = 4, time_col: str = "ts"
     return throttle(coupon_alert_windows_fast(timed, min_accounts))
 
 
-# ------------------------------------------------------------------- panes
+# ------------------------------------------------------ candidate minutes
 #
-# A live job cannot afford to keep 60 window states per event.  It folds
-# events into 5-second panes per device instead (one small partial per
-# device and pane), stores the partials, and builds a window on demand from
-# the 60 panes it covers.  Partials merge by set union, so partials of the
-# same pane from different micro-batches combine exactly.
+# Most windows cannot meet the rule, and spreading every event over its 60
+# windows is the expensive step.  A window ending in minute m (of end - 1 ms)
+# only holds events of minutes m-5 .. m, so if a device's coupon claims with
+# an account over those six minutes number fewer than ``min_accounts``, no
+# window of that minute can alert.  Only events of minutes next to a
+# candidate minute are spread over windows; the bound needs one cheap
+# aggregation per (device, minute).
 
-PANE_MS = 5_000
 WINDOW_MS = 300_000
-PANES_PER_WINDOW = WINDOW_MS // PANE_MS
+SPAN_MINUTES = 5
 
 
-def pane_partials(events: DataFrame) -> DataFrame:
-    """Per (mid, pane): coupon accounts and items, event (ts, log_id, evid) set, clicked."""
-    coupon = F.col("evid") == F.lit(COUPON)
-    pane = (F.floor(F.col("ts") / PANE_MS) * PANE_MS).cast("bigint")
-    return (events.groupBy("mid", pane.alias("pane"))
-            .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"),
-                 F.collect_set(F.when(coupon, F.col("itemid"))).alias("item_ids"),
-                 F.collect_set(F.struct("ts", "log_id", "evid")).alias("evs"),
-                 F.coalesce(F.bool_or(F.coalesce(F.col("evid") == F.lit(CLICK), F.lit(False))),
-                            F.lit(False)).alias("clicked")))
-
-
-def merge_panes(partials: DataFrame) -> DataFrame:
-    """Merge partials of the same (mid, pane), e.g. from several micro-batches."""
-    return (partials.groupBy("mid", "pane")
-            .agg(F.array_distinct(F.flatten(F.collect_list("uids"))).alias("uids"),
-                 F.array_distinct(F.flatten(F.collect_list("item_ids"))).alias("item_ids"),
-                 F.array_distinct(F.flatten(F.collect_list("evs"))).alias("evs"),
-                 F.bool_or("clicked").alias("clicked")))
+def event_minute(ts_ms: Column) -> Column:
+    return F.floor(ts_ms / 60_000).cast("bigint")
 
 
 def end_minute(window_end_ms: Column) -> Column:
@@ -124,62 +98,33 @@ def end_minute(window_end_ms: Column) -> Column:
     return F.floor((window_end_ms - 1) / 60_000).cast("bigint")
 
 
-def pane_minutes(pane: Column) -> Column:
-    """Throttling minutes of every window that contains the pane."""
-    first = end_minute(pane + PANE_MS)
-    last = end_minute(pane + WINDOW_MS)
-    return F.sequence(first, last)
-
-
-def windows_from_panes(panes: DataFrame) -> DataFrame:
-    """Window profiles (PROFILE_COLUMNS plus ``minute``) from merged panes."""
-    starts = F.sequence(F.col("pane") - (PANES_PER_WINDOW - 1) * PANE_MS, F.col("pane"), F.lit(PANE_MS))
-    spread = panes.select("mid", "uids", "item_ids", "evs", "clicked", F.explode(starts).alias("ws"))
-    grouped = (spread.groupBy("mid", "ws")
-               .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("uids")))).alias("uids"),
-                    F.array_sort(F.array_distinct(F.flatten(F.collect_list("item_ids")))).alias("item_ids"),
-                    F.transform(F.array_sort(F.array_distinct(F.flatten(F.collect_list("evs")))),
-                                lambda e: e["evid"]).alias("events"),
-                    F.bool_or("clicked").alias("clicked")))
-    return grouped.select(F.timestamp_millis("ws").alias("window_start"),
-                          F.timestamp_millis(F.col("ws") + WINDOW_MS).alias("window_end"),
-                          "mid", "uids", "item_ids", "events", "clicked",
-                          end_minute(F.col("ws") + WINDOW_MS).alias("minute"))
-
-
-def pane_keys_for_minutes(panes: DataFrame, minutes: DataFrame) -> DataFrame:
-    """(mid, pane) keys of the panes inside some window that ends in one of ``minutes``."""
-    return (panes.select("mid", "pane", F.explode(pane_minutes(F.col("pane"))).alias("minute"))
-            .join(minutes, ["mid", "minute"], "left_semi").select("mid", "pane").distinct())
-
-
-def candidate_minutes(partials: DataFrame, min_accounts: int = 4) -> DataFrame:
-    """(mid, minute) keys whose windows could meet the rule.
-
-    The windows ending in minute m cover panes of minutes m-5 .. m; if the
-    coupon accounts counted per pane over those six minutes stay below
-    ``min_accounts``, no such window can alert.  The per-pane counts are an
-    upper bound of the distinct accounts, so no alert is lost.
-    """
-    per_minute = (partials.groupBy("mid", F.floor(F.col("pane") / 60_000).cast("bigint").alias("bucket"))
-                  .agg(F.sum(F.size("uids")).alias("n")))
+def candidate_minutes(events: DataFrame, min_accounts: int = 4) -> DataFrame:
+    """(mid, minute) keys whose windows could meet the rule (an upper bound, so exact)."""
+    claims = F.count_if((F.col("evid") == F.lit(COUPON)) & F.col("uid").isNotNull())
+    per_minute = (events.groupBy("mid", event_minute(F.col("ts")).alias("bucket"))
+                  .agg(claims.alias("n")).where(F.col("n") > 0))
     spread = per_minute.select("mid", "n", F.explode(
-        F.sequence(F.col("bucket"), F.col("bucket") + 5)).alias("minute"))
+        F.sequence(F.col("bucket"), F.col("bucket") + SPAN_MINUTES)).alias("minute"))
     return (spread.groupBy("mid", "minute").agg(F.sum("n").alias("n"))
             .where(F.col("n") >= min_accounts).select("mid", "minute"))
 
 
-def alerting_windows_from_panes(partials: DataFrame, minutes: DataFrame, min_accounts: int = 4) -> DataFrame:
-    """Windows ending in ``minutes`` that meet the rule, built from (merged) pane partials.
+def needed_minutes(candidates: DataFrame) -> DataFrame:
+    """(mid, bucket) minutes whose events lie in windows of candidate minutes."""
+    return (candidates.select("mid", F.explode(
+        F.sequence(F.col("minute") - SPAN_MINUTES, F.col("minute"))).alias("bucket")).distinct())
+
 
-    Only panes inside such windows are spread over their 60 windows.
-    """
-    needed = partials.join(pane_keys_for_minutes(partials, minutes), ["mid", "pane"], "left_semi")
-    windows = windows_from_panes(needed).join(minutes, ["mid", "minute"], "left_semi")
-    return alert_windows(windows, min_accounts).select(*PROFILE_COLUMNS)
+def alerting_windows(events: DataFrame, candidates: DataFrame, min_accounts: int = 4) -> DataFrame:
+    """Windows ending in a candidate minute that meet the rule (PROFILE_COLUMNS)."""
+    needed = (events.withColumn("bucket", event_minute(F.col("ts")))
+              .join(needed_minutes(candidates), ["mid", "bucket"], "left_semi"))
+    profiles = device_window_profile(needed).withColumn(
+        "minute", end_minute(F.unix_millis("window_end")))
+    return (alert_windows(profiles.join(candidates, ["mid", "minute"], "left_semi"), min_accounts)
+            .select(*PROFILE_COLUMNS))
 
 
 def coupon_alert_windows_fast(events: DataFrame, min_accounts: int = 4) -> DataFrame:
     """Qualifying windows of a set of events, profiling only windows that could qualify."""
-    panes = pane_partials(events)
-    return alerting_windows_from_panes(panes, candidate_minutes(panes, min_accounts), min_accounts)
+    return alerting_windows(events, candidate_minutes(events, min_accounts), min_accounts)

@@ -28,7 +28,8 @@ def row_changes(changelog: DataFrame, dedup: bool = True) -> DataFrame:
 
     Columns: seq, pos (1-based), arrival_ts, execute_ts, table_name,
     event_type, before, after.  With ``dedup``, redelivered entries (same
-    seq) count once.
+    seq) count once: they are exact copies, so a hash ``distinct`` over the
+    exploded rows drops them.
     """
     exploded = (changelog.where(F.col("entry_type") == F.lit("ROWDATA"))
                 .select("seq", "arrival_ts", "execute_ts", "table_name", "event_type",
@@ -36,7 +37,7 @@ def row_changes(changelog: DataFrame, dedup: bool = True) -> DataFrame:
                 .select("seq", (F.col("pos0") + 1).cast("int").alias("pos"), "arrival_ts",
                         "execute_ts", "table_name", "event_type",
                         F.col("r.before").alias("before"), F.col("r.after").alias("after")))
-    return exploded.dropDuplicates(["seq", "pos"]) if dedup else exploded
+    return exploded.distinct() if dedup else exploded
 
 
 def route_topic():

@@ -6,8 +6,10 @@ is the log's event time and replaces any client clock.  Lines whose
 ``type`` is exactly ``startup`` go to the startup stream; every other type
 goes to the event stream.  Unusable lines are kept with a reason.
 
-Redelivered copies share a ``log_id``; operators that promise one row per
-line deduplicate on it, the others are insensitive to copies.
+Redelivered copies are exact copies sharing a ``log_id``.  Operators that
+promise one row per line drop them with a hash ``distinct`` on their narrow
+output columns (the log_id is among them); the others are insensitive to
+copies.
 """
 
 from __future__ import annotations
@@ -39,7 +41,10 @@ def stamp_logs(app_log: DataFrame) -> DataFrame:
     Adds the parsed ``body_fields``, ``reason`` (NULL when usable), ``topic``,
     ``ts`` (receive time in epoch ms), ``log_date`` and ``log_hour`` (UTC).
     """
-    parsed = parse_body(F.col("body"))
+    # The parse is produced by a one-element explode so that it runs once
+    # per line: filters on its fields cannot be pushed beneath the generator,
+    # where the optimizer would inline the parse into every predicate.
+    parsed = F.explode(F.array(parse_body(F.col("body"))))
     ts = epoch_ms(F.col("received_at"))
     return (app_log
             .select("log_id", "received_at", "landed_at", "body",
@@ -62,14 +67,14 @@ def collected_logs(app_log: DataFrame, dedup: bool = True) -> DataFrame:
     out = usable_logs(app_log).select(
         "log_id", "topic", F.col("f.mid").alias("mid"), F.col("f.uid").alias("uid"),
         "ts", "log_date")
-    return out.dropDuplicates(["log_id"]) if dedup else out
+    return out.distinct() if dedup else out
 
 
 def log_rejects(app_log: DataFrame, dedup: bool = True) -> DataFrame:
     """Unusable lines, one row per log_id: log_id, received_at, reason, body."""
     out = (stamp_logs(app_log).where(F.col("reason").isNotNull())
            .select("log_id", "received_at", "reason", "body"))
-    return out.dropDuplicates(["log_id"]) if dedup else out
+    return out.distinct() if dedup else out
 
 
 def startup_logs(app_log: DataFrame, dedup: bool = True) -> DataFrame:
@@ -77,7 +82,7 @@ def startup_logs(app_log: DataFrame, dedup: bool = True) -> DataFrame:
     out = (usable_logs(app_log).where(F.col("topic") == F.lit(STARTUP))
            .select("log_id", *[F.col(f"f.{c}").alias(c) for c in STARTUP_COLUMNS[1:8]],
                    "ts", "log_date", "log_hour"))
-    return out.dropDuplicates(["log_id"]) if dedup else out
+    return out.distinct() if dedup else out
 
 
 def event_logs(app_log: DataFrame, dedup: bool = True) -> DataFrame:
@@ -85,7 +90,7 @@ def event_logs(app_log: DataFrame, dedup: bool = True) -> DataFrame:
     out = (usable_logs(app_log).where(F.col("topic") == F.lit(EVENT))
            .select("log_id", *[F.col(f"f.{c}").alias(c) for c in EVENT_COLUMNS[1:11]],
                    "ts", "log_date", "log_hour"))
-    return out.dropDuplicates(["log_id"]) if dedup else out
+    return out.distinct() if dedup else out
 
 
 def stamped_messages(usable: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def late_log_counts(app_log: DataFrame, late_after_s: int = 600) -> DataFrame:
     delay_us = F.unix_micros("landed_at") - F.unix_micros("received_at")
     per_line = (usable_logs(app_log)
                 .select("log_id", "log_date", delay_us.alias("delay_us"))
-                .dropDuplicates(["log_id"]))
+                .distinct())
     return (per_line.groupBy("log_date").agg(
         F.count("*").alias("logs"),
         F.count_if(F.col("delay_us") > late_after_s * 1_000_000).alias("late_logs"),

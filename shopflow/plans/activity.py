@@ -191,5 +191,5 @@ DAU_STREAM_SQL = with_(USABLE_LOGS, DAU) + "SELECT * FROM dau"
 
 def log_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stamped JSON line of every usable log, as the daily archive keeps it."""
-    usable = logs.usable_logs(inputs.app_log(spark, base_dir)).dropDuplicates(["log_id"])
-    return logs.stamped_messages(usable).select("log_id", "log_date", "topic", "value")
+    usable = logs.usable_logs(inputs.app_log(spark, base_dir))
+    return logs.stamped_messages(usable).select("log_id", "log_date", "topic", "value").distinct()

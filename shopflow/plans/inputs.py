@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow.functions.timecols import day_bounds
 from shopflow.operators import activity, cdc, logs, orders, users
-from shopflow.sources.tables import read_table
+from shopflow.sources.tables import read_table, spread
 
 APP_LOG_COLUMNS = ("log_id", "received_at", "landed_at", "body")
 
@@ -23,7 +23,7 @@ def app_log(spark: SparkSession, base_dir: str, first_day: str | None = None,
         df = df.where(F.col("received_at") >= day_bounds(first_day)[0])
     if last_day is not None:
         df = df.where(F.col("received_at") < day_bounds(last_day)[1])
-    return df
+    return spread(df)
 
 
 def startups(spark, base_dir, first_day=None, last_day=None, dedup=False) -> DataFrame:
@@ -41,7 +41,7 @@ def dau(spark, base_dir, first_day=None, last_day=None) -> DataFrame:
 
 def changes(spark: SparkSession, base_dir: str, dedup: bool = True) -> DataFrame:
     cols = ("seq", "arrival_ts", "execute_ts", "table_name", "entry_type", "event_type", "rows")
-    return cdc.row_changes(read_table(spark, base_dir, "db_changelog").select(*cols), dedup=dedup)
+    return cdc.row_changes(spread(read_table(spark, base_dir, "db_changelog").select(*cols)), dedup=dedup)
 
 
 def topic(spark, base_dir, name: str) -> DataFrame:

@@ -21,3 +21,17 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one landed table of the warehouse at ``base_dir``."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer tasks than the cluster has cores.
+
+    A landed file written as one large row group scans as one task, which
+    would then parse every line alone.  Large inputs scan as many splits and
+    pass through unchanged; only a narrow input gets a round-robin
+    repartition, after its filters and column pruning.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

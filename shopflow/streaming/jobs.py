@@ -137,50 +137,52 @@ def start_dau(spark: SparkSession, landed: str, root: str, checkpoint: str,
 # ------------------------------------------------------------------ alerts
 
 def alert_tables(spark: SparkSession, root: str) -> tuple[str, KeyedTable]:
-    """(folder of pane partials, alert index keyed by alert_id)."""
+    """(folder of stored slim events, alert index keyed by alert_id)."""
     index = KeyedTable(f"{root}/alerts", ("alert_id",), (), _schema(
         spark, "alert_id STRING, mid STRING, uids ARRAY<STRING>, item_ids ARRAY<STRING>, "
                "events ARRAY<STRING>, ts BIGINT"))
-    return f"{root}/panes", index
+    return f"{root}/events", index
 
 
 def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint: str,
                         min_accounts: int = 4, trigger: str | None = "5 seconds") -> StreamingQuery:
     """Coupon-abuse alerts, upserted by alert id as windows change.
 
-    No streaming state is kept.  Each micro-batch folds its events into
-    5-second pane partials per device and stores them (partitioned by
-    day).  It then rebuilds, from all stored partials, the windows of every
-    (device, minute) its panes touch, applies the rule and the throttle, and
-    upserts those minutes' alerts; a minute that no longer qualifies (a later
-    click) is deleted from the index.  Late lines are therefore applied
-    whenever they land.
+    No streaming state is kept.  Each micro-batch stores its events (six
+    columns, partitioned by day), finds the (device, minute) keys whose
+    windows its events fall in, rebuilds the windows of the keys that could
+    qualify from the stored events of the surrounding minutes, and upserts
+    those minutes' alerts; a touched minute without a qualifying window (for
+    example after a late click) is deleted from the index.  Late lines are
+    applied whenever they land, and copies of a line count once because
+    window profiles hold sets.
     """
-    panes_path, index = alert_tables(spark, root)
+    events_path, index = alert_tables(spark, root)
     stream = read_table_stream(spark, source_path(spark, landed), _schema(spark, APP_LOG_DDL))
+    slim_cols = ("mid", "uid", "evid", "itemid", "log_id", "ts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        events = logs.event_logs(batch, dedup=False)
-        new = alerts.pane_partials(events).withColumn(
-            "pane_date", F.to_date(F.timestamp_millis("pane")))
-        new.write.mode("overwrite").partitionBy("pane_date").parquet(f"{panes_path}/batch_id={batch_id}")
-        touched = (new.select("mid", F.explode(alerts.pane_minutes(F.col("pane"))).alias("minute"))
-                   .distinct())
+        new = (logs.event_logs(batch, dedup=False).select(*slim_cols)
+               .withColumn("event_date", F.to_date(F.timestamp_millis("ts"))))
+        new.write.mode("overwrite").partitionBy("event_date").parquet(f"{events_path}/batch_id={batch_id}")
+        touched = (new.select("mid", F.explode(F.sequence(
+            alerts.event_minute(F.col("ts")), alerts.event_minute(F.col("ts")) + alerts.SPAN_MINUTES))
+            .alias("minute")).distinct())
         span = touched.agg(F.min("minute"), F.max("minute")).first()
         if span[0] is None:
             return
-        lo = span[0] * 60_000 - alerts.WINDOW_MS
+        lo = (span[0] - alerts.SPAN_MINUTES) * 60_000
         hi = (span[1] + 1) * 60_000
-        stored = (spark.read.parquet(panes_path)
-                  .where((F.col("pane_date") >= F.to_date(F.timestamp_millis(F.lit(lo))))
-                         & (F.col("pane_date") <= F.to_date(F.timestamp_millis(F.lit(hi))))
-                         & (F.col("pane") >= lo) & (F.col("pane") < hi))
-                  .select("mid", "pane", "uids", "item_ids", "evs", "clicked"))
-        # Panes inside some window that ends in a touched minute, merged over batches.
-        merged = alerts.merge_panes(stored.join(
-            alerts.pane_keys_for_minutes(stored, touched), ["mid", "pane"], "left_semi"))
-        minutes = alerts.candidate_minutes(merged, min_accounts).join(touched, ["mid", "minute"], "left_semi")
-        fresh = alerts.throttle(alerts.alerting_windows_from_panes(merged, minutes, min_accounts))
+        stored = (spark.read.parquet(events_path)
+                  .where((F.col("event_date") >= F.to_date(F.timestamp_millis(F.lit(lo))))
+                         & (F.col("event_date") <= F.to_date(F.timestamp_millis(F.lit(hi))))
+                         & (F.col("ts") >= lo) & (F.col("ts") < hi))
+                  .select(*slim_cols)
+                  .withColumn("bucket", alerts.event_minute(F.col("ts")))
+                  .join(alerts.needed_minutes(touched), ["mid", "bucket"], "left_semi")
+                  .drop("bucket"))
+        candidates = alerts.candidate_minutes(stored, min_accounts).join(touched, ["mid", "minute"], "left_semi")
+        fresh = alerts.throttle(alerts.alerting_windows(stored, candidates, min_accounts))
         gone = (touched.select(F.concat_ws("_", "mid", F.col("minute").cast("string")).alias("alert_id"), "mid")
                 .join(fresh.select("alert_id"), "alert_id", "left_anti")
                 .select("alert_id", "mid", F.lit(None).cast("array<string>").alias("uids"),
