@@ -12,6 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from shopflow.functions.timecols import utc_hour_of_ms
+
 DAU_COLUMNS = ("log_date", "mid", "uid", "os", "appid", "area", "ch", "vs", "ts", "log_hour")
 _PAYLOAD = ("uid", "os", "appid", "area", "ch", "vs", "log_hour")
 
@@ -29,6 +31,17 @@ def daily_first_launch(startups: DataFrame, keep_log_id: bool = False) -> DataFr
                     F.col("first.ts").alias("ts"), F.col("first.log_hour").alias("log_hour"), *extra))
 
 
+def daily_first_hours(startups: DataFrame) -> DataFrame:
+    """(log_date, mid, ts, log_hour) of each DAU row, without the rest of the launch.
+
+    Dashboard figures only need the hour of a device's first launch; the
+    earliest ts fixes it whatever the tie-break, so a hash ``min`` on one
+    long replaces the struct ordering and nothing else crosses the shuffle.
+    """
+    return (startups.groupBy("log_date", "mid").agg(F.min("ts").alias("ts"))
+            .withColumn("log_hour", utc_hour_of_ms(F.col("ts"))))
+
+
 def seen_devices(startups: DataFrame) -> DataFrame:
     """Distinct (log_date, mid) pairs of a set of launches."""
     return startups.select("log_date", "mid").distinct()

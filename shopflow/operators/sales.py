@@ -109,10 +109,10 @@ def buyer_versions(matched: DataFrame, versions: DataFrame,
                     F.lit(True).alias("has_buyer")))
 
 
-def sale_rows(enriched: DataFrame, as_of: str) -> DataFrame:
-    """Sale-detail columns of lines that have an order and a buyer."""
+def sale_rows(enriched: DataFrame, as_of: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Sale-detail columns of lines that have an order and a buyer (plus ``extra`` columns)."""
     created = F.col("create_time").try_cast("timestamp_ntz")
-    return enriched.select(
+    return enriched.select(*extra,
         "order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",
         "sku_name", decimal_text(F.col("order_price"), MONEY).alias("sku_price"),
         "user_gender", "user_level", user_age(F.col("birthday"), as_of).alias("user_age"),

@@ -131,7 +131,9 @@ SELECT (SELECT count(*) FROM batch) AS before,
 
 def new_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day of the DAU table: devices seen for the first time ever."""
-    return activity.new_devices(inputs.dau(spark, base_dir))
+    # A device's first DAU day is its first launch day, so the launches
+    # themselves serve: no per-device-day row needs to be built first.
+    return activity.new_devices(inputs.startups(spark, base_dir))
 
 
 NEW_DEVICES_SQL = with_(USABLE_LOGS, DAU) + """

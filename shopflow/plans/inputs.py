@@ -39,6 +39,11 @@ def dau(spark, base_dir, first_day=None, last_day=None) -> DataFrame:
     return activity.daily_first_launch(startups(spark, base_dir, first_day, last_day))
 
 
+def dau_hours(spark, base_dir, first_day=None, last_day=None) -> DataFrame:
+    """(log_date, mid, ts, log_hour) of the DAU rows: all a dashboard figure needs."""
+    return activity.daily_first_hours(startups(spark, base_dir, first_day, last_day))
+
+
 def changes(spark: SparkSession, base_dir: str, dedup: bool = True) -> DataFrame:
     cols = ("seq", "arrival_ts", "execute_ts", "table_name", "entry_type", "event_type", "rows")
     return cdc.row_changes(spread(read_table(spark, base_dir, "db_changelog").select(*cols)), dedup=dedup)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopflow.operators import activity, alerts, cdc, logs, orders, sales, users
 from shopflow.sources.schemas import APP_LOG_DDL, DB_CHANGELOG_DDL
 from shopflow.sources.streams import read_table_stream
+from shopflow.sources.tables import spread
 from shopflow.streaming.sinks import DELETED_COL, KeyedTable, is_directory
 
 # How far event time may trail the newest event before windows and join
@@ -45,9 +46,12 @@ def _start(df: DataFrame, checkpoint: str, fn, trigger: str | None,
 
 
 def _persisted(fn):
-    """Run a foreachBatch body on a persisted batch, since it feeds several writes."""
+    """Run a foreachBatch body on a persisted batch, since it feeds several writes.
+
+    A batch read from a few large files is spread over the cores first.
+    """
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch = spread(batch).persist()
         try:
             fn(batch, batch_id)
         finally:
@@ -128,7 +132,7 @@ def start_dau(spark: SparkSession, landed: str, root: str, checkpoint: str,
     stream = read_table_stream(spark, source_path(spark, landed), _schema(spark, APP_LOG_DDL))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        startups = logs.startup_logs(batch, dedup=False)
+        startups = logs.startup_logs(spread(batch), dedup=False)
         table.write_batch(activity.daily_first_launch(startups, keep_log_id=True), batch_id)
 
     return _start(stream, checkpoint, write, trigger)
@@ -162,12 +166,16 @@ def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint:
     slim_cols = ("mid", "uid", "evid", "itemid", "log_id", "ts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = (logs.event_logs(batch, dedup=False).select(*slim_cols)
-               .withColumn("event_date", F.to_date(F.timestamp_millis("ts"))))
-        new.write.mode("overwrite").partitionBy("event_date").parquet(f"{events_path}/batch_id={batch_id}")
+        slice_path = f"{events_path}/batch_id={batch_id}"
+        (logs.event_logs(batch, dedup=False).select(*slim_cols)
+         .withColumn("event_date", F.to_date(F.timestamp_millis("ts")))
+         .write.mode("overwrite").partitionBy("event_date").parquet(slice_path))
+        # Later steps read the written slice back instead of parsing the batch again.
+        new = spark.read.parquet(slice_path)
         touched = (new.select("mid", F.explode(F.sequence(
             alerts.event_minute(F.col("ts")), alerts.event_minute(F.col("ts")) + alerts.SPAN_MINUTES))
             .alias("minute")).distinct())
+        touched = touched.checkpoint()
         span = touched.agg(F.min("minute"), F.max("minute")).first()
         if span[0] is None:
             return
@@ -369,15 +377,17 @@ def start_sale_details(spark: SparkSession, landed: str, root: str, users_root:
     def write(batch: DataFrame, batch_id: int) -> None:
         matched = batch.where(F.col("order_seq").isNotNull())
         buyers = sales.buyer_versions(matched, versions.read(spark))
-        enriched = matched.join(buyers, ["line_seq", "line_pos", "order_seq"], "left")
-        found = enriched.where(F.col("has_buyer"))
-        sale.write_batch(sales.sale_rows(found, as_of).join(
-            found.select("order_detail_id", "order_seq"), "order_detail_id"), batch_id)
-        no_order = batch.where(F.col("order_seq").isNull()).select(
-            "order_detail_id", "order_id", F.lit("no_order").alias("reason"), F.lit(0).alias("rank"))
-        no_buyer = enriched.where(F.col("has_buyer").isNull()).select(
-            "order_detail_id", "order_id", F.lit("unknown_buyer").alias("reason"), F.lit(1).alias("rank"))
-        rejects.write_batch(no_order.unionByName(no_buyer), batch_id)
+        enriched = matched.join(buyers, ["line_seq", "line_pos", "order_seq"], "left").persist()
+        try:
+            found = enriched.where(F.col("has_buyer"))
+            sale.write_batch(sales.sale_rows(found, as_of, extra=("order_seq",)), batch_id)
+            no_order = batch.where(F.col("order_seq").isNull()).select(
+                "order_detail_id", "order_id", F.lit("no_order").alias("reason"), F.lit(0).alias("rank"))
+            no_buyer = enriched.where(F.col("has_buyer").isNull()).select(
+                "order_detail_id", "order_id", F.lit("unknown_buyer").alias("reason"), F.lit(1).alias("rank"))
+            rejects.write_batch(no_order.unionByName(no_buyer), batch_id)
+        finally:
+            enriched.unpersist()
 
     return _start(joined, checkpoint, _persisted(write), trigger)
 
