@@ -45,6 +45,13 @@ def _start(df: DataFrame, checkpoint: str, fn, trigger: str | None,
     return writer.start()
 
 
+def start_preview(df: DataFrame, rows: int = 10, trigger: str | None = "5 seconds") -> StreamingQuery:
+    """Print the first ``rows`` rows of each micro-batch of a stream (a console sink)."""
+    writer = df.writeStream.format("console").option("numRows", str(rows)).option("truncate", "false")
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def _persisted(fn):
     """Run a foreachBatch body on a persisted batch, since it feeds several writes.
 

@@ -120,3 +120,9 @@ class AppendTable:
         if schema is not None and not path_exists(spark, self.path):
             return spark.createDataFrame([], schema)
         return reader.load(self.path)
+
+
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
+    """Publish (topic, key, value) rows to their topics (needs the Kafka connector)."""
+    (messages.selectExpr("topic", "CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+     .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save())
