@@ -41,8 +41,8 @@ def alert_processing_time(spark: SparkSession, base_dir: str, min_accounts: int
     return alerts.coupon_alerts(events, min_accounts, time_col="arrival_ms")
 
 
-_PROFILE = """
-win AS (SELECT e.*, (e.ts // 5000) * 5000 - k * 5000 AS ws FROM events e, range(60) r(k)),
+_PROFILE_OF = """
+win AS (SELECT e.*, (e.ts // 5000) * 5000 - k * 5000 AS ws FROM {source} e, range(60) r(k)),
 prof AS (
     SELECT ws, mid,
         coalesce(list_sort(list_distinct(list(uid) FILTER (WHERE evid = 'coupon'))), []) AS uids,
@@ -58,6 +58,8 @@ profile AS (
 )
 """
 
+_PROFILE = _PROFILE_OF.format(source="events")
+
 DEVICE_WINDOW_PROFILE_SQL = with_(USABLE_LOGS, _PROFILE) + """
 SELECT window_start, window_end, mid, uids, item_ids, events, clicked FROM profile
 """
@@ -74,3 +76,16 @@ SELECT mid || '_' || CAST(minute AS VARCHAR) AS alert_id, mid, uids, item_ids, e
     FROM profile WHERE len(uids) >= {MIN} AND NOT clicked)
 WHERE rn = 1
 """
+
+
+_ARRIVALS = """
+arrivals AS (SELECT * REPLACE (epoch_us(landed_at) // 1000 AS ts) FROM events)
+"""
+
+ALERT_PROCESSING_TIME_SQL = with_(USABLE_LOGS, _ARRIVALS, _PROFILE_OF.format(source="arrivals")) + f"""
+SELECT mid || '_' || CAST(minute AS VARCHAR) AS alert_id, mid, uids, item_ids, events, ts FROM (
+    SELECT *, (ws + 300000 - 1) // 60000 AS minute, ws + 300000 - 1 AS ts,
+           row_number() OVER (PARTITION BY mid, (ws + 300000 - 1) // 60000 ORDER BY ws DESC) AS rn
+    FROM profile WHERE len(uids) >= {MIN} AND NOT clicked)
+WHERE rn = 1
+"""
