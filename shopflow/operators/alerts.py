@@ -126,5 +126,12 @@ def alerting_windows(events: DataFrame, candidates: DataFrame, min_accounts: int
 
 
 def coupon_alert_windows_fast(events: DataFrame, min_accounts: int = 4) -> DataFrame:
-    """Qualifying windows of a set of events, profiling only windows that could qualify."""
-    return alerting_windows(events, candidate_minutes(events, min_accounts), min_accounts)
+    """Qualifying windows of a set of events, profiling only windows that could qualify.
+
+    The six columns the rule reads and the candidate minutes are each
+    computed once and written below the checkpoint folder, since the bound
+    and the windows both read them; the log is parsed once.
+    """
+    slim = events.select("mid", "uid", "evid", "itemid", "log_id", "ts").checkpoint()
+    candidates = candidate_minutes(slim, min_accounts).checkpoint()
+    return alerting_windows(slim, candidates, min_accounts)
