@@ -67,9 +67,20 @@ FROM line_rows l JOIN order_side o ON o.o_id = l.order_id
 
 
 def sale_tables(spark: SparkSession, base_dir: str, as_of: str = defaults.AS_OF):
-    """(sale rows, rejects) built from the change log."""
-    order_rows, line_rows = _sides(spark, base_dir)
-    return sale_ops.sale_details(order_rows, line_rows, inputs.user_versions(spark, base_dir), as_of)
+    """(sale rows, rejects) built from the change log.
+
+    The routed row changes are computed once and written below the
+    checkpoint folder: orders, lines and user versions all read them, so the
+    change log is scanned and exploded once.
+    """
+    from shopflow.operators import cdc, users
+    routed = cdc.routed_changes(inputs.changes(spark, base_dir)).checkpoint()
+
+    def topic(name):
+        return routed.where(F.col("topic") == F.lit(name))
+
+    versions = users.user_versions(topic("user"))
+    return sale_ops.sale_details(topic("order"), topic("order_detail"), versions, as_of)
 
 
 def sale_detail_stream(spark: SparkSession, base_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
