@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 BATCH_COL = "batch_id"
 DELETED_COL = "_deleted"
+SNAPSHOTS = "_snapshots"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -28,6 +29,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def folder_ids(spark: SparkSession, path: str, prefix: str, committed: bool = False) -> list[int]:
+    """Ids N of the sub-folders ``<prefix>=N`` of ``path`` (with ``committed``, only finished ones)."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            if committed and not fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                    status.getPath(), "_SUCCESS")):
+                continue
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -63,20 +86,46 @@ class KeyedTable:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.batch_path(batch_id))
 
+    def snapshot_path(self, upto: int) -> str:
+        return f"{self.path}/{SNAPSHOTS}/upto={upto}"
+
+    def latest_snapshot(self, spark: SparkSession, before_batch: int | None = None) -> int | None:
+        ids = [i for i in folder_ids(spark, f"{self.path}/{SNAPSHOTS}", "upto", committed=True)
+               if before_batch is None or i < before_batch]
+        return ids[-1] if ids else None
+
     def raw(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """Every stored row, with ``batch_id``; only batches below ``before_batch`` when given."""
+        """Every stored row, with ``batch_id``; only batches below ``before_batch`` when given.
+
+        When a compaction snapshot covers batches up to S, the snapshot's rows
+        (as batch S) replace those batches, which are pruned by folder name and
+        never read.
+        """
         typed = [(f.name, f.dataType) for f in self.schema.fields]
-        if not path_exists(spark, self.path):
-            empty = StructType(list(self.schema.fields)).add(DELETED_COL, BooleanType()).add(BATCH_COL, LongType())
+        empty = StructType(list(self.schema.fields)).add(DELETED_COL, BooleanType()).add(BATCH_COL, LongType())
+        upto = self.latest_snapshot(spark, before_batch)
+        parts = []
+        if upto is not None:
+            snap = spark.read.option("basePath", self.snapshot_path(upto)).parquet(self.snapshot_path(upto))
+            parts.append(snap.withColumn(BATCH_COL, F.lit(upto)))
+        if folder_ids(spark, self.path, BATCH_COL):
+            # Batch ids and partition columns come back from the folder names;
+            # batch_id is a partition column, so excluded batches are not read.
+            df = spark.read.option("basePath", self.path).parquet(self.path)
+            if upto is not None:
+                df = df.where(F.col(BATCH_COL) > upto)
+            if before_batch is not None:
+                df = df.where(F.col(BATCH_COL) < before_batch)
+            parts.append(df)
+        if not parts:
             return spark.createDataFrame([], empty)
-        # Batch ids and partition columns come back from the folder names.
-        df = spark.read.option("basePath", self.path).parquet(self.path)
-        if before_batch is not None:
-            # batch_id is a partition column: later batches are pruned, not read.
-            df = df.where(F.col(BATCH_COL) < before_batch)
-        return df.select(*[F.col(n).cast(t).alias(n) for n, t in typed],
-                         F.col(DELETED_COL).cast("boolean").alias(DELETED_COL),
-                         F.col(BATCH_COL).cast("bigint").alias(BATCH_COL))
+        cols = [*[F.col(n).cast(t).alias(n) for n, t in typed],
+                F.col(DELETED_COL).cast("boolean").alias(DELETED_COL),
+                F.col(BATCH_COL).cast("bigint").alias(BATCH_COL)]
+        out = parts[0].select(*cols)
+        for extra in parts[1:]:
+            out = out.unionByName(extra.select(*cols))
+        return out
 
     def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         """One row per key: the best stored version, deleted keys removed."""
@@ -92,13 +141,24 @@ class KeyedTable:
                 .select(*self.keys, *[F.col(f"r.{c}").alias(c) for c in payload])
                 .select(*self.schema.fieldNames()))
 
-    def compact(self, spark: SparkSession, batch_id: int) -> None:
-        """Fold every batch into one snapshot written as ``batch_id``.
+    def compact(self, spark: SparkSession) -> int | None:
+        """Fold every batch written so far into one snapshot and return the last batch it covers.
 
-        Older batch folders may stay until a cleanup job removes them;
-        readers give the same rows with or without them.
+        The snapshot holds one row per live key and is committed as a whole;
+        readers then skip the batches it covers.  Batches written meanwhile
+        (a running stream) have higher ids and stay visible.  Earlier folders
+        are left in place for the operator's own retention tooling.
         """
-        self.write_batch(self.read(spark), batch_id)
+        ids = folder_ids(spark, self.path, BATCH_COL)
+        if not ids:
+            return None
+        upto = ids[-1]
+        snapshot = self.read(spark, before_batch=upto + 1).withColumn(DELETED_COL, F.lit(False))
+        writer = snapshot.write.mode("overwrite")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(self.snapshot_path(upto))
+        return upto
 
 
 class AppendTable:

@@ -98,12 +98,27 @@ def test_replayed_batch_changes_nothing(spark):
     assert _rows(table.read(spark)) == before
 
 
-def test_compaction_keeps_rows(spark):
+def test_compaction_keeps_rows_and_later_batches_still_apply(spark):
     path = tempfile.mkdtemp(prefix="keyed-")
     schema = spark.createDataFrame([], "k STRING, v BIGINT, seq BIGINT").schema
     table = KeyedTable(path, ("k",), ("seq",), schema)
     table.write_batch(spark.createDataFrame([("a", 1, 1), ("b", 2, 1)], schema), 0)
     table.write_batch(spark.createDataFrame([("a", 5, 2)], schema), 1)
     before = _rows(table.read(spark))
-    table.compact(spark, 2)
+    assert table.compact(spark) == 1
     assert _rows(table.read(spark)) == before
+    # Only the snapshot is read now, not the batches it covers.
+    assert table.raw(spark).count() == 2
+    table.write_batch(spark.createDataFrame([("b", 7, 3), ("a", 0, 1)], schema), 2)
+    assert _rows(table.read(spark)) == [("a", 5, 2), ("b", 7, 3)]
+
+
+def test_compaction_keeps_deletes_and_earliest_rule(spark):
+    path = tempfile.mkdtemp(prefix="keyed-")
+    schema = spark.createDataFrame([], "k STRING, ts BIGINT").schema
+    table = KeyedTable(path, ("k",), ("ts",), schema, keep="min")
+    table.write_batch(spark.createDataFrame([("a", 5), ("b", 9)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 3)], schema).withColumn("_deleted", F.lit(False)), 1)
+    table.compact(spark)
+    table.write_batch(spark.createDataFrame([("a", 4), ("b", 1)], schema), 2)
+    assert _rows(table.read(spark)) == [("a", 3), ("b", 1)]
