@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL (DuckDB dialect) that tests compare jobs with.
+"""Shared pieces of the expected-result SQL (DuckDB dialect) that tests compare jobs with.
 
 The statements run over views named like the landed tables.  They state
 each result the plain way, independent of how the Spark jobs compute it.

@@ -85,7 +85,7 @@ def _key(row):
 
 
 def assert_same_rows(df, con, sql):
-    """The job's rows equal the reference SQL's rows, as multisets, column names included."""
+    """The job's rows equal the expected-result SQL's rows, as multisets, column names included."""
     cols = [d[0] for d in con.execute(sql).description]
     assert df.columns == cols, (df.columns, cols)
     got = sorted(spark_rows(df), key=_key)

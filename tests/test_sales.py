@@ -1,4 +1,4 @@
-"""Order-line joins, the sale-detail table and sale search against their reference SQL."""
+"""Order-line joins, the sale-detail table and sale search against the SQL statements of their results."""
 
 import pytest
 
@@ -26,6 +26,6 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, sf_dir, odd_dir, job, sql, which):
+def test_matches_result_sql(spark, sf_dir, odd_dir, job, sql, which):
     base = sf_dir if which == "sf" else odd_dir
     assert_same_rows(job(spark, base), duck(base), sql)
