@@ -23,6 +23,14 @@ def utc_hour_of_ms(ms: Column) -> Column:
     return F.lpad(F.floor(F.pmod(ms, F.lit(MS_PER_DAY)) / MS_PER_HOUR).cast("string"), 2, "0")
 
 
+def local_date_hour(ms: Column, tz: str = "UTC") -> tuple[Column, Column]:
+    """(date, two-digit hour) of epoch milliseconds on the wall clock of zone ``tz``."""
+    if tz == "UTC":
+        return utc_date_of_ms(ms), utc_hour_of_ms(ms)
+    local = F.from_utc_timestamp(F.timestamp_millis(ms), tz)
+    return F.to_date(local), F.date_format(local, "HH")
+
+
 def day_start(date: Column) -> Column:
     """The instant a UTC calendar day starts."""
     return F.timestamp_seconds(F.unix_date(date.cast("date")).cast("bigint") * 86_400)

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shopflow.functions.jsonbody import is_json_object, non_empty, parse_body
-from shopflow.functions.timecols import epoch_ms, utc_date_of_ms, utc_hour_of_ms
+from shopflow.functions.timecols import epoch_ms, local_date_hour
 
 STARTUP = "startup"
 EVENT = "event"
@@ -35,11 +35,12 @@ def reject_reason(body: Column, parsed: Column) -> Column:
             .when(~non_empty(parsed["mid"]), F.lit("no_mid")))
 
 
-def stamp_logs(app_log: DataFrame) -> DataFrame:
+def stamp_logs(app_log: DataFrame, tz: str = "UTC") -> DataFrame:
     """Parse and stamp every collected line (narrow; no shuffle).
 
-    Adds the parsed ``body_fields``, ``reason`` (NULL when usable), ``topic``,
-    ``ts`` (receive time in epoch ms), ``log_date`` and ``log_hour`` (UTC).
+    Adds the parsed body ``f``, ``reason`` (NULL when usable), ``topic``,
+    ``ts`` (receive time in epoch ms), and ``log_date`` and ``log_hour`` on
+    the wall clock of ``tz`` (UTC by default).
     """
     # The parse is produced by a one-element explode so that it runs once
     # per line: filters on its fields cannot be pushed beneath the generator,
@@ -53,8 +54,8 @@ def stamp_logs(app_log: DataFrame) -> DataFrame:
             .withColumn("topic", F.when(F.col("f.type") == F.lit(STARTUP), F.lit(STARTUP))
                         .otherwise(F.lit(EVENT)))
             .withColumn("ts", ts)
-            .withColumn("log_date", utc_date_of_ms(F.col("ts")))
-            .withColumn("log_hour", utc_hour_of_ms(F.col("ts"))))
+            .withColumn("log_date", local_date_hour(F.col("ts"), tz)[0])
+            .withColumn("log_hour", local_date_hour(F.col("ts"), tz)[1]))
 
 
 def usable_logs(app_log: DataFrame) -> DataFrame:

@@ -98,7 +98,10 @@ def start_log_collect(spark: SparkSession, landed: str, root: str, checkpoint: s
     tables = log_tables(spark, root)
     stream = (read_table_stream(spark, source_path(spark, landed), _schema(spark, APP_LOG_DDL))
               .withWatermark("landed_at", ARRIVAL_DELAY)
-              .dropDuplicatesWithinWatermark(["log_id"]))
+              .dropDuplicatesWithinWatermark(["log_id"])
+              # Per-batch line counts appear in the query's progress reports.
+              .observe("collected", F.count(F.lit(1)).alias("lines"),
+                       F.count_if(F.col("body").isNull()).alias("null_bodies")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         stamped = logs.stamp_logs(batch)
@@ -136,7 +139,8 @@ def start_dau(spark: SparkSession, landed: str, root: str, checkpoint: str,
     grows with the number of devices.
     """
     table = dau_table(spark, root)
-    stream = read_table_stream(spark, source_path(spark, landed), _schema(spark, APP_LOG_DDL))
+    stream = (read_table_stream(spark, source_path(spark, landed), _schema(spark, APP_LOG_DDL))
+              .observe("dau_input", F.count(F.lit(1)).alias("lines")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         startups = logs.startup_logs(spread(batch), dedup=False)

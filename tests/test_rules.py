@@ -227,3 +227,14 @@ def test_sketches_are_exact_for_small_days(spark):
     df = spark.range(5000).select(F.concat(F.lit("m"), (F.col("id") % 3000).cast("string")).alias("mid"),
                                   F.lit(DAY).alias("log_date"), F.lit("01").alias("log_hour"))
     assert activity.approx_dau_daily(df).first()["devices_est"] == 3000
+
+
+def test_local_date_hour_for_another_zone(spark):
+    from shopflow.functions.timecols import local_date_hour
+
+    ms = int(dt.datetime(2024, 3, 10, 20, 30, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    df = spark.createDataFrame([(ms,)], "ms bigint")
+    utc = df.select(*local_date_hour(F.col("ms"))).first()
+    east = df.select(*local_date_hour(F.col("ms"), "Asia/Shanghai")).first()
+    assert tuple(utc) == (dt.date(2024, 3, 10), "20")
+    assert tuple(east) == (dt.date(2024, 3, 11), "04")
