@@ -52,6 +52,16 @@ def start_preview(df: DataFrame, rows: int = 10, trigger: str | None = "5 second
     return writer.start()
 
 
+def start_topic_publisher(messages: DataFrame, bootstrap_servers: str, checkpoint: str,
+                          trigger: str | None = "5 seconds") -> StreamingQuery:
+    """Publish a stream of (topic, key, value) rows to their topics (needs the Kafka connector)."""
+    writer = (messages.selectExpr("topic", "CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+              .writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.start()
+
+
 def _persisted(fn):
     """Run a foreachBatch body on a persisted batch, since it feeds several writes.
 

@@ -238,3 +238,24 @@ def test_local_date_hour_for_another_zone(spark):
     east = df.select(*local_date_hour(F.col("ms"), "Asia/Shanghai")).first()
     assert tuple(utc) == (dt.date(2024, 3, 10), "20")
     assert tuple(east) == (dt.date(2024, 3, 11), "04")
+
+
+def test_dashboard_on_a_day_without_data(spark):
+    from conftest import data_dir
+    from shopflow.plans import dashboard, sales as sale_jobs
+
+    base = data_dir("sf0.001")
+    day = "2023-01-01"
+    assert dashboard.dau_total(spark, base, day).first()["dau"] == 0
+    assert dashboard.dau_hourly(spark, base, day).count() == 0
+    filled = dashboard.dau_hourly_filled(spark, base, day).collect()
+    assert len(filled) == 24 and {(r["today"], r["yesterday"]) for r in filled} == {(0, 0)}
+    amounts = dashboard.order_amount_hourly_filled(spark, base, day).collect()
+    assert len(amounts) == 24 and {float(r["today"]) for r in amounts} == {0.0}
+    assert dashboard.order_amount_total(spark, base, day).first()["order_amount"] is None
+    total = {r["id"]: r["value"] for r in dashboard.realtime_total(spark, base, day).collect()}
+    assert float(total["dau"]) == 0 and float(total["new_mid"]) == 0 and total["order_amount"] is None
+    maps = dashboard.hourly_maps(spark, base, day).first()
+    assert maps["dau_map"] == {} and maps["amount_map"] == {}
+    report = sale_jobs.sale_report(spark, base, day, "black", 1, 10).first()
+    assert report["total"] == 0 and report["page_ids"] == [] and report["male_pct"] == 0.0
