@@ -44,8 +44,3 @@ def day_bounds(date: str) -> tuple[Column, Column]:
     """
     day = F.lit(date).cast("date")
     return day_start(day), day_start(F.date_add(day, 1))
-
-
-def hour_text(col: Column) -> Column:
-    """Two-digit hour of a timestamp without zone (create times are local text)."""
-    return F.date_format(col, "HH")

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from shopflow.operators.orders import MONEY, decimal_text, line_fields, order_fields
-from shopflow.operators.users import USER_FIELDS
 
 JOIN_BOUND_S = 600
 SALE_COLUMNS = ("order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id",

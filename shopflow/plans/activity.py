@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopflow.functions.timecols import day_bounds
 from shopflow.operators import activity, logs
 from shopflow.plans import defaults, inputs
 from shopflow.plans.sqlparts import DAU, USABLE_LOGS, with_

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shopflow.operators import sales as sale_ops, search
+from shopflow.operators import cdc, sales as sale_ops, search, users
 from shopflow.plans import defaults, inputs
 from shopflow.plans.changes import LINES, USERS
 from shopflow.plans.sqlparts import ROW_CHANGES, after, with_
@@ -73,7 +73,6 @@ def sale_tables(spark: SparkSession, base_dir: str, as_of: str = defaults.AS_OF)
     checkpoint folder: orders, lines and user versions all read them, so the
     change log is scanned and exploded once.
     """
-    from shopflow.operators import cdc, users
     routed = cdc.routed_changes(inputs.changes(spark, base_dir)).checkpoint()
 
     def topic(name):

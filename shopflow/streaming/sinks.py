@@ -161,27 +161,6 @@ class KeyedTable:
         return upto
 
 
-class AppendTable:
-    """An append-only table written per micro-batch (rejects, archives, topics)."""
-
-    def __init__(self, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()):
-        self.path = path
-        self.fmt = fmt
-        self.partition_by = partition_by
-
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        writer = df.write.mode("overwrite").format(self.fmt)
-        if self.partition_by:
-            writer = writer.partitionBy(*self.partition_by)
-        writer.save(f"{self.path}/{BATCH_COL}={batch_id}")
-
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        reader = spark.read.option("basePath", self.path).format(self.fmt)
-        if schema is not None and not path_exists(spark, self.path):
-            return spark.createDataFrame([], schema)
-        return reader.load(self.path)
-
-
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
     """Publish (topic, key, value) rows to their topics (needs the Kafka connector)."""
     (messages.selectExpr("topic", "CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
