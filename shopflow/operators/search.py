@@ -219,7 +219,9 @@ def answer_requests(sales: DataFrame, requests: DataFrame) -> DataFrame:
     live = (reqs.join(per_req, "req_id")
             .where(F.col("day").isNotNull() & (F.size("q") > 0)))
 
-    docs = (with_tokens(sales)
+    # Only sale rows of requested days are tokenized and spread per token.
+    days = live.select(F.col("day").alias("dt")).distinct()
+    docs = (with_tokens(sales.join(days, "dt", "left_semi"))
             .select("order_detail_id", "dt", "tokens", "user_age", "user_gender",
                     F.explode(F.array_distinct("tokens")).alias("token")))
     hits = (live.join(docs, (F.col("day") == F.col("dt")) & (F.col("rarest") == F.col("token")))
