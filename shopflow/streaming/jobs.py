@@ -30,6 +30,15 @@ def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
 
 
+# Files taken per micro-batch when reading landed folders (None: all new files).
+MAX_FILES_PER_TRIGGER: int | None = None
+
+
+def app_log_stream(spark: SparkSession, landed: str) -> DataFrame:
+    return read_table_stream(spark, source_path(spark, landed), _schema(spark, APP_LOG_DDL),
+                             MAX_FILES_PER_TRIGGER)
+
+
 def source_path(spark: SparkSession, landed: str) -> str:
     """A path the file source can watch: the folder itself, or a glob naming one file."""
     if is_directory(spark, landed):
@@ -106,7 +115,7 @@ def start_log_collect(spark: SparkSession, landed: str, root: str, checkpoint: s
     watermark; the keyed outputs also fold any that slip through.
     """
     tables = log_tables(spark, root)
-    stream = (read_table_stream(spark, source_path(spark, landed), _schema(spark, APP_LOG_DDL))
+    stream = (app_log_stream(spark, landed)
               .withWatermark("landed_at", ARRIVAL_DELAY)
               .dropDuplicatesWithinWatermark(["log_id"])
               # Per-batch line counts appear in the query's progress reports.
@@ -149,7 +158,7 @@ def start_dau(spark: SparkSession, landed: str, root: str, checkpoint: str,
     grows with the number of devices.
     """
     table = dau_table(spark, root)
-    stream = (read_table_stream(spark, source_path(spark, landed), _schema(spark, APP_LOG_DDL))
+    stream = (app_log_stream(spark, landed)
               .observe("dau_input", F.count(F.lit(1)).alias("lines")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -183,7 +192,7 @@ def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint:
     window profiles hold sets.
     """
     events_path, index = alert_tables(spark, root)
-    stream = read_table_stream(spark, source_path(spark, landed), _schema(spark, APP_LOG_DDL))
+    stream = app_log_stream(spark, landed)
     slim_cols = ("mid", "uid", "evid", "itemid", "log_id", "ts")
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -226,7 +235,8 @@ def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint:
 # ---------------------------------------------------------- change routing
 
 def changelog_stream(spark: SparkSession, landed: str) -> DataFrame:
-    return read_table_stream(spark, source_path(spark, landed), _schema(spark, DB_CHANGELOG_DDL))
+    return read_table_stream(spark, source_path(spark, landed), _schema(spark, DB_CHANGELOG_DDL),
+                             MAX_FILES_PER_TRIGGER)
 
 
 def route_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable]:
