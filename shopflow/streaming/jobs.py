@@ -219,8 +219,10 @@ def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint:
                   .withColumn("bucket", alerts.event_minute(F.col("ts")))
                   .join(alerts.needed_minutes(touched), ["mid", "bucket"], "left_semi")
                   .drop("bucket"))
-        candidates = alerts.candidate_minutes(stored, min_accounts).join(touched, ["mid", "minute"], "left_semi")
-        fresh = alerts.throttle(alerts.alerting_windows(stored, candidates, min_accounts))
+        # Both are read twice below; keep them for the rest of the batch.
+        candidates = (alerts.candidate_minutes(stored, min_accounts)
+                      .join(touched, ["mid", "minute"], "left_semi").persist())
+        fresh = alerts.throttle(alerts.alerting_windows(stored, candidates, min_accounts)).persist()
         gone = (touched.select(F.concat_ws("_", "mid", F.col("minute").cast("string")).alias("alert_id"), "mid")
                 .join(fresh.select("alert_id"), "alert_id", "left_anti")
                 .select("alert_id", "mid", F.lit(None).cast("array<string>").alias("uids"),
@@ -228,6 +230,8 @@ def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint:
                         F.lit(None).cast("array<string>").alias("events"),
                         F.lit(None).cast("bigint").alias("ts"), F.lit(True).alias(DELETED_COL)))
         index.write_batch(fresh.withColumn(DELETED_COL, F.lit(False)).unionByName(gone), batch_id)
+        fresh.unpersist()
+        candidates.unpersist()
 
     return _start(stream, checkpoint, _persisted(write), trigger)
 
