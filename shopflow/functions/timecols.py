@@ -27,8 +27,11 @@ def local_date_hour(ms: Column, tz: str = "UTC") -> tuple[Column, Column]:
     """(date, two-digit hour) of epoch milliseconds on the wall clock of zone ``tz``."""
     if tz == "UTC":
         return utc_date_of_ms(ms), utc_hour_of_ms(ms)
-    local = F.from_utc_timestamp(F.timestamp_millis(ms), tz)
-    return F.to_date(local), F.date_format(local, "HH")
+    # Zone-free arithmetic on timestamps without time zone, so the session's
+    # own zone never enters.
+    utc_wall = F.timestamp_add("MILLISECOND", ms, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    local = F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall)
+    return F.to_date(local), F.lpad(F.hour(local).cast("string"), 2, "0")
 
 
 def day_start(date: Column) -> Column:

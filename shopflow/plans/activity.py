@@ -85,7 +85,9 @@ WHERE log_date BETWEEN DATE '{defaults.BACKFILL_START}' AND DATE '{defaults.BACK
 
 def _split_at_cutoff(spark, base_dir, cutoff):
     log = inputs.app_log(spark, base_dir)
-    bound = F.lit(cutoff).cast("timestamp")
+    # The cutoff is a UTC wall-clock instant, whatever the session's zone.
+    has_zone = cutoff.rstrip().endswith("Z") or "+" in cutoff[10:] or cutoff.count("-") > 2
+    bound = F.lit(cutoff if has_zone else cutoff + "+00:00").cast("timestamp")
     seen = activity.seen_devices(logs.startup_logs(log.where(F.col("landed_at") <= bound), dedup=False))
     batch = logs.startup_logs(log.where(F.col("landed_at") > bound), dedup=False)
     return seen, batch

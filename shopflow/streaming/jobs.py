@@ -18,6 +18,7 @@ from shopflow.operators import activity, alerts, cdc, logs, orders, sales, users
 from shopflow.sources.schemas import APP_LOG_DDL, DB_CHANGELOG_DDL
 from shopflow.sources.streams import read_table_stream
 from shopflow.sources.tables import spread
+from shopflow.functions.timecols import utc_date_of_ms
 from shopflow.streaming.sinks import DELETED_COL, KeyedTable, is_directory
 
 # How far event time may trail the newest event before windows and join
@@ -198,7 +199,7 @@ def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint:
     def write(batch: DataFrame, batch_id: int) -> None:
         slice_path = f"{events_path}/batch_id={batch_id}"
         (logs.event_logs(batch, dedup=False).select(*slim_cols)
-         .withColumn("event_date", F.to_date(F.timestamp_millis("ts")))
+         .withColumn("event_date", utc_date_of_ms(F.col("ts")))
          .write.mode("overwrite").partitionBy("event_date").parquet(slice_path))
         # Later steps read the written slice back instead of parsing the batch again.
         new = spark.read.parquet(slice_path)
@@ -212,8 +213,8 @@ def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint:
         lo = (span[0] - alerts.SPAN_MINUTES) * 60_000
         hi = (span[1] + 1) * 60_000
         stored = (spark.read.parquet(events_path)
-                  .where((F.col("event_date") >= F.to_date(F.timestamp_millis(F.lit(lo))))
-                         & (F.col("event_date") <= F.to_date(F.timestamp_millis(F.lit(hi))))
+                  .where((F.col("event_date") >= utc_date_of_ms(F.lit(lo)))
+                         & (F.col("event_date") <= utc_date_of_ms(F.lit(hi)))
                          & (F.col("ts") >= lo) & (F.col("ts") < hi))
                   .select(*slim_cols)
                   .withColumn("bucket", alerts.event_minute(F.col("ts")))

@@ -234,8 +234,14 @@ def test_local_date_hour_for_another_zone(spark):
 
     ms = int(dt.datetime(2024, 3, 10, 20, 30, tzinfo=dt.timezone.utc).timestamp() * 1000)
     df = spark.createDataFrame([(ms,)], "ms bigint")
-    utc = df.select(*local_date_hour(F.col("ms"))).first()
-    east = df.select(*local_date_hour(F.col("ms"), "Asia/Shanghai")).first()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        # The session's own zone must not shift the result.
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        utc = df.select(*local_date_hour(F.col("ms"))).first()
+        east = df.select(*local_date_hour(F.col("ms"), "Asia/Shanghai")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
     assert tuple(utc) == (dt.date(2024, 3, 10), "20")
     assert tuple(east) == (dt.date(2024, 3, 11), "04")
 
