@@ -265,3 +265,14 @@ def test_dashboard_on_a_day_without_data(spark):
     assert maps["dau_map"] == {} and maps["amount_map"] == {}
     report = sale_jobs.sale_report(spark, base, day, "black", 1, 10).first()
     assert report["total"] == 0 and report["page_ids"] == [] and report["male_pct"] == 0.0
+
+
+def test_hourly_sketches_merge_into_days(spark):
+    from conftest import data_dir
+    from shopflow.plans import inputs
+
+    startups = inputs.startups(spark, data_dir("sf0.01"))
+    merged = (activity.hourly_device_sketches(startups).groupBy("log_date")
+              .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch")).cast("bigint").alias("n")))
+    exact = startups.groupBy("log_date").agg(F.count_distinct("mid").alias("n"))
+    assert sorted(merged.collect()) == sorted(exact.collect())
