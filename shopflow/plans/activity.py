@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shopflow.functions.timecols import epoch_ms, utc_date_of_ms
 from shopflow.operators import activity, logs
 from shopflow.plans import defaults, inputs
 from shopflow.plans.sqlparts import DAU, USABLE_LOGS, with_
@@ -196,3 +197,17 @@ def log_archive(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stamped JSON line of every usable log, as the daily archive keeps it."""
     usable = logs.usable_logs(inputs.app_log(spark, base_dir))
     return logs.stamped_messages(usable).select("log_id", "log_date", "topic", "value").distinct()
+
+
+def log_reject_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unusable lines per receive day and reason, for data-quality monitoring."""
+    rejects = logs.log_rejects(inputs.app_log(spark, base_dir))
+    day = utc_date_of_ms(epoch_ms(F.col("received_at")))
+    return rejects.groupBy(day.alias("received_date"), "reason").agg(F.count("*").alias("lines"))
+
+
+LOG_REJECT_COUNTS_SQL = with_(USABLE_LOGS) + """
+SELECT DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS INTEGER) AS received_date,
+       reason, count(*) AS lines
+FROM checked WHERE reason IS NOT NULL GROUP BY 1, 2
+"""

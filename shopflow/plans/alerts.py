@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from shopflow.functions.timecols import utc_date_of_ms
 from shopflow.operators import alerts, logs
 from shopflow.plans import defaults, inputs
 from shopflow.plans.sqlparts import USABLE_LOGS, with_
@@ -89,3 +90,21 @@ SELECT mid || '_' || CAST(minute AS VARCHAR) AS alert_id, mid, uids, item_ids, e
     FROM profile WHERE len(uids) >= {MIN} AND NOT clicked)
 WHERE rn = 1
 """
+
+
+def alert_daily_counts(spark: SparkSession, base_dir: str, min_accounts: int = MIN) -> DataFrame:
+    """Per UTC day of the alert time: alerts raised, devices alerted and accounts involved."""
+    raised = alerts.coupon_alerts(inputs.events(spark, base_dir), min_accounts)
+    return (raised.select(utc_date_of_ms(F.col("ts")).alias("alert_date"), "alert_id", "mid",
+                          F.explode("uids").alias("uid"))
+            .groupBy("alert_date").agg(F.count_distinct("alert_id").alias("alerts"),
+                                       F.count_distinct("mid").alias("devices"),
+                                       F.count_distinct("uid").alias("accounts")))
+
+
+ALERT_DAILY_COUNTS_SQL = f"""
+SELECT DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS alert_date,
+       count(DISTINCT alert_id) AS alerts, count(DISTINCT mid) AS devices, count(DISTINCT uid) AS accounts
+FROM (SELECT alert_id, mid, ts, unnest(uids) AS uid FROM ({COUPON_ALERT_STREAM_SQL}))
+GROUP BY 1
+"""

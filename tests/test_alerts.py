@@ -12,6 +12,7 @@ CASES = [
     (alert_jobs.coupon_alert_windows, alert_jobs.COUPON_ALERT_WINDOWS_SQL),
     (alert_jobs.coupon_alert_stream, alert_jobs.COUPON_ALERT_STREAM_SQL),
     (alert_jobs.alert_processing_time, alert_jobs.ALERT_PROCESSING_TIME_SQL),
+    (alert_jobs.alert_daily_counts, alert_jobs.ALERT_DAILY_COUNTS_SQL),
 ]
 
 
