@@ -48,11 +48,26 @@ def source_path(spark: SparkSession, landed: str) -> str:
 
 
 def _start(df: DataFrame, checkpoint: str, fn, trigger: str | None,
-           output_mode: str = "append") -> StreamingQuery:
-    writer = (df.writeStream.outputMode(output_mode)
-              .option("checkpointLocation", checkpoint).foreachBatch(fn))
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
+           output_mode: str = "append", partitions: int | None = None) -> StreamingQuery:
+    """Start a foreachBatch query.
+
+    ``partitions`` fixes the query's shuffle and state partition count; a
+    stateful query keeps the count of its first start for its whole life,
+    and streaming shuffles are not coalesced at run time, so it should match
+    the stream's size rather than a session-wide default.  The query copies
+    the session's settings when it starts, so the session is left as it was.
+    """
+    spark = df.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        writer = (df.writeStream.outputMode(output_mode)
+                  .option("checkpointLocation", checkpoint).foreachBatch(fn))
+        writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_preview(df: DataFrame, rows: int = 10, trigger: str | None = "5 seconds") -> StreamingQuery:
@@ -109,7 +124,7 @@ def log_tables(spark: SparkSession, root: str) -> LogTables:
 
 
 def start_log_collect(spark: SparkSession, landed: str, root: str, checkpoint: str,
-                      trigger: str | None = "5 seconds") -> StreamingQuery:
+                      trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Stamp, validate, archive and route collected lines.
 
     Copies of a line (same log_id, same landing time) are dropped within the
@@ -136,7 +151,7 @@ def start_log_collect(spark: SparkSession, landed: str, root: str, checkpoint: s
         tables.rejects.write_batch(stamped.where(F.col("reason").isNotNull())
                                    .select("log_id", "received_at", "reason", "body"), batch_id)
 
-    return _start(stream, checkpoint, _persisted(write), trigger)
+    return _start(stream, checkpoint, _persisted(write), trigger, partitions=partitions)
 
 
 # ------------------------------------------------------ daily active devices
@@ -150,7 +165,7 @@ def dau_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def start_dau(spark: SparkSession, landed: str, root: str, checkpoint: str,
-              trigger: str | None = "5 seconds") -> StreamingQuery:
+              trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Maintain the DAU table from the log stream.
 
     Each micro-batch folds its launches to the earliest per (log_date, mid)
@@ -166,7 +181,7 @@ def start_dau(spark: SparkSession, landed: str, root: str, checkpoint: str,
         startups = logs.startup_logs(spread(batch), dedup=False)
         table.write_batch(activity.daily_first_launch(startups, keep_log_id=True), batch_id)
 
-    return _start(stream, checkpoint, write, trigger)
+    return _start(stream, checkpoint, write, trigger, partitions=partitions)
 
 
 # ------------------------------------------------------------------ alerts
@@ -180,7 +195,8 @@ def alert_tables(spark: SparkSession, root: str) -> tuple[str, KeyedTable]:
 
 
 def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint: str,
-                        min_accounts: int = 4, trigger: str | None = "5 seconds") -> StreamingQuery:
+                        min_accounts: int = 4, trigger: str | None = "5 seconds",
+                        partitions: int | None = None) -> StreamingQuery:
     """Coupon-abuse alerts, upserted by alert id as windows change.
 
     No streaming state is kept.  Each micro-batch stores its events (six
@@ -234,7 +250,7 @@ def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint:
         fresh.unpersist()
         candidates.unpersist()
 
-    return _start(stream, checkpoint, _persisted(write), trigger)
+    return _start(stream, checkpoint, _persisted(write), trigger, partitions=partitions)
 
 
 # ---------------------------------------------------------- change routing
@@ -253,7 +269,7 @@ def route_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable
 
 
 def start_cdc_route(spark: SparkSession, landed: str, root: str, checkpoint: str,
-                    trigger: str | None = "5 seconds") -> StreamingQuery:
+                    trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Split the change log into order, order-line and user topics of JSON after-images."""
     summary, messages = route_tables(spark, root)
     routed = cdc.routed_changes(cdc.row_changes(changelog_stream(spark, landed), dedup=False))
@@ -262,7 +278,7 @@ def start_cdc_route(spark: SparkSession, landed: str, root: str, checkpoint: str
         summary.write_batch(cdc.route_summary(batch), batch_id)
         messages.write_batch(cdc.after_image_messages(batch), batch_id)
 
-    return _start(routed, checkpoint, _persisted(write), trigger)
+    return _start(routed, checkpoint, _persisted(write), trigger, partitions=partitions)
 
 
 # ------------------------------------------------------------------ orders
@@ -282,7 +298,7 @@ def order_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable
 
 
 def start_orders(spark: SparkSession, landed: str, root: str, checkpoint: str,
-                 trigger: str | None = "5 seconds") -> StreamingQuery:
+                 trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Masked, dated orders upserted by id, rejects kept, and live hourly revenue.
 
     After a batch's orders are stored, the hourly rows of every creation day
@@ -311,7 +327,7 @@ def start_orders(spark: SparkSession, landed: str, root: str, checkpoint: str,
                         "order_amount", F.col("orders").isNull().alias(DELETED_COL)))
         hourly.write_batch(rows, batch_id)
 
-    return _start(order_rows, checkpoint, _persisted(write), trigger)
+    return _start(order_rows, checkpoint, _persisted(write), trigger, partitions=partitions)
 
 
 # ------------------------------------------------------------------- users
@@ -326,7 +342,7 @@ def user_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable]
 
 
 def start_users(spark: SparkSession, landed: str, root: str, checkpoint: str,
-                trigger: str | None = "5 seconds") -> StreamingQuery:
+                trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Keep every user version and export the current user per lookup key.
 
     The current user is the highest-seq version whatever the arrival order,
@@ -343,7 +359,7 @@ def start_users(spark: SparkSession, landed: str, root: str, checkpoint: str,
             latest.select(F.concat(F.lit("user_info:"), "id").alias("lookup_key"), "seq"), "lookup_key"),
             batch_id)
 
-    return _start(user_rows, checkpoint, _persisted(write), trigger)
+    return _start(user_rows, checkpoint, _persisted(write), trigger, partitions=partitions)
 
 
 def current_user_table(spark: SparkSession, root: str) -> DataFrame:
@@ -368,7 +384,7 @@ def interval_table(spark: SparkSession, root: str) -> KeyedTable:
 
 def start_order_line_join(spark: SparkSession, landed: str, root: str, checkpoint: str,
                           bound_s: int = sales.JOIN_BOUND_S,
-                          trigger: str | None = "5 seconds") -> StreamingQuery:
+                          trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Stream-stream join of orders and lines within ``bound_s`` of arrival.
 
     Watermarks on both arrivals plus the time bound let Spark drop join
@@ -377,7 +393,7 @@ def start_order_line_join(spark: SparkSession, landed: str, root: str, checkpoin
     table = interval_table(spark, root)
     order_rows, line_rows = _watermarked_sides(spark, landed)
     pairs = sales.order_line_interval_join(order_rows, line_rows, bound_s)
-    return _start(pairs, checkpoint, lambda b, i: table.write_batch(b, i), trigger)
+    return _start(pairs, checkpoint, lambda b, i: table.write_batch(b, i), trigger, partitions=partitions)
 
 
 def sale_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable]:
@@ -392,7 +408,7 @@ def sale_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable]
 
 def start_sale_details(spark: SparkSession, landed: str, root: str, users_root: str, checkpoint: str,
                        as_of: str, bound_s: int = sales.JOIN_BOUND_S,
-                       trigger: str | None = "5 seconds") -> StreamingQuery:
+                       trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Join each order line to its order within the bound and to its buyer.
 
     Lines that never meet an order leave the outer join as 'no_order'
@@ -425,7 +441,7 @@ def start_sale_details(spark: SparkSession, landed: str, root: str, users_root:
         finally:
             enriched.unpersist()
 
-    return _start(joined, checkpoint, _persisted(write), trigger)
+    return _start(joined, checkpoint, _persisted(write), trigger, partitions=partitions)
 
 
 def sale_rejects_view(spark: SparkSession, root: str) -> DataFrame:

@@ -21,17 +21,24 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+def _parts(spark: SparkSession) -> int:
+    """Partitions for a replay's shuffles and state: one per core of the cluster."""
+    return spark.sparkContext.defaultParallelism
+
+
 def log_collect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Routed usable lines, as the collector's keyed table holds them."""
     root = new_run_folder(spark, "log_collect")
-    _run(jobs.start_log_collect(spark, table_path(base_dir, "app_log"), f"{root}/out", f"{root}/ckpt", None))
+    _run(jobs.start_log_collect(spark, table_path(base_dir, "app_log"), f"{root}/out", f"{root}/ckpt", None,
+                                partitions=_parts(spark)))
     return jobs.log_tables(spark, f"{root}/out").collected.read(spark)
 
 
 def dau_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The DAU table the live job maintains."""
     root = new_run_folder(spark, "dau_stream")
-    _run(jobs.start_dau(spark, table_path(base_dir, "app_log"), f"{root}/out", f"{root}/ckpt", None))
+    _run(jobs.start_dau(spark, table_path(base_dir, "app_log"), f"{root}/out", f"{root}/ckpt", None,
+                        partitions=_parts(spark)))
     return jobs.dau_table(spark, f"{root}/out").read(spark).select(*activity.DAU_COLUMNS)
 
 
@@ -40,20 +47,22 @@ def coupon_alert_stream(spark: SparkSession, base_dir: str,
     """The alert index the live job maintains."""
     root = new_run_folder(spark, "coupon_alert_stream")
     _run(jobs.start_coupon_alerts(spark, table_path(base_dir, "app_log"), f"{root}/out", f"{root}/ckpt",
-                                  min_accounts, None))
+                                  min_accounts, None, partitions=_parts(spark)))
     return jobs.alert_tables(spark, f"{root}/out")[1].read(spark)
 
 
 def cdc_route_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The routing summary of the change-log splitter."""
     root = new_run_folder(spark, "cdc_route_stream")
-    _run(jobs.start_cdc_route(spark, table_path(base_dir, "db_changelog"), f"{root}/out", f"{root}/ckpt", None))
+    _run(jobs.start_cdc_route(spark, table_path(base_dir, "db_changelog"), f"{root}/out", f"{root}/ckpt", None,
+                              partitions=_parts(spark)))
     return jobs.route_tables(spark, f"{root}/out")[0].read(spark)
 
 
 def _orders(spark: SparkSession, base_dir: str, job: str):
     root = new_run_folder(spark, job)
-    _run(jobs.start_orders(spark, table_path(base_dir, "db_changelog"), f"{root}/out", f"{root}/ckpt", None))
+    _run(jobs.start_orders(spark, table_path(base_dir, "db_changelog"), f"{root}/out", f"{root}/ckpt", None,
+                           partitions=_parts(spark)))
     return jobs.order_tables(spark, f"{root}/out")
 
 
@@ -70,7 +79,7 @@ def order_amount_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _users(spark: SparkSession, base_dir: str, root: str) -> None:
     _run(jobs.start_users(spark, table_path(base_dir, "db_changelog"), f"{root}/users",
-                          f"{root}/users_ckpt", None))
+                          f"{root}/users_ckpt", None, partitions=_parts(spark)))
 
 
 def user_dim_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,7 +93,7 @@ def order_line_interval_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order and line pairs found by the stream-stream join."""
     root = new_run_folder(spark, "order_line_interval_join")
     _run(jobs.start_order_line_join(spark, table_path(base_dir, "db_changelog"), f"{root}/out",
-                                    f"{root}/ckpt", trigger=None))
+                                    f"{root}/ckpt", trigger=None, partitions=_parts(spark)))
     return jobs.interval_table(spark, f"{root}/out").read(spark)
 
 
@@ -93,5 +102,5 @@ def sale_detail_stream(spark: SparkSession, base_dir: str, as_of: str = defaults
     root = new_run_folder(spark, "sale_detail_stream")
     _users(spark, base_dir, root)
     _run(jobs.start_sale_details(spark, table_path(base_dir, "db_changelog"), f"{root}/out", f"{root}/users",
-                                 f"{root}/ckpt", as_of, trigger=None))
+                                 f"{root}/ckpt", as_of, trigger=None, partitions=_parts(spark)))
     return jobs.sale_tables(spark, f"{root}/out")[0].read(spark).drop("order_seq")
