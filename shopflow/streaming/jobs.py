@@ -19,7 +19,7 @@ from shopflow.sources.schemas import APP_LOG_DDL, DB_CHANGELOG_DDL
 from shopflow.sources.streams import read_table_stream
 from shopflow.sources.tables import spread
 from shopflow.functions.timecols import utc_date_of_ms
-from shopflow.streaming.sinks import DELETED_COL, KeyedTable, is_directory
+from shopflow.streaming.sinks import DELETED_COL, AdditiveHourlyTable, KeyedTable, is_directory
 
 # How far event time may trail the newest event before windows and join
 # buffers are closed; lines later than this are counted, not applied.
@@ -283,7 +283,7 @@ def start_cdc_route(spark: SparkSession, landed: str, root: str, checkpoint: str
 
 # ------------------------------------------------------------------ orders
 
-def order_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable, KeyedTable]:
+def order_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable, AdditiveHourlyTable]:
     table = KeyedTable(f"{root}/orders", ("id",), ("seq", "pos"), _schema(
         spark, "id STRING, user_id STRING, province_id STRING, order_status STRING, payment_way STRING, "
                "consignee_tel STRING, total_amount DECIMAL(16,2), create_time TIMESTAMP_NTZ, "
@@ -291,9 +291,7 @@ def order_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable
         partition_by=("create_date",))
     rejects = KeyedTable(f"{root}/order_rejects", ("seq", "pos"), (), _schema(
         spark, "seq BIGINT, pos INT, order_id STRING, reason STRING, raw_value STRING"))
-    hourly = KeyedTable(f"{root}/order_hourly", ("create_date", "create_hour"), (), _schema(
-        spark, "create_date DATE, create_hour STRING, orders BIGINT, order_amount DECIMAL(26,2)"),
-        partition_by=("create_date",))
+    hourly = AdditiveHourlyTable(f"{root}/order_hourly")
     return table, rejects, hourly
 
 
@@ -301,31 +299,35 @@ def start_orders(spark: SparkSession, landed: str, root: str, checkpoint: str,
                  trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Masked, dated orders upserted by id, rejects kept, and live hourly revenue.
 
-    After a batch's orders are stored, the hourly rows of every creation day
-    the batch touched are recomputed from the order table, so a repeated
-    order id counts once with its latest usable row.  Hours left without
-    orders are deleted.
+    Hourly revenue is kept as signed deltas: for the order ids of a batch,
+    the latest stored row before the batch is taken out of its hour and the
+    latest row after it is added to its hour.  A repeated order id therefore
+    counts once, with its latest usable row.  Both lookups group only the
+    rows of the batch's ids, so a batch never regroups the whole order
+    table.
     """
     table, rejects, hourly = order_tables(spark, root)
     order_rows = cdc.topic_rows(cdc.row_changes(changelog_stream(spark, landed), dedup=False), "order")
 
+    def contribution(rows: DataFrame, sign: int) -> DataFrame:
+        amount = F.coalesce(F.col("total_amount"), F.lit(0)).cast("decimal(26,2)")
+        return rows.select("create_date", "create_hour", F.lit(sign).cast("bigint").alias("d_orders"),
+                           (amount * F.lit(sign)).cast("decimal(26,2)").alias("d_amount"),
+                           (F.col("total_amount").isNotNull().cast("bigint") * sign).alias("d_priced"))
+
     def write(batch: DataFrame, batch_id: int) -> None:
         usable = orders.usable_orders(batch).drop("arrival_ts")
         rejects.write_batch(orders.order_rejects(batch), batch_id)
-        before = table.read(spark, before_batch=batch_id).join(
-            usable.select("id").distinct(), "id", "left_semi")
-        days = usable.select("create_date").union(before.select("create_date")).distinct()
+        ids = usable.select("id").distinct()
+        before = table.read(spark, before_batch=batch_id, only=ids)
         table.write_batch(usable, batch_id)
-        current = table.read(spark).join(days, "create_date", "left_semi")
-        per_hour = (current.groupBy("create_date", "create_hour").agg(
-            F.count_distinct("id").alias("orders"),
-            F.sum("total_amount").cast("decimal(26,2)").alias("order_amount")))
-        hours = F.transform(F.sequence(F.lit(0), F.lit(23)), lambda h: F.lpad(h.cast("string"), 2, "0"))
-        grid = days.select("create_date", F.explode(hours).alias("create_hour"))
-        rows = (grid.join(per_hour, ["create_date", "create_hour"], "left")
-                .select("create_date", "create_hour", F.coalesce("orders", F.lit(0)).alias("orders"),
-                        "order_amount", F.col("orders").isNull().alias(DELETED_COL)))
-        hourly.write_batch(rows, batch_id)
+        after = table.read(spark, before_batch=batch_id + 1, only=ids)
+        deltas = (contribution(after, 1).unionByName(contribution(before, -1))
+                  .groupBy("create_date", "create_hour")
+                  .agg(F.sum("d_orders").alias("d_orders"),
+                       F.sum("d_amount").cast("decimal(26,2)").alias("d_amount"),
+                       F.sum("d_priced").alias("d_priced")))
+        hourly.write_batch(deltas, batch_id)
 
     return _start(order_rows, checkpoint, _persisted(write), trigger, partitions=partitions)
 

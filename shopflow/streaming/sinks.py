@@ -127,9 +127,17 @@ class KeyedTable:
             out = out.unionByName(extra.select(*cols))
         return out
 
-    def read(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
-        """One row per key: the best stored version, deleted keys removed."""
+    def read(self, spark: SparkSession, before_batch: int | None = None,
+             only: DataFrame | None = None) -> DataFrame:
+        """One row per key: the best stored version, deleted keys removed.
+
+        ``only`` (a DataFrame of key columns) limits the read to those keys;
+        its semi join runs before the per-key aggregation, so only their rows
+        are grouped.
+        """
         raw = self.raw(spark, before_batch)
+        if only is not None:
+            raw = raw.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
         payload = [c for c in self.schema.fieldNames() if c not in self.keys]
         row = F.struct(*[F.col(c) for c in payload], F.col(DELETED_COL))
         if self.keep == "max":
@@ -161,6 +169,70 @@ class KeyedTable:
         return upto
 
 
+class AdditiveHourlyTable:
+    """Orders and order amount per (create_date, create_hour) kept as signed deltas.
+
+    Each micro-batch overwrites its own ``batch_id=N`` folder of deltas (so
+    replays are idempotent); readers sum the deltas per hour.  ``priced``
+    counts orders with a non-NULL amount, so an hour whose orders all lack an
+    amount reads as NULL rather than 0.  ``compact`` sums the batches into a
+    committed snapshot that readers use in place of the batches it covers.
+    """
+
+    DELTA_DDL = "create_date DATE, create_hour STRING, d_orders BIGINT, d_amount DECIMAL(26,2), d_priced BIGINT"
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def write_batch(self, deltas: DataFrame, batch_id: int) -> None:
+        (deltas.write.mode("overwrite").partitionBy("create_date")
+         .parquet(f"{self.path}/{BATCH_COL}={batch_id}"))
+
+    def _deltas(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        cols = ["create_date", "create_hour", "d_orders", "d_amount", "d_priced"]
+        snaps = [i for i in folder_ids(spark, f"{self.path}/{SNAPSHOTS}", "upto", committed=True)
+                 if before_batch is None or i < before_batch]
+        parts = []
+        if snaps:
+            snap = f"{self.path}/{SNAPSHOTS}/upto={snaps[-1]}"
+            parts.append(spark.read.option("basePath", snap).parquet(snap).select(*cols))
+        if folder_ids(spark, self.path, BATCH_COL):
+            df = spark.read.option("basePath", self.path).parquet(self.path)
+            if snaps:
+                df = df.where(F.col(BATCH_COL) > snaps[-1])
+            if before_batch is not None:
+                df = df.where(F.col(BATCH_COL) < before_batch)
+            parts.append(df.select(*cols))
+        out = spark.createDataFrame([], self.DELTA_DDL)
+        for part in parts:
+            out = out.unionByName(part.select(
+                F.col("create_date").cast("date"), "create_hour", F.col("d_orders").cast("bigint"),
+                F.col("d_amount").cast("decimal(26,2)"), F.col("d_priced").cast("bigint")))
+        return out
+
+    def _sums(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
+        return (self._deltas(spark, before_batch).groupBy("create_date", "create_hour")
+                .agg(F.sum("d_orders").alias("d_orders"),
+                     F.sum("d_amount").cast("decimal(26,2)").alias("d_amount"),
+                     F.sum("d_priced").alias("d_priced")))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per hour with orders: create_date, create_hour, orders, order_amount."""
+        return (self._sums(spark).where(F.col("d_orders") > 0)
+                .select("create_date", "create_hour", F.col("d_orders").cast("bigint").alias("orders"),
+                        F.when(F.col("d_priced") > 0, F.col("d_amount")).cast("decimal(26,2)")
+                        .alias("order_amount")))
+
+    def compact(self, spark: SparkSession) -> int | None:
+        ids = folder_ids(spark, self.path, BATCH_COL)
+        if not ids:
+            return None
+        upto = ids[-1]
+        (self._sums(spark, before_batch=upto + 1).write.mode("overwrite").partitionBy("create_date")
+         .parquet(f"{self.path}/{SNAPSHOTS}/upto={upto}"))
+        return upto
+
+
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
     """Publish (topic, key, value) rows to their topics (needs the Kafka connector)."""
     (messages.selectExpr("topic", "CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")

@@ -70,7 +70,10 @@ def test_orders_and_hourly_revenue_resume(spark, odd_dir):
     got = table.read(spark).drop("seq", "pos")
     assert _rows(got) == _rows(changes.order_stream(spark, odd_dir).select(*got.columns))
     got_h = hourly.read(spark)
-    assert _rows(got_h) == _rows(changes.order_amount_hourly_all(spark, odd_dir).select(*got_h.columns))
+    want_h = _rows(changes.order_amount_hourly_all(spark, odd_dir).select(*got_h.columns))
+    assert _rows(got_h) == want_h
+    hourly.compact(spark)
+    assert _rows(hourly.read(spark)) == want_h
     got_r = rejects.read(spark)
     assert _rows(got_r) == _rows(changes.order_rejects(spark, odd_dir).select(*got_r.columns))
 
