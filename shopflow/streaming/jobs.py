@@ -430,7 +430,9 @@ def start_sale_details(spark: SparkSession, landed: str, root: str, users_root:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         matched = batch.where(F.col("order_seq").isNotNull())
-        buyers = sales.buyer_versions(matched, versions.read(spark))
+        # Only the versions of this batch's buyers are read and deduplicated.
+        needed = matched.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull())
+        buyers = sales.buyer_versions(matched, versions.read(spark, only=needed))
         enriched = matched.join(buyers, ["line_seq", "line_pos", "order_seq"], "left").persist()
         try:
             found = enriched.where(F.col("has_buyer"))

@@ -131,13 +131,14 @@ class KeyedTable:
              only: DataFrame | None = None) -> DataFrame:
         """One row per key: the best stored version, deleted keys removed.
 
-        ``only`` (a DataFrame of key columns) limits the read to those keys;
-        its semi join runs before the per-key aggregation, so only their rows
-        are grouped.
+        ``only`` limits the read to rows whose values in its columns appear in
+        it: key columns, or columns that never change within a key.  Its semi
+        join runs before the per-key aggregation, so only those rows are
+        grouped.
         """
         raw = self.raw(spark, before_batch)
         if only is not None:
-            raw = raw.join(only.select(*self.keys).distinct(), list(self.keys), "left_semi")
+            raw = raw.join(only.distinct(), list(only.columns), "left_semi")
         payload = [c for c in self.schema.fieldNames() if c not in self.keys]
         row = F.struct(*[F.col(c) for c in payload], F.col(DELETED_COL))
         if self.keep == "max":
