@@ -29,16 +29,15 @@ def build_session(master: str | None = None, app_name: str = "shopflow",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for streaming checkpoints, sink tables and lineage cuts.
 
-    Streaming checkpoints, sink tables and lineage cuts all live below it,
-    so that they survive the loss of any executor.
+    The cluster names it in ``spark.checkpoint.dir``. Where that is unset, a folder
+    in the warehouse serves, which all executors share as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+    root = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_state")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
