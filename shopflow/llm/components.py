@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, scratch: Scratch, name: str) -> DataF
     before, step = state(edges), 0
     while before[0]:
         step += 1
-        edges = scratch.write(tidy(_small_star(tidy(_large_star(edges)))), f"{name}-{step}")
+        edges = scratch.write(tidy(_small_star(_large_star(edges).where("a <> b"))), f"{name}-{step}")
         scratch.drop(f"{name}-{step - 1}")
         after = state(edges)
         if after == before:

@@ -34,6 +34,7 @@ SIMILARITY = 80  # per cent
 # Share of equal minima below which a pair at the threshold practically never falls (seven deviations).
 LEAST_AGREEMENT = 0.62
 
+TEXTS_AT_ONCE = 64
 _SLICE = 4096  # shingles hashed at once, which bounds memory for long texts
 
 
@@ -84,28 +85,30 @@ def _sign(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBa
 
     def packed(ids: pa.Array, rows: list) -> pa.RecordBatch:
         sets, minima = [r[0] for r in rows], [r[1] for r in rows]
-        ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
         return pa.RecordBatch.from_arrays([
             ids,
-            pa.array([len(s) for s in sets], pa.int64()),
-            pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
+            pa.array([s[0] for s in sets], pa.int64()),
+            pa.array([s[1] for s in sets], pa.binary()),
             pa.array([m.astype(np.uint8).tobytes() for m in minima], pa.binary()),
             pa.ListArray.from_arrays(np.arange(0, BANDS * len(rows) + 1, BANDS, dtype=np.int32),
                                      np.concatenate([minhash.buckets(m) for m in minima])),
-            pa.ListArray.from_arrays(ends, np.concatenate(sets).view(np.int64)),
-        ], names=["node", "n", "set_key", "signature", "buckets", "shingles"])
+        ], names=["node", "n", "set_key", "signature", "buckets"])
 
     for batch in batches:
-        rows, held, first = [], 0, 0
-        for i, text in enumerate(batch.column(1).cast(pa.binary())):
+        rows = []
+        for text in batch.column(1).cast(pa.binary()):
             shingles = shingle_hashes(text.as_py() or b"", words)
-            rows.append((shingles, minhash.minima(shingles)))
-            held += len(shingles)
-            if held > 1_000_000:
-                yield packed(batch.column(0).slice(first, len(rows)), rows)
-                rows, held, first = [], 0, i + 1
+            rows.append(((len(shingles), xxhash.xxh3_128_digest(shingles)), minhash.minima(shingles)))
         if rows:
-            yield packed(batch.column(0).slice(first, len(rows)), rows)
+            yield packed(batch.column(0), rows)
+
+
+def _shingles(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            part = batch.slice(start, TEXTS_AT_ONCE)
+            sets = [shingle_hashes(t or b"", words).view(np.int64) for t in part.column(1).cast(pa.binary()).to_pylist()]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
 
 def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,18 +121,27 @@ def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(close))
 
 
-def _confirmed(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """The pairs (``a``, ``b``) whose shingle sets reach the similarity."""
-    def joined(df: DataFrame, column: str) -> DataFrame:
+def _confirmed(pairs: DataFrame, signed: DataFrame, texts: DataFrame, words: int, scratch: Scratch, name: str) -> DataFrame:
+    """The pairs (``a``, ``b``) whose shingle sets reach the similarity.
+
+    Sets are made only for documents whose signatures agree with another one's.
+    """
+    def joined(df: DataFrame, table: DataFrame, column: str) -> DataFrame:
         for end, side in (("a", "left"), ("b", "right")):
-            df = df.join(signed.select(F.col("node").alias(end), F.col(column).alias(f"{side}_{column}")), end)
+            df = df.join(table.select(F.col("node").alias(end), F.col(column).alias(f"{side}_{column}")), end)
         return df
 
     ends = pairs.select("a", "b").schema
-    close = joined(pairs.select("a", "b"), "signature").select("a", "b", "left_signature", "right_signature").mapInArrow(_agree, ends)
+    close = scratch.write(joined(pairs.select("a", "b"), signed, "signature")
+                          .select("a", "b", "left_signature", "right_signature").mapInArrow(_agree, ends), f"{name}_close")
+    asked = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    schema = T.StructType([texts.schema["node"], T.StructField("shingles", T.ArrayType(T.LongType()))])
+    sets = scratch.write(texts.join(asked, "node", "left_semi").mapInArrow(lambda b: _shingles(b, words), schema), f"{name}_sets")
     both = F.size(F.array_intersect("left_shingles", "right_shingles"))
     union = F.size("left_shingles") + F.size("right_shingles") - both
-    return joined(close, "shingles").where(100 * both >= SIMILARITY * union).select("a", "b")
+    links = scratch.write(joined(close, sets, "shingles").where(100 * both >= SIMILARITY * union).select("a", "b"), name)
+    scratch.drop(f"{name}_close", f"{name}_sets")
+    return links
 
 
 def _similar_size(a: Column, b: Column) -> Column:
@@ -150,9 +162,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_
     id_type = docs.schema[id_col].dataType
     schema = T.StructType([
         T.StructField("node", id_type), T.StructField("n", T.LongType()), T.StructField("set_key", T.BinaryType()),
-        T.StructField("signature", T.BinaryType()), T.StructField("buckets", T.ArrayType(T.LongType())),
-        T.StructField("shingles", T.ArrayType(T.LongType()))])
-    signed = scratch.write(docs.select(id_col, text_col).mapInArrow(lambda b: _sign(b, shingle_words), schema), "signed")
+        T.StructField("signature", T.BinaryType()), T.StructField("buckets", T.ArrayType(T.LongType()))])
+    texts = docs.select(F.col(id_col).alias("node"), F.col(text_col).alias("text"))
+    signed = scratch.write(texts.mapInArrow(lambda b: _sign(b, shingle_words), schema), "signed")
 
     present = signed.where("n > 0 and node is not null")
     least = present.groupBy("set_key").agg(F.min("node").alias("first"))
@@ -167,7 +179,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_
     partner = (members.where("node <> first").groupBy("node", "first").count()
                .groupBy("node").agg(F.max(F.struct("count", "first")).alias("best"))
                .select(F.col("best.first").alias("a"), F.col("node").alias("b")))
-    links = scratch.write(_confirmed(partner, signed), "links")
+    links = _confirmed(partner, signed, texts, shingle_words, scratch, "links")
     found = connected_components(links, scratch, "first_components")
 
     placed = (members.join(found, "node", "left")
@@ -184,7 +196,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_
             .where((F.col("a_component") != F.col("component")) & _similar_size(F.col("a_n"), F.col("n"))
                    & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("node"))))
             .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
-    more = scratch.write(_confirmed(rest, signed), "more_links")
+    more = _confirmed(rest, signed, texts, shingle_words, scratch, "more_links")
     components = connected_components(
         found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), scratch, "components")
 
