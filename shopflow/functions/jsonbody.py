@@ -3,32 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Keys an app sends.  All are read as text: a JSON number becomes its
 # digits, so 41 and "41" give the same value.  Client ``ts`` is left out on
 # purpose: the collector's receive time replaces it.
 BODY_FIELDS = ("type", "mid", "uid", "os", "appid", "area", "ch", "vs",
                "evid", "pgid", "npgid", "itemid")
-CORRUPT_FIELD = "_unparsed"
-BODY_SCHEMA = StructType([StructField(name, StringType()) for name in BODY_FIELDS]
-                         + [StructField(CORRUPT_FIELD, StringType())])
+BODY_SCHEMA = StructType([StructField(name, StringType()) for name in BODY_FIELDS])
 
 
 def parse_body(body: Column) -> Column:
-    """Parse a body in one pass; unparseable text lands in ``_unparsed``."""
-    return F.from_json(body, BODY_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_FIELD})
+    """Parse a body in one pass; NULL unless it is one well-formed JSON object.
 
-
-def is_json_object(body: Column, parsed: Column) -> Column:
-    """True when the body is one well-formed JSON object.
-
-    The parser reports truncated text, arrays and scalars through the
-    corrupt-record field; the closing-brace test also rejects text after
-    the object.
+    The body is read as the only element of a JSON array.  Text after the
+    object, a second object, truncated text and single quotes all break the
+    array; the brace test rejects arrays and scalars.
     """
-    return (parsed.isNotNull() & parsed[CORRUPT_FIELD].isNull()
-            & body.rlike(r"^\s*\{[\s\S]*\}\s*$"))
+    found = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(BODY_SCHEMA), {"allowSingleQuotes": "false"})
+    return F.when(body.rlike(r"^\s*\{[\s\S]*\}\s*$"),
+                  F.aggregate(found, F.array().cast(ArrayType(BODY_SCHEMA)), lambda kept, one: F.array_append(kept, one),
+                              lambda kept: F.when(F.size(kept) == 1, kept[0])))
 
 
 def non_empty(col: Column) -> Column:

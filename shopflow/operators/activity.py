@@ -50,22 +50,22 @@ def seen_devices(startups: DataFrame) -> DataFrame:
 def dau_incremental(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """DAU rows of a new batch for devices not yet recorded that day.
 
-    The anti join drops devices already seen before the earliest launch is
-    chosen, so a device recorded earlier is never emitted again.
+    The batch is folded to one launch per device and day first, so a device
+    that sends much of the traffic is one row of the join.
     """
-    fresh = batch.join(seen, ["log_date", "mid"], "left_anti")
-    return daily_first_launch(fresh)
+    return daily_first_launch(batch).join(seen, ["log_date", "mid"], "left_anti")
 
 
 def dedup_counts(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """Launches of a batch (one per log_id) before and after each dedup step."""
-    flagged = (batch.select("log_id", "log_date", "mid")
-               .join(seen.withColumn("_seen", F.lit(True)), ["log_date", "mid"], "left"))
+    launches = (batch.select("log_id", "log_date", "mid").distinct()
+                .groupBy("log_date", "mid").agg(F.count("*").alias("n")))
+    flagged = launches.join(seen.withColumn("_seen", F.lit(True)), ["log_date", "mid"], "left")
+    fresh = F.col("_seen").isNull()
     return flagged.agg(
-        F.count_distinct("log_id").alias("before"),
-        F.count_distinct(F.when(F.col("_seen").isNull(), F.col("log_id"))).alias("after_seen"),
-        F.count_distinct(F.when(F.col("_seen").isNull(),
-                                F.struct("log_date", "mid"))).alias("after"))
+        F.coalesce(F.sum("n"), F.lit(0)).alias("before"),
+        F.coalesce(F.sum(F.when(fresh, F.col("n"))), F.lit(0)).alias("after_seen"),
+        F.count_if(fresh).alias("after"))
 
 
 def first_seen_per_day(keyed: DataFrame, key: str, days: DataFrame) -> DataFrame:
@@ -101,16 +101,22 @@ def hourly_active(startups: DataFrame) -> DataFrame:
     return startups.groupBy("log_date", "log_hour").agg(F.count_distinct("mid").alias("devices"))
 
 
-# Nominal entries of the theta sketches: exact below 4096 distinct values,
-# about 1.6% relative standard error above.
-SKETCH_LG_NOMINAL = 12
+# Nominal entries of the theta sketches: exact below 16384 distinct values,
+# about 0.8% relative standard error above.
+SKETCH_LG_NOMINAL = 14
 
 
 def approx_dau_daily(startups: DataFrame, lg_nominal: int = SKETCH_LG_NOMINAL) -> DataFrame:
-    """Estimated distinct devices per log_date from fixed-size theta sketches."""
+    """Estimated distinct devices per log_date from fixed-size theta sketches.
+
+    An estimate never exceeds the day's launches, of which there is at least
+    one per device.
+    """
+    launches = launch_count(startups)
     return (startups.groupBy("log_date")
             .agg(F.theta_sketch_agg("mid", lg_nominal).alias("sketch"))
-            .select("log_date", F.theta_sketch_estimate("sketch").cast("bigint").alias("devices_est")))
+            .join(launches, "log_date")
+            .select("log_date", F.least(F.theta_sketch_estimate("sketch").cast("bigint"), "launches").alias("devices_est")))
 
 
 def hourly_device_sketches(startups: DataFrame, lg_nominal: int = SKETCH_LG_NOMINAL) -> DataFrame:

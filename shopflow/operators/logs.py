@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from shopflow.functions.jsonbody import is_json_object, non_empty, parse_body
+from shopflow.functions.jsonbody import non_empty, parse_body
 from shopflow.functions.timecols import epoch_ms, local_date_hour
 
 STARTUP = "startup"
@@ -28,9 +28,9 @@ EVENT_COLUMNS = ("log_id", "type", "mid", "uid", "os", "appid", "area", "evid",
                  "pgid", "npgid", "itemid", "ts", "log_date", "log_hour")
 
 
-def reject_reason(body: Column, parsed: Column) -> Column:
+def reject_reason(parsed: Column) -> Column:
     """Why a line cannot be used, or NULL when it can."""
-    return (F.when(~is_json_object(body, parsed), F.lit("bad_json"))
+    return (F.when(parsed.isNull(), F.lit("bad_json"))
             .when(~non_empty(parsed["type"]), F.lit("no_type"))
             .when(~non_empty(parsed["mid"]), F.lit("no_mid")))
 
@@ -50,7 +50,7 @@ def stamp_logs(app_log: DataFrame, tz: str = "UTC") -> DataFrame:
     return (app_log
             .select("log_id", "received_at", "landed_at", "body",
                     parsed.alias("f"))
-            .withColumn("reason", reject_reason(F.col("body"), F.col("f")))
+            .withColumn("reason", reject_reason(F.col("f")))
             .withColumn("topic", F.when(F.col("f.type") == F.lit(STARTUP), F.lit(STARTUP))
                         .otherwise(F.lit(EVENT)))
             .withColumn("ts", ts)
@@ -98,14 +98,15 @@ def stamped_messages(usable: DataFrame) -> DataFrame:
     """Usable stamped lines as the JSON the topics and the archive carry.
 
     The client ``ts`` is replaced by the receive time; all other keys,
-    unknown ones included, pass through.  Values are re-serialised as JSON
-    strings (41 becomes "41"); the typed readers read every key as text.
+    unknown ones included, pass through with their values as they are.  Of a
+    repeated key the last value counts.
     """
-    body_map = F.from_json(F.col("body"), "map<string,string>")
-    stamped = F.map_concat(
-        F.map_filter(body_map, lambda k, v: k != F.lit("ts")),
-        F.create_map(F.lit("ts"), F.col("ts").cast("string")))
-    return usable.select("log_id", "topic", "log_date", "ts", F.to_json(stamped).alias("value"))
+    entries = F.map_entries(F.from_json(F.col("body"), "map<string,variant>"))
+    last = F.filter(entries, lambda e, i: (e["key"] != F.lit("ts")) & ~F.exists(
+        F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
+    stamp = F.struct(F.lit("ts").alias("key"), F.parse_json(F.col("ts").cast("string")).alias("value"))
+    value = F.to_json(F.map_from_entries(F.concat(last, F.array(stamp))))
+    return usable.select("log_id", "topic", "log_date", "ts", value.alias("value"))
 
 
 def late_log_counts(app_log: DataFrame, late_after_s: int = 600) -> DataFrame:

@@ -110,8 +110,10 @@ def first_order_flag(orders: DataFrame) -> DataFrame:
 
 def lines_with_orders(line_rows: DataFrame, orders: DataFrame) -> DataFrame:
     """Order lines joined, without time bound, to their order in the order table."""
+    # Redelivered lines are dropped here, on the few columns that are needed.
     lines = line_fields(line_rows).select(
-        F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_num", "order_price")
+        "seq", "pos", F.col("id").alias("order_detail_id"), "order_id", "sku_id", "sku_num", "order_price"
+    ).distinct().drop("seq", "pos")
     return lines.join(orders.withColumnRenamed("id", "order_id"), "order_id")
 
 

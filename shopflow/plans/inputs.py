@@ -49,13 +49,18 @@ def changes(spark: SparkSession, base_dir: str, dedup: bool = True) -> DataFrame
     return cdc.row_changes(spread(read_table(spark, base_dir, "db_changelog").select(*cols)), dedup=dedup)
 
 
-def topic(spark, base_dir, name: str) -> DataFrame:
-    return cdc.topic_rows(changes(spark, base_dir), name)
+def topic(spark, base_dir, name: str, dedup: bool = True) -> DataFrame:
+    """Row changes of one topic.
+
+    Readers that keep one row per key, or drop copies after picking their
+    columns, leave ``dedup`` off: whole row images then stay out of shuffles.
+    """
+    return cdc.topic_rows(changes(spark, base_dir, dedup), name)
 
 
 def order_table(spark, base_dir) -> DataFrame:
-    return orders.order_table(topic(spark, base_dir, "order"))
+    return orders.order_table(topic(spark, base_dir, "order", dedup=False))
 
 
 def user_versions(spark, base_dir) -> DataFrame:
-    return users.user_versions(topic(spark, base_dir, "user"))
+    return users.user_versions(topic(spark, base_dir, "user", dedup=False)).distinct()

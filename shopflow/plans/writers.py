@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from shopflow.functions.changelog import image_value
 from shopflow.operators import cdc, users
 from shopflow.plans import activity as activity_jobs, changes, defaults, inputs, sales
-from shopflow.streaming.sinks import DELETED_COL, KeyedTable
+from shopflow.streaming.sinks import DELETED_COL, KeyedTable, is_directory
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: str) -> None:
@@ -40,9 +40,11 @@ def backfill_dau(spark: SparkSession, base_dir: str, path: str, start_date: str
 
 def append_dau_increment(spark: SparkSession, base_dir: str, path: str,
                          cutoff: str = defaults.LOAD_CUTOFF) -> None:
-    """Append the DAU rows of launches landed after ``cutoff`` that the table lacks."""
-    (activity_jobs.dau_incremental_load(spark, base_dir, cutoff)
-     .write.mode("append").partitionBy("log_date").parquet(path))
+    """Append the DAU rows of launches landed after ``cutoff`` that the table lacks; a rerun adds none."""
+    rows = activity_jobs.dau_incremental_load(spark, base_dir, cutoff)
+    if is_directory(spark, path):
+        rows = rows.join(spark.read.parquet(path).select("log_date", "mid"), ["log_date", "mid"], "left_anti").select(*rows.columns)
+    (rows.write.mode("append").partitionBy("log_date").parquet(path))
 
 
 def write_current_rows(spark: SparkSession, base_dir: str, path: str) -> None:

@@ -21,9 +21,7 @@ from shopflow.sources.tables import spread
 from shopflow.functions.timecols import utc_date_of_ms
 from shopflow.streaming.sinks import DELETED_COL, AdditiveHourlyTable, KeyedTable, is_directory
 
-# How far event time may trail the newest event before windows and join
-# buffers are closed; lines later than this are counted, not applied.
-EVENT_DELAY = "2 hours"
+# How far arrival may trail the newest line before join buffers are closed.
 ARRIVAL_DELAY = "20 minutes"
 
 
@@ -35,7 +33,10 @@ def _schema(spark: SparkSession, ddl: str):
 MAX_FILES_PER_TRIGGER: int | None = None
 
 
-def app_log_stream(spark: SparkSession, landed: str) -> DataFrame:
+def app_log_stream(spark: SparkSession, landed: str | DataFrame) -> DataFrame:
+    """The landed log lines: a folder to watch, or any stream with the columns of ``APP_LOG_DDL``."""
+    if isinstance(landed, DataFrame):
+        return landed
     return read_table_stream(spark, source_path(spark, landed), _schema(spark, APP_LOG_DDL),
                              MAX_FILES_PER_TRIGGER)
 
@@ -123,17 +124,16 @@ def log_tables(spark: SparkSession, root: str) -> LogTables:
         archive_path=f"{root}/archive")
 
 
-def start_log_collect(spark: SparkSession, landed: str, root: str, checkpoint: str,
+def start_log_collect(spark: SparkSession, landed: str | DataFrame, root: str, checkpoint: str,
                       trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Stamp, validate, archive and route collected lines.
 
-    Copies of a line (same log_id, same landing time) are dropped within the
-    watermark; the keyed outputs also fold any that slip through.
+    Lines may land in any order and however late.  The keyed outputs fold
+    copies of a line (same log_id); the archive leaves out lines that an
+    earlier batch has archived.
     """
     tables = log_tables(spark, root)
     stream = (app_log_stream(spark, landed)
-              .withWatermark("landed_at", ARRIVAL_DELAY)
-              .dropDuplicatesWithinWatermark(["log_id"])
               # Per-batch line counts appear in the query's progress reports.
               .observe("collected", F.count(F.lit(1)).alias("lines"),
                        F.count_if(F.col("body").isNull()).alias("null_bodies")))
@@ -146,7 +146,9 @@ def start_log_collect(spark: SparkSession, landed: str, root: str, checkpoint: s
             batch_id)
         messages = logs.stamped_messages(usable)
         tables.topics.write_batch(messages, batch_id)
-        (messages.select("log_date", "value").write.mode("overwrite").partitionBy("log_date")
+        archived = tables.topics.raw(batch.sparkSession, before_batch=batch_id).select("log_id")
+        (messages.dropDuplicates(["log_id"]).join(archived, "log_id", "left_anti")
+         .select("log_date", "value").write.mode("overwrite").partitionBy("log_date")
          .text(f"{tables.archive_path}/batch_id={batch_id}"))
         tables.rejects.write_batch(stamped.where(F.col("reason").isNotNull())
                                    .select("log_id", "received_at", "reason", "body"), batch_id)
@@ -164,7 +166,7 @@ def dau_table(spark: SparkSession, root: str) -> KeyedTable:
         keep="min", partition_by=("log_date",))
 
 
-def start_dau(spark: SparkSession, landed: str, root: str, checkpoint: str,
+def start_dau(spark: SparkSession, landed: str | DataFrame, root: str, checkpoint: str,
               trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Maintain the DAU table from the log stream.
 
@@ -194,7 +196,7 @@ def alert_tables(spark: SparkSession, root: str) -> tuple[str, KeyedTable]:
     return f"{root}/events", index
 
 
-def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint: str,
+def start_coupon_alerts(spark: SparkSession, landed: str | DataFrame, root: str, checkpoint: str,
                         min_accounts: int = 4, trigger: str | None = "5 seconds",
                         partitions: int | None = None) -> StreamingQuery:
     """Coupon-abuse alerts, upserted by alert id as windows change.
@@ -255,7 +257,10 @@ def start_coupon_alerts(spark: SparkSession, landed: str, root: str, checkpoint:
 
 # ---------------------------------------------------------- change routing
 
-def changelog_stream(spark: SparkSession, landed: str) -> DataFrame:
+def changelog_stream(spark: SparkSession, landed: str | DataFrame) -> DataFrame:
+    """The landed change log: a folder to watch, or any stream with the columns of ``DB_CHANGELOG_DDL``."""
+    if isinstance(landed, DataFrame):
+        return landed
     return read_table_stream(spark, source_path(spark, landed), _schema(spark, DB_CHANGELOG_DDL),
                              MAX_FILES_PER_TRIGGER)
 
@@ -268,7 +273,7 @@ def route_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable
     return summary, messages
 
 
-def start_cdc_route(spark: SparkSession, landed: str, root: str, checkpoint: str,
+def start_cdc_route(spark: SparkSession, landed: str | DataFrame, root: str, checkpoint: str,
                     trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Split the change log into order, order-line and user topics of JSON after-images."""
     summary, messages = route_tables(spark, root)
@@ -295,7 +300,7 @@ def order_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable
     return table, rejects, hourly
 
 
-def start_orders(spark: SparkSession, landed: str, root: str, checkpoint: str,
+def start_orders(spark: SparkSession, landed: str | DataFrame, root: str, checkpoint: str,
                  trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Masked, dated orders upserted by id, rejects kept, and live hourly revenue.
 
@@ -343,7 +348,7 @@ def user_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable]
     return versions, lookup
 
 
-def start_users(spark: SparkSession, landed: str, root: str, checkpoint: str,
+def start_users(spark: SparkSession, landed: str | DataFrame, root: str, checkpoint: str,
                 trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Keep every user version and export the current user per lookup key.
 
@@ -384,7 +389,7 @@ def interval_table(spark: SparkSession, root: str) -> KeyedTable:
         spark, "order_id STRING, order_detail_id STRING, order_arrival TIMESTAMP, line_arrival TIMESTAMP"))
 
 
-def start_order_line_join(spark: SparkSession, landed: str, root: str, checkpoint: str,
+def start_order_line_join(spark: SparkSession, landed: str | DataFrame, root: str, checkpoint: str,
                           bound_s: int = sales.JOIN_BOUND_S,
                           trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Stream-stream join of orders and lines within ``bound_s`` of arrival.
@@ -408,7 +413,7 @@ def sale_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable]
     return sale, rejects
 
 
-def start_sale_details(spark: SparkSession, landed: str, root: str, users_root: str, checkpoint: str,
+def start_sale_details(spark: SparkSession, landed: str | DataFrame, root: str, users_root: str, checkpoint: str,
                        as_of: str, bound_s: int = sales.JOIN_BOUND_S,
                        trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Join each order line to its order within the bound and to its buyer.

@@ -19,6 +19,7 @@ from pyspark.sql.types import BooleanType, LongType, StructType
 
 BATCH_COL = "batch_id"
 DELETED_COL = "_deleted"
+COMPACT_EVERY = 200  # batches after which a table folds its history into a snapshot
 SNAPSHOTS = "_snapshots"
 
 
@@ -85,6 +86,8 @@ class KeyedTable:
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.batch_path(batch_id))
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            self.compact(df.sparkSession)
 
     def snapshot_path(self, upto: int) -> str:
         return f"{self.path}/{SNAPSHOTS}/upto={upto}"
@@ -154,11 +157,11 @@ class KeyedTable:
         """Fold every batch written so far into one snapshot and return the last batch it covers.
 
         The snapshot holds one row per live key and is committed as a whole;
-        readers then skip the batches it covers.  Batches written meanwhile
-        (a running stream) have higher ids and stay visible.  Earlier folders
+        readers then skip the batches it covers.  A batch that a running stream
+        is still writing is not covered and stays visible.  Earlier folders
         are left in place for the operator's own retention tooling.
         """
-        ids = folder_ids(spark, self.path, BATCH_COL)
+        ids = folder_ids(spark, self.path, BATCH_COL, committed=True)
         if not ids:
             return None
         upto = ids[-1]
@@ -188,6 +191,8 @@ class AdditiveHourlyTable:
     def write_batch(self, deltas: DataFrame, batch_id: int) -> None:
         (deltas.write.mode("overwrite").partitionBy("create_date")
          .parquet(f"{self.path}/{BATCH_COL}={batch_id}"))
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            self.compact(deltas.sparkSession)
 
     def _deltas(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         cols = ["create_date", "create_hour", "d_orders", "d_amount", "d_priced"]
@@ -225,7 +230,7 @@ class AdditiveHourlyTable:
                         .alias("order_amount")))
 
     def compact(self, spark: SparkSession) -> int | None:
-        ids = folder_ids(spark, self.path, BATCH_COL)
+        ids = folder_ids(spark, self.path, BATCH_COL, committed=True)
         if not ids:
             return None
         upto = ids[-1]

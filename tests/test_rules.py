@@ -4,6 +4,7 @@ All rows below are made up for the tests.
 """
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -276,3 +277,19 @@ def test_hourly_sketches_merge_into_days(spark):
               .agg(F.theta_sketch_estimate(F.theta_union_agg("sketch")).cast("bigint").alias("n")))
     exact = startups.groupBy("log_date").agg(F.count_distinct("mid").alias("n"))
     assert sorted(merged.collect()) == sorted(exact.collect())
+
+
+def test_only_one_well_formed_object_is_json(spark):
+    # Bodies made up for the test.
+    bad = ["{'type':'startup','mid':'m'}", '{"type":"startup","mid":"m"}{"type":"a","mid":"m"}',
+           '{"type":"startup","mid":"m"} x}', '{"type":"startup","mid":', '[{"type":"a","mid":"m"}]', "", None]
+    good = '{"type":"startup","mid":"m"}'
+    reasons = {r.log_id: r.reason for r in logs.stamp_logs(_logs(spark, [*bad, good])).select("log_id", "reason").collect()}
+    assert reasons == {**dict.fromkeys(range(len(bad)), "bad_json"), len(bad): None}
+
+
+def test_messages_keep_value_types_and_the_last_of_repeated_keys(spark):
+    body = '{"type":"startup","mid":"m","net":"a","n":41,"net":"b","more":{"x":[1,null]},"ts":"5"}'
+    value = json.loads(logs.stamped_messages(logs.usable_logs(_logs(spark, [body]))).first().value)
+    assert isinstance(value.pop("ts"), int)
+    assert value == {"type": "startup", "mid": "m", "net": "b", "n": 41, "more": {"x": [1, None]}}

@@ -1,5 +1,6 @@
 """Live jobs stopped and resumed from their checkpoints lose and repeat nothing."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -124,3 +125,39 @@ def test_compaction_keeps_deletes_and_earliest_rule(spark):
     table.compact(spark)
     table.write_batch(spark.createDataFrame([("a", 4), ("b", 1)], schema), 2)
     assert _rows(table.read(spark)) == [("a", 3), ("b", 1)]
+
+
+def test_compaction_leaves_a_batch_in_progress_alone(spark):
+    path = tempfile.mkdtemp()
+    schema = spark.createDataFrame([], "k string, v int").schema
+    table = KeyedTable(path, ("k",), ("v",), schema)
+    rows = lambda *r: spark.createDataFrame(r, schema)
+    table.write_batch(rows(("a", 1)), 0)
+    table.write_batch(rows(("b", 1)), 1)
+    done = f"{path}/batch_id=1/_SUCCESS"
+    os.rename(done, done + "-later")  # as if the batch were still being written
+    assert table.compact(spark) == 0
+    os.rename(done + "-later", done)
+    assert _rows(table.read(spark)) == _rows(rows(("a", 1), ("b", 1)))
+
+
+def test_log_collection_keeps_lines_that_land_late_and_out_of_order(spark):
+    """Lines of a later file landed hours before those of the first; each ends up in one output."""
+    landed, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    ddl = "log_id long, received_at timestamp, landed_at timestamp, collector string, body string"
+
+    def land(*lines):
+        (spark.createDataFrame(lines, "log_id long, hour int, body string")
+         .selectExpr("log_id", "make_timestamp(2024, 3, 4, hour, 0, 0) AS received_at",
+                     "make_timestamp(2024, 3, 4, hour, 0, 0) AS landed_at", "'c' AS collector", "body")
+         .write.mode("append").parquet(landed))
+        jobs.start_log_collect(spark, spark.readStream.schema(ddl).parquet(landed), root, f"{root}/checkpoint",
+                               trigger=None).awaitTermination()
+
+    good = '{"type":"startup","mid":"m"}'
+    land((1, 12, good), (2, 12, "no json"))
+    land((3, 6, good), (4, 2, "no json"), (1, 12, good))
+    tables = jobs.log_tables(spark, root)
+    ids = lambda table: sorted(r.log_id for r in table.read(spark).collect())
+    assert (ids(tables.collected), ids(tables.rejects)) == ([1, 3], [2, 4])
+    assert spark.read.text(tables.archive_path).count() == 2

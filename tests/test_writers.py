@@ -35,6 +35,8 @@ def test_incremental_append_completes_the_table(spark, odd_dir):
     writers.append_dau_increment(spark, odd_dir, path, cutoff)
     added = spark.read.parquet(path).count()
     assert added == activity.dau_incremental_load(spark, odd_dir, cutoff).count()
+    writers.append_dau_increment(spark, odd_dir, path, cutoff)
+    assert spark.read.parquet(path).count() == added
 
 
 def test_current_rows_one_table_per_source(spark, odd_dir):
