@@ -18,7 +18,7 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.scratch import free_name
+from shopflow.llm.scratch import Scratch, free_name
 
 SPACE = r"[\x20\x09-\x0D]+"
 BLOCKS = 1024  # per source and size class
@@ -81,8 +81,9 @@ def sample_counts(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share
              .withColumn(key, _spelled(F.col(source_col)))
              .withColumn(cls, size - size % unit)
              .withColumn(block, F.pmod(F.xxhash64(id_col), F.lit(BLOCKS))))
-    blocks = sized.groupBy(key, cls, block).agg(
-        F.count("*").alias("n"), F.sum(size).alias("words"), F.first(source_col).alias("source"))
+    # Written once, so that the windows below don't count the words of all texts again.
+    blocks = Scratch(docs.sparkSession, "mixing").write(sized.groupBy(key, cls, block).agg(
+        F.count("*").alias("n"), F.sum(size).alias("words"), F.first(source_col).alias("source")), "blocks")
     classes = blocks.groupBy(key, cls).agg(
         F.sum("n").alias("n"), F.sum("words").alias("words"), F.first("source").alias("source"))
     targets = source_targets(classes.groupBy(key).agg(F.first("source").alias("source"),
