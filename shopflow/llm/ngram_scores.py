@@ -1,54 +1,69 @@
 """Language-model scores of documents from n-gram counts, with stupid backoff.
 
-The model is two count tables, of words and of word pairs, grouped by hash over
-all documents and pruned by relative frequency: an n-gram stays if it makes up at
-least one millionth of the corpus. So neither table can exceed a million rows,
-whatever the corpus, and both are sent to the documents instead of moving the
-documents' n-grams. A pair that is not in the table backs off to its second
-word; a word that is not there counts as just below the limit.
+The model is one table of words and word pairs, grouped by hash over all
+documents. It holds every n-gram that at least two documents have, so it grows
+with the corpus; an n-gram that only the scored document has says nothing about
+how usual its text is. A pair that is not in the table backs off to its second
+word, and a word that is not there counts as seen once.
+
+The logarithm of a document's score is a sum over its n-grams: every word starts
+as an unseen one, and each n-gram found in the table adds what it gains over
+that. So the documents' n-grams meet the table in a single join on the hash.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflow.llm.scratch import Scratch
 
 BACKOFF = 0.4
-MOST_NGRAMS = 1_000_000
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
-def _word_pairs(text: Column) -> Column:
-    """For each word of ``text`` the hashes of the word before it (0 at the start) and of itself."""
+def _words(text: Column) -> Column:
+    """The hashes of the words of ``text`` in order; an empty array without words."""
     inner = F.btrim(F.lower(text), F.lit(" \t\n\x0b\x0c\r"))
-    words = F.when(F.length(inner) > 0, F.transform(F.split(inner, _SPACE), lambda w: F.xxhash64(w)))
-    before = F.concat(F.array(F.lit(0).cast("long")), F.slice(words, 1, F.size(words) - 1))
-    return F.zip_with(before, words, lambda a, b: F.struct(a.alias("before"), b.alias("word")))
+    return F.when(F.length(inner) > 0, F.transform(F.split(inner, _SPACE), lambda w: F.xxhash64(w))).otherwise(F.array().cast("array<bigint>"))
+
+
+def _pairs(words: Column) -> Column:
+    """Each word but the first with the one before it."""
+    return F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
+                      lambda before, word: F.struct(before.alias("before"), word.alias("word")))
+
+
+def _counts(seen: DataFrame, *keys: str) -> DataFrame:
+    """How often each n-gram occurs, and whether more than one document has it."""
+    return seen.groupBy(*keys).agg(F.count("*").alias("n"), (F.min("owner") != F.max("owner")).alias("shared"))
 
 
 def ngram_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per id: ``n_words``, ``log_score`` (sum of log2 scores) and ``bits_per_word``.
 
     The higher ``bits_per_word``, the less the text is like the rest. Texts without
-    words, null included, have no bits per word. Rows that repeat an id are scored as one text.
+    words, null included, have no bits per word. Rows that repeat an id are scored as
+    one text, and their n-grams count as those of one document.
     """
     scratch = Scratch(docs.sparkSession, "ngram_scores")
-    exploded = docs.select(F.col(id_col).alias("doc_id"), F.explode_outer(_word_pairs(F.col(text_col))).alias("at")).select("doc_id", "at.*")
-    seen = exploded.where("word is not null")
-    words = scratch.write(seen.groupBy("word").agg(F.count("*").alias("n")), "words")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(id_col).alias("owner"), _words(F.col(text_col)).alias("words"))
+    words = scratch.write(_counts(texts.select("owner", F.explode("words").alias("word")), "word"), "words")
     total = words.agg(F.sum("n")).first()[0] or 1
-    least = max(total / MOST_NGRAMS, 1)
-    pairs = scratch.write(seen.groupBy(F.xxhash64("before", "word").alias("pair")).agg(F.count("*").alias("pair_n"))
-                          .where(F.col("pair_n") >= least), "pairs")
-    words = words.where(F.col("n") >= least)
-    alone = F.coalesce(F.col("n"), F.lit(least / 2)) / total
-    score = F.coalesce(F.col("pair_n") / F.col("before_n"), BACKOFF * alone)
-    return (exploded.withColumn("pair", F.xxhash64("before", "word"))
-            .join(F.broadcast(pairs), "pair", "left")
-            .join(F.broadcast(words), "word", "left")
-            .join(F.broadcast(words.select(F.col("word").alias("before"), F.col("n").alias("before_n"))), "before", "left")
-            .groupBy("doc_id").agg(F.count("word").alias("n_words"),
-                                   F.coalesce(F.sum(F.when(F.col("word").isNotNull(), F.log2(score))), F.lit(0.0)).alias("log_score"))
+    words = words.where("shared").select("word", "n")
+    pairs = _counts(texts.select("owner", F.inline(_pairs(F.col("words")))), "before", "word").where("shared")
+    # A pair that two documents have consists of words that two documents have.
+    pair_gain = F.log2(F.col("n") / F.col("before_n")) - F.log2(BACKOFF * F.col("word_n") / total)
+    gains = scratch.write(
+        pairs.join(words.select("word", F.col("n").alias("word_n")), "word")
+        .join(words.select(F.col("word").alias("before"), F.col("n").alias("before_n")), "before")
+        .select(F.xxhash64("before", "word").alias("ngram"), pair_gain.alias("gain"))
+        .union(words.select("word", F.log2("n"))), "gains")
+    ngrams = F.concat("words", F.transform(_pairs(F.col("words")), lambda p: F.xxhash64(p["before"], p["word"])))
+    gained = texts.select("doc_id", F.explode(ngrams).alias("ngram")).join(gains, "ngram").select("doc_id", "gain", F.lit(0).alias("n_words"))
+    return (gained.union(texts.select("doc_id", F.lit(0.0), F.size("words")))
+            .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("gain").alias("gain"))
+            .select("doc_id", "n_words", (F.col("gain") + F.col("n_words") * math.log2(BACKOFF / total)).alias("log_score"))
             .withColumn("bits_per_word", F.when(F.col("n_words") > 0, -F.col("log_score") / F.col("n_words"))))

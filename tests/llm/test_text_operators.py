@@ -79,19 +79,25 @@ def test_quality_filter_on_reviewed_documents_it_has_not_seen(spark, sf_dir):
 
 
 def test_ngram_scores_equal_plain_counting(spark):
-    texts = ["a b a b", "A b c", None, "", "c c c b"]
+    texts = ["a b a b", "A b c", None, "", "c c c b", "odd odd words", "x"]
     words = [(t or "").lower().split() for t in texts]
-    one, two = {}, {}
-    for w in words:
-        for before, word in zip(["", *w], w):
-            one[word] = one.get(word, 0) + 1
-            two[before, word] = two.get((before, word), 0) + 1
-    total = sum(one.values())
-    score = lambda b, w: two[b, w] / one[b] if b else 0.4 * one[w] / total
-    found = {r.doc_id: r for r in ngram_scores(spark.createDataFrame(list(enumerate(texts)), DOCS)).collect()}
-    for i, w in enumerate(words):
-        assert found[i].n_words == len(w)
-        assert math.isclose(found[i].log_score, sum(math.log2(score(b, x)) for b, x in zip(["", *w], w)), abs_tol=1e-9)
+    every_word = [w for ws in words for w in ws]
+    every_pair = [p for ws in words for p in zip(ws, ws[1:])]
+
+    def score(before, word):
+        if before and sum((before, word) in zip(ws, ws[1:]) for ws in words) > 1:
+            return every_pair.count((before, word)) / every_word.count(before)
+        return 0.4 * (every_word.count(word) if sum(word in ws for ws in words) > 1 else 1) / len(every_word)
+
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    found = {r.doc_id: r for r in ngram_scores(docs).collect()}
+    assert len(found) == len(texts)
+    for i, ws in enumerate(words):
+        assert found[i].n_words == len(ws)
+        assert math.isclose(found[i].log_score, sum(math.log2(score(b, x)) for b, x in zip([None, *ws], ws)), abs_tol=1e-9)
+        assert (found[i].bits_per_word is None) == (not ws)
+    assert found[5].bits_per_word > found[0].bits_per_word
+    assert ngram_scores(docs.limit(0)).count() == 0
 
 
 def test_pseudonyms_keep_format_checks_and_links(spark):
