@@ -10,8 +10,9 @@ mode.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+from shopflow.functions.shares import share_percent
 from shopflow.functions.timecols import utc_hour_of_ms
 
 DAU_COLUMNS = ("log_date", "mid", "uid", "os", "appid", "area", "ch", "vs", "ts", "log_hour")
@@ -101,6 +102,41 @@ def hourly_active(startups: DataFrame) -> DataFrame:
     return startups.groupBy("log_date", "log_hour").agg(F.count_distinct("mid").alias("devices"))
 
 
+def device_retention(seen: DataFrame) -> DataFrame:
+    """How many of each day's new devices are active again ``day_no`` days later.
+
+    ``seen`` holds each (log_date, mid) once, so a device has at most one row per
+    day and a window over it stays short.
+    """
+    first = F.min("log_date").over(Window.partitionBy("mid"))
+    returned = (seen.withColumn("first_date", first)
+                .groupBy("first_date", F.date_diff("log_date", "first_date").alias("day_no"))
+                .agg(F.count("*").alias("devices")))
+    # Every new device is active on day 0, so that row holds the cohort's size.
+    cohort = F.max(F.when(F.col("day_no") == 0, F.col("devices"))).over(Window.partitionBy("first_date"))
+    return returned.withColumn("pct", share_percent(F.col("devices"), cohort))
+
+
+# Column of a device's day -> the event it counts.
+COUNTED_EVENTS = {"click_item": "clickItem", "coupon": "coupon", "add_cart": "addCart",
+                  "add_favor": "addFavor", "add_comment": "addComment"}
+
+
+def device_daily_profile(usable: DataFrame) -> DataFrame:
+    """Per (log_date, mid): launches, events by kind and distinct accounts.
+
+    ``usable`` holds stamped usable lines; redelivered copies count once.
+    """
+    lines = usable.select("log_id", "log_date", F.col("f.mid").alias("mid"), F.col("f.uid").alias("uid"),
+                          F.when(F.col("topic") == F.lit("startup"), F.lit("launch"))
+                          .when(F.col("f.evid").isin(*COUNTED_EVENTS.values()), F.col("f.evid"))
+                          .otherwise(F.lit("other")).alias("kind")).distinct()
+    kinds = {"launches": "launch", **COUNTED_EVENTS, "other_events": "other"}
+    return lines.groupBy("log_date", "mid").agg(
+        *[F.count_if(F.col("kind") == F.lit(kind)).alias(name) for name, kind in kinds.items()],
+        F.count_distinct("uid").alias("accounts"))
+
+
 # Nominal entries of the theta sketches: exact below 16384 distinct values,
 # about 0.8% relative standard error above.
 SKETCH_LG_NOMINAL = 14

@@ -12,13 +12,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from shopflow.functions.changelog import image_value
+from shopflow.functions.shares import share_percent
 from shopflow.functions.text import mask_phone
+from shopflow.operators.cdc import change_row_id
 
 MONEY = "decimal(16,2)"
 AMOUNT = "decimal(26,2)"
 CREATE_TIME_FORM = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 DECIMAL_FORM = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 WHOLE_FORM = r"^[+-]?\d+$"
+CANCELLED = "1003"
 
 ORDER_FIELDS = ("id", "user_id", "province_id", "order_status", "payment_way",
                 "consignee_tel", "total_amount", "create_time")
@@ -141,3 +144,67 @@ def user_sku_daily(line_rows: DataFrame, orders: DataFrame) -> DataFrame:
         F.sum(units).cast("bigint").alias("units"),
         F.count_distinct("order_id").alias("orders"),
         F.sum(price * units).cast(AMOUNT).alias("amount")))
+
+
+def brand_repurchase(line_rows: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+    """Per brand: its buyers and the share of them with a second order of the brand."""
+    brands = products.where(F.col("tm_id").isNotNull()).select(F.col("id").cast("string").alias("sku_id"), "tm_id")
+    # One row per order and brand also drops redelivered lines.
+    bought = line_fields(line_rows).select("order_id", "sku_id").join(brands, "sku_id").select("order_id", "tm_id").distinct()
+    buyers = orders.where(F.col("user_id").isNotNull()).select(F.col("id").alias("order_id"), "user_id")
+    per_buyer = bought.join(buyers, "order_id").groupBy("tm_id", "user_id").agg(F.count("*").alias("orders"))
+    return (per_buyer.groupBy("tm_id").agg(F.count("*").alias("buyers"), F.count_if(F.col("orders") > 1).alias("repeat_buyers"))
+            .withColumn("repeat_pct", share_percent(F.col("repeat_buyers"), F.col("buyers"))))
+
+
+def order_payments(changes: DataFrame) -> DataFrame:
+    """Per order id with any payment: the sum of its payments (``paid``, NULL without an amount)."""
+    payments = (changes.where((F.col("table_name") == F.lit("payment_info")) & (F.col("event_type") == F.lit("INSERT")))
+                .select("seq", "pos", image_value(F.col("after"), "order_id").alias("order_id"),
+                        decimal_text(image_value(F.col("after"), "total_amount")).alias("amount")).distinct())
+    return (payments.where(F.col("order_id").isNotNull()).groupBy("order_id")
+            .agg(F.sum("amount").cast(AMOUNT).alias("paid")))
+
+
+def last_order_status(changes: DataFrame) -> DataFrame:
+    """Each order id ever changed with its last status; '1003' (cancelled) if it was deleted."""
+    status = F.when(F.col("event_type") != F.lit("DELETE"), image_value(F.col("after"), "order_status")).otherwise(
+        F.lit(CANCELLED))
+    return (changes.where(F.col("table_name") == F.lit("order_info"))
+            .select(change_row_id().alias("id"), status.alias("status"), "seq", "pos")
+            .groupBy("id").agg(F.max_by("status", F.struct("seq", "pos")).alias("last_status")))
+
+
+def order_settlement_daily(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Orders, their amount and the payments for them per day and state.
+
+    An order is 'cancelled' if it was cancelled or deleted, else 'paid' once there
+    is a payment for it, else 'open'.
+    """
+    last = last_order_status(changes).withColumnRenamed("id", "changed_id")
+    payments = order_payments(changes).withColumn("has_payment", F.lit(True))
+    state = (F.when(F.col("last_status") == F.lit(CANCELLED), F.lit("cancelled"))
+             .when(F.col("has_payment"), F.lit("paid")).otherwise(F.lit("open")))
+    return (orders.select("id", "create_date", "total_amount")
+            .join(last, F.col("id").eqNullSafe(F.col("changed_id")), "left")
+            .join(payments, F.col("id") == F.col("order_id"), "left")
+            .groupBy("create_date", state.alias("state"))
+            .agg(F.count("*").alias("orders"), F.sum("total_amount").cast(AMOUNT).alias("order_amount"),
+                 F.sum("paid").cast(AMOUNT).alias("paid_amount")))
+
+
+def purchase_funnel_daily(usable: DataFrame, orders: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per day: accounts active, of those clicking an item, then carting, ordering and paying."""
+    did = lambda evid: F.coalesce(F.max((F.col("topic") == F.lit("event")) & (F.col("f.evid") == F.lit(evid))), F.lit(False))
+    accounts = (usable.groupBy("log_date", F.col("f.uid").alias("uid"))
+                .agg(did("clickItem").alias("clicked"), did("addCart").alias("carted")))
+    payments = order_payments(changes).select("order_id", F.lit(True).alias("has_payment"))
+    buyers = (orders.select("id", "create_date", "user_id").join(payments, F.col("id") == F.col("order_id"), "left")
+              .groupBy(F.col("create_date").alias("log_date"), F.col("user_id").alias("uid"))
+              .agg(F.coalesce(F.max("has_payment"), F.lit(False)).alias("paid"), F.lit(True).alias("ordered")))
+    steps, reached = {}, F.col("uid").isNotNull()
+    for name in ("active", "clicked", "carted", "ordered", "paid"):
+        reached = reached if name == "active" else reached & F.col(name)
+        steps[name] = reached
+    return (accounts.join(buyers, ["log_date", "uid"], "left").groupBy("log_date")
+            .agg(*[F.count_if(reached).alias(name) for name, reached in steps.items()]))

@@ -211,3 +211,37 @@ SELECT DATE '1970-01-01' + CAST(floor(epoch_us(received_at) / 86400000000) AS IN
        reason, count(*) AS lines
 FROM checked WHERE reason IS NOT NULL GROUP BY 1, 2
 """
+
+
+def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many of each day's new devices come back on every later day."""
+    return activity.device_retention(activity.seen_devices(inputs.startups(spark, base_dir)))
+
+
+DEVICE_RETENTION_SQL = with_(USABLE_LOGS, DAU) + """
+, firsts AS (SELECT mid, min(log_date) AS first_date FROM dau GROUP BY mid),
+cohorts AS (SELECT first_date, count(*) AS cohort FROM firsts GROUP BY first_date)
+SELECT first_date, CAST(log_date - first_date AS INTEGER) AS day_no, count(*) AS devices,
+       floor(count(*) * 1000 / any_value(cohort) + 0.5) / 10 AS pct
+FROM dau JOIN firsts USING (mid) JOIN cohorts USING (first_date)
+GROUP BY first_date, log_date
+"""
+
+
+def device_daily_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each device's day: launches, events of each kind and distinct accounts."""
+    return activity.device_daily_profile(logs.usable_logs(inputs.app_log(spark, base_dir)))
+
+
+DEVICE_DAILY_PROFILE_SQL = with_(USABLE_LOGS) + """
+SELECT log_date, mid, count(*) FILTER (topic = 'startup') AS launches,
+       count(*) FILTER (topic = 'event' AND evid = 'clickItem') AS click_item,
+       count(*) FILTER (topic = 'event' AND evid = 'coupon') AS coupon,
+       count(*) FILTER (topic = 'event' AND evid = 'addCart') AS add_cart,
+       count(*) FILTER (topic = 'event' AND evid = 'addFavor') AS add_favor,
+       count(*) FILTER (topic = 'event' AND evid = 'addComment') AS add_comment,
+       count(*) FILTER (topic = 'event' AND coalesce(evid, '') NOT IN
+                        ('clickItem', 'coupon', 'addCart', 'addFavor', 'addComment')) AS other_events,
+       count(DISTINCT uid) AS accounts
+FROM usable GROUP BY log_date, mid
+"""

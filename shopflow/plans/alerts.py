@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopflow.functions.timecols import utc_date_of_ms
-from shopflow.operators import alerts, logs
+from shopflow.operators import alerts, logs, rings
 from shopflow.plans import defaults, inputs
 from shopflow.plans.sqlparts import USABLE_LOGS, with_
 
@@ -108,3 +108,8 @@ SELECT DATE '1970-01-01' + CAST(floor(ts / 86400000) AS INTEGER) AS alert_date,
 FROM (SELECT alert_id, mid, ts, unnest(uids) AS uid FROM ({COUPON_ALERT_STREAM_SQL}))
 GROUP BY 1
 """
+
+
+def coupon_abuse_rings(spark: SparkSession, base_dir: str, min_accounts: int = MIN) -> DataFrame:
+    """Accounts of coupon alerts grouped into rings connected by shared devices."""
+    return rings.abuse_rings(coupon_alert_stream(spark, base_dir, min_accounts))

@@ -20,6 +20,8 @@ CASES = [
     (activity.launch_count, activity.LAUNCH_COUNT_SQL),
     (activity.hourly_active, activity.HOURLY_ACTIVE_SQL),
     (activity.log_reject_counts, activity.LOG_REJECT_COUNTS_SQL),
+    (activity.device_retention, activity.DEVICE_RETENTION_SQL),
+    (activity.device_daily_profile, activity.DEVICE_DAILY_PROFILE_SQL),
     (dashboard.dau_total, dashboard.DAU_TOTAL_SQL),
     (dashboard.dau_hourly, dashboard.DAU_HOURLY_SQL),
     (dashboard.dau_cumulative, dashboard.DAU_CUMULATIVE_SQL),
