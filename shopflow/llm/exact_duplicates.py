@@ -17,7 +17,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.scratch import Scratch, free_name
+from shopflow.scratch import Scratch, free_name
 
 RUNS = 4096
 FAN_IN = 16

@@ -18,7 +18,7 @@ import random
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.llm.scratch import Scratch, free_name
+from shopflow.scratch import Scratch, free_name
 
 SPACE = r"[\x20\x09-\x0D]+"
 BLOCKS = 1024  # per source and size class

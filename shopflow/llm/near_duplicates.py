@@ -26,8 +26,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.llm.components import connected_components
-from shopflow.llm.scratch import Scratch, free_name
+from shopflow.operators.components import connected_components
+from shopflow.scratch import Scratch, free_name
 
 BANDS, ROWS = 40, 6
 SIMILARITY = 80  # per cent

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.scratch import free_name
+from shopflow.scratch import free_name
 
 ROUNDS = 8
 DAYS = (189, 773)  # 400 years have 189 * 773 days

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopflow.llm.scratch import free_name
+from shopflow.scratch import free_name
 
 TRAIN_ROWS = 4000
 TRAIN_CHARS = 50_000  # longer documents are judged like all others, but the scorer isn't fitted on them
