@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from shopflow.llm.encoding import ChunkEncoder
+from shopflow.llm.encoding import chunk_encoder
 
 SHARD_TOKENS = 2**19
 K1, B = 1.2, 0.75
@@ -96,9 +96,13 @@ class Packer:
                 yield piece
 
 
+def _id_bytes(ids: list[int]) -> bytes:
+    return np.array(ids, "<u4").tobytes()
+
+
 def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int, end_id: int) -> Iterator[pa.RecordBatch]:
     end = np.array([end_id], "<u4").tobytes()
-    encoder = ChunkEncoder(tokenizer, lambda ids: np.array(ids, "<u4").tobytes())
+    encoder = chunk_encoder(tokenizer, _id_bytes)
     packer, first_window = Packer(window), TaskContext.get().partitionId() << 33
 
     def packed(ids: list, docs: list[np.ndarray]) -> pa.RecordBatch:

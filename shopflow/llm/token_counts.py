@@ -1,9 +1,9 @@
 """Token counts without token ids.
 
-Within each partition the distinct pre-tokens of the texts are counted once by
-the tokenizer and looked up for every occurrence, so the slow part of
+Each Python worker has the tokenizer count every distinct pre-token of its texts
+once and looks it up for every occurrence, so the slow part of
 tokenizing runs per distinct word and not per word. The lookup stays where the
-texts are: no word ever leaves its partition.
+texts are: no word ever leaves its worker.
 """
 
 from __future__ import annotations
@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.llm.encoding import ChunkEncoder
+from shopflow.llm.encoding import chunk_encoder
 
 TEXTS_AT_ONCE = 256
 
 
 def _count(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.RecordBatch]:
-    encoder = ChunkEncoder(tokenizer, len)
+    encoder = chunk_encoder(tokenizer, len)
     for batch in batches:
         counts: list[int] = []
         for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
