@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import chain
 from typing import Any
 
@@ -63,13 +62,3 @@ class ChunkEncoder:
             find = self._known.__getitem__
             found = [list(map(find, chunks)) if None in values else values for chunks, values in zip(split, found)]
         return [values if chunks else self._encode([text]) for chunks, values, text in zip(split, found, texts)]
-
-
-@lru_cache(maxsize=1)
-def chunk_encoder(path: str, value: Callable[[list[int]], Any]) -> ChunkEncoder:
-    """The encoder of this Python worker, which Spark uses for many tasks.
-
-    Later tasks find the chunks that earlier ones tokenized. ``value`` must be a
-    function of a module, so that each task names the same one.
-    """
-    return ChunkEncoder(path, value)
