@@ -225,7 +225,8 @@ def test_sketch_estimates_within_bounds(spark, which):
 
 
 def test_sketches_are_exact_for_small_days(spark):
-    df = spark.range(5000).select(F.concat(F.lit("m"), (F.col("id") % 3000).cast("string")).alias("mid"),
+    df = spark.range(5000).select(F.col("id").alias("log_id"),
+                                  F.concat(F.lit("m"), (F.col("id") % 3000).cast("string")).alias("mid"),
                                   F.lit(DAY).alias("log_date"), F.lit("01").alias("log_hour"))
     assert activity.approx_dau_daily(df).first()["devices_est"] == 3000
 
