@@ -27,7 +27,16 @@ DATE = r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?!\d)"
 PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 NATIONAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-PERSONAL = "|".join((MAIL, ADDRESS, DATE, NATIONAL, PHONE, CARD))
+
+# The ways in which cards are usually written. Groups of four may follow a year or an expiry date (MMYY).
+_GROUPED = (r"(?:\d{13,19}|(?!(?:[01]\d|20)\d\d[ -])\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+            r"|\d{4}[ -]\d{4}[ -]\d{5}|\d{6}[ -]\d{13})(?!\d)")
+# Where such a card can start: not at the last digits of a phone number, date or national number, nor in a mail address.
+_CARD_START = (r"(?<!\d|\d{3}[ .)-]{1,2}\d{3}[ .-]|\d{2}/\d{2}/|\d{3}-\d{2}-)"
+               rf"(?=({_GROUPED})(?![\p{{L}}\p{{N}}._%+-]*@))")
+_MARK = "\ufdd0"  # a code point that is never a character
+MARKED_CARD = _MARK + _GROUPED.replace(r"[ -]\d", rf"[ -]{_MARK}?\d")
+PERSONAL = "|".join((MARKED_CARD, MAIL, ADDRESS, DATE, NATIONAL, PHONE, CARD))
 
 
 def _permute(number: Column, left: int | Column, right: int | Column, key: str, kind: str) -> Column:
@@ -68,6 +77,18 @@ def _luhn(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
+def _mark_cards(text: Column) -> Column:
+    """``text`` with a mark before each valid card number in a usual form.
+
+    The check digit tells where a card ends and a security code, date or other number beside it begins.
+    """
+    led = F.concat(F.lit("\n"), text)  # a split makes no part before a match at the very start
+    valid = lambda card: _luhn(F.regexp_replace(card, r"\D", ""))
+    parts = F.zip_with(F.split(led, _CARD_START, -1), F.regexp_extract_all(led, F.lit(_CARD_START), F.lit(1)),
+                       lambda part, card: F.concat(part, F.when(valid(card), _MARK).otherwise("")))
+    return F.substr(F.array_join(parts, ""), F.lit(2))
+
+
 def _card(value: Column, key: str) -> Column:
     digits = F.regexp_replace(value, r"\D", "")
     body = _permute_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
@@ -116,14 +137,16 @@ def pseudonymize(docs: DataFrame, key: str, text_col: str = "text") -> tuple[Dat
 
     A null text stays null. All other columns and rows are returned as they are.
     """
-    name, found = free_name(docs, "n_replaced"), free_name(docs, "personal_values")
-    text = F.col(text_col)
+    name, found, marked = (free_name(docs, n) for n in ("n_replaced", "personal_values", "marked_text"))
+    text, read = F.col(text_col), F.col(marked)
     # Most texts hold neither an @ nor two digits, and need no closer look.
-    values = F.when(text.rlike(r"@|\d\D?\d"), F.regexp_extract_all(text, F.lit(PERSONAL), F.lit(0)))
-    changed = F.transform(values, lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
-    between = F.split(text, PERSONAL, -1)
+    values = F.when(text.rlike(r"@|\d\D?\d"), F.regexp_extract_all(read, F.lit(PERSONAL), F.lit(0)))
+    plain = F.transform(values, lambda v: F.translate(v, _MARK, ""))
+    changed = F.transform(plain, lambda v: F.struct(v.alias("old"), pseudonym(v, key).alias("new")))
+    between = F.split(read, PERSONAL, -1)
     filled = F.array_join(F.zip_with(between, F.col(found), lambda a, b: F.concat(a, F.coalesce(b["new"], F.lit("")))), "")
-    return (docs.withColumn(found, changed)
+    return (docs.withColumn(marked, F.when(text.rlike(_CARD_START), _mark_cards(text)).otherwise(text))
+            .withColumn(found, changed)
             .withColumn(name, F.coalesce(F.size(F.filter(found, lambda v: v["old"] != v["new"])), F.lit(0)))
             .withColumn(text_col, F.when(F.col(name) > 0, filled).otherwise(text))
-            .drop(found)), name
+            .drop(found, marked)), name

@@ -119,6 +119,24 @@ def test_pseudonyms_keep_format_checks_and_links(spark):
     assert rows[1][count] == 7 and rows[3].text is None and rows[4].text == "" and rows[3][count] == 0
 
 
+def test_cards_beside_other_numbers(spark):
+    # Card numbers, dates and phone numbers made up for the test.
+    card, spaced, short = "4111111111111111", "4111 1111 1111 1111", "3782 822463 10005"
+    forms = ["{} 12/27", "{} 123", "2 {}", "{}-12-27", "{} 1227 123", "2027 {}", "12/27 {} 123", "{}", "no. {}, {}", "{} {}"]
+    texts = [(form, c) for form in forms for c in (card, spaced, short)]
+    beside = [f"{card} 415-555-0100", f"415-555-0100 {spaced}", f"{spaced} 12/31/1999", f"12/31/1999 {spaced}", f"{card} 192.168.0.1",
+              f"a.{card}@example.com", "41111111 11111111", "4111 1111 1111 1112 100"]
+    docs = spark.createDataFrame(list(enumerate([f.replace("{}", c) for f, c in texts] + beside)), DOCS)
+    changed, count = pseudonymize(docs, "key")
+    rows = {r.doc_id: r for r in changed.collect()}
+    new = {c: rows[texts.index(("{}", c))].text for c in (card, spaced, short)}
+    for i, (form, c) in enumerate(texts):
+        assert new[c] != c and rows[i].text == form.replace("{}", new[c]) and rows[i][count] == form.count("{}")
+    found = [rows[len(texts) + i] for i in range(len(beside))]
+    assert [r[count] for r in found] == [2, 2, 2, 2, 2, 1, 1, 1]
+    assert all(card not in r.text and spaced not in r.text and "555-0100" not in r.text and "/1999" not in r.text for r in found)
+
+
 def test_pseudonyms_are_distinct(spark):
     cards = spark.range(3000).selectExpr("id AS doc_id", "concat('+1 (415) 555-', lpad(id, 4, '0')) AS text")
     assert pseudonymize(cards, "k")[0].select("text").distinct().count() == 3000
