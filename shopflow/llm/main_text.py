@@ -3,8 +3,9 @@
 Every block of text passes points to the elements around it: one to start with,
 one for each comma and up to three for its length, less the share of its text
 that is link text. The element with most points holds the article; its siblings
-are kept if they have a fifth of its points. Elements that never belong to an
-article (menus, forms, scripts, notices, adverts, comments) are left out first.
+are kept if they have a fifth of its points. Elements that never belong to an article (menus, forms,
+scripts, notices, adverts, comments) are left out first, but not a form or a
+layout element with such a name that is wrapped around the article itself.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LEFT_OUT = frozenset("""
-    aside button canvas datalist dialog fieldset footer form head header iframe input label menu nav noscript object
+    aside button canvas datalist dialog fieldset footer head header iframe input label menu nav noscript object
     script select style svg template textarea title
 """.split())
 UNWANTED = frozenset("""
@@ -26,8 +27,13 @@ UNWANTED = frozenset("""
     header masthead menu modal nav navbar navigation newsletter notice popup promo related respond share sharing sidebar
     social sponsor sponsored subscribe toolbar widget
 """.split())
+# Of these, names of things that have a text of their own, so much text alone doesn't make them the article.
+OWN_TEXT = frozenset("""
+    ad ads advert advertisement comment comments consent cookie cookies disclaimer disqus newsletter notice popup promo related
+    respond sponsor sponsored subscribe widget
+""".split())
 BLOCKS = frozenset("""
-    address article blockquote body center dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre
+    address article blockquote body center dd details div dl dt figcaption figure form h1 h2 h3 h4 h5 h6 hr html li main ol p pre
     section summary table tbody td tfoot th thead tr ul
 """.split())
 PARAGRAPHS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
@@ -44,6 +50,7 @@ class _Page(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parent, self.tag, self.out = [0], ["html"], [False]
+        self.names: list[set[str]] = [set()]  # those of UNWANTED that an element has
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.pieces: list[str] = []
@@ -76,9 +83,11 @@ class _Page(HTMLParser):
             return
         known = dict(attrs)
         names = set(_NAMES.findall(" ".join(known.get(a) or "" for a in ("class", "id", "role")).lower()))
-        out = tag in LEFT_OUT or "hidden" in known or tag not in ("html", "body", "article", "main") and bool(names & UNWANTED)
+        names &= UNWANTED
+        out = tag in LEFT_OUT or "hidden" in known or tag not in BLOCKS and bool(names)
         self.parent.append(self.open[-1])
         self.tag.append(tag)
+        self.names.append(names)
         self.out.append(out or self.out[self.open[-1]])
         self.open.append(len(self.tag) - 1)
         self.links += tag == "a"
@@ -98,17 +107,47 @@ class _Page(HTMLParser):
                 self.linked += len(data)
 
 
+def _score(text: str, linked: int) -> float:
+    return (1 + text.count(",") + min(len(text) / 100, 3)) * max(0.0, 1 - linked / len(text))
+
+
+def _clutter(page: _Page) -> list[bool]:
+    """Which elements are forms or have unwanted names, or lie in such elements, and don't hold the article."""
+    held, mains, titles = [0.0] * len(page.tag), [0] * len(page.tag), [0] * len(page.tag)
+    for element, text, linked in page.blocks:
+        held[element] += _score(text, linked)
+    for element in range(len(page.tag) - 1, -1, -1):  # children come before their parents
+        tag = page.tag[element]
+        mains[element] += tag == "main" and held[element] > 0
+        titles[element] += (tag == "h1" or tag == "article" and not page.names[element]) and held[element] > 0
+        if element:
+            for sums in (held, mains, titles):
+                sums[page.parent[element]] += sums[element]
+    # Where a page marks its article, only what holds such a mark can be wrapped around it.
+    marked = any(t in ("article", "main") and h > 0 and not n for t, h, n in zip(page.tag, held, page.names))
+    clutter = [False] * len(page.tag)
+    for element in range(1, len(page.tag)):
+        tag, names = page.tag[element], page.names[element]
+        suspect = tag == "form" or tag not in ("html", "body", "article", "main") and names
+        most = held[element] > held[0] / 2
+        wraps = mains[element] or most and (titles[element] or not marked and not names & OWN_TEXT)
+        clutter[element] = clutter[page.parent[element]] or bool(suspect and not wraps)
+    return clutter
+
+
 def main_text(html: str) -> str:
     """The article's blocks, joined by empty lines; empty if there are none."""
     page = _Page()
     page.feed(html)
     page.close()
     page.end_block()
-    if not page.blocks:
+    clutter = _clutter(page)
+    blocks = [b for b in page.blocks if not clutter[b[0]]]
+    if not blocks:
         return ""
     points = [0.0] * len(page.tag)
-    for element, text, linked in page.blocks:
-        score = (1 + text.count(",") + min(len(text) / 100, 3)) * max(0.0, 1 - linked / len(text))
+    for element, text, linked in blocks:
+        score = _score(text, linked)
         around = page.parent[element] if page.tag[element] in PARAGRAPHS else element
         for share in (1, 0.5, 0.25):
             points[around] += share * score
@@ -120,7 +159,7 @@ def main_text(html: str) -> str:
     for element in range(len(points)):  # parents come before their children
         sibling = element and best and page.parent[element] == page.parent[best] and points[element] >= 0.2 * points[best]
         kept[element] = element == best or bool(sibling) or kept[page.parent[element]]
-    return "\n\n".join(text for element, text, _ in page.blocks if kept[element])
+    return "\n\n".join(text for element, text, _ in blocks if kept[element])
 
 
 def extract_main_text(html: Column) -> Column:

@@ -155,6 +155,22 @@ def test_main_text_of_a_page():
     assert main_text("<div>" * 3000 + "deep") == "deep"
 
 
+STORY = "<h1>Title</h1>" + "<p>A paragraph, with commas, and some length to it.</p>" * 4
+STORY_TEXT = "\n\n".join(["Title"] + ["A paragraph, with commas, and some length to it."] * 4)
+
+
+@pytest.mark.parametrize("around", ['<div class="content-sidebar-wrap">{}</div>', '<div class="has-sidebar">{}</div>', "<form id='f'>{}</form>",
+                                    '<form><div class="no-ads"><main>{}</main></div></form>'])
+def test_main_text_inside_a_wrapper(around):
+    clutter = '<div class="sidebar"><p>Other things, told here, at length.</p></div><form><p>Your name, please</p></form>'
+    assert main_text("<body><p>Our site</p>" + around.format(f"<div>{STORY}</div>{clutter}") + "<footer>us</footer>") == STORY_TEXT
+    comments = '<div class="comments">' + '<article class="comment"><p>Nice, very, very nice!</p></article>' * 30 + "</div>"
+    assert main_text(f"<body><div>{STORY}</div>{comments}") == STORY_TEXT
+    advert = '<div class="{}"><p>Buy this, that, and more, today, here, now.</p></div>'
+    assert main_text(f"<body>{advert.format('ad')}<div><p>Short.</p></div>") == "Short."
+    assert main_text(f"<body>{advert.format('sidebar')}<article><p>Short.</p></article>") == "Short."
+
+
 def test_page_texts_return_every_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, None, None)], "page_id long, url string, html string")
     assert sorted((r.page_id, len(r.text) > 0) for r in page_texts(pages).collect()) == [(1, True), (2, False), (2, False)]
