@@ -2,8 +2,10 @@
 
 Every block of text passes points to the elements around it: one to start with,
 one for each comma and up to three for its length, less the share of its text
-that is link text. The element with most points holds the article; its siblings
-are kept if they have a fifth of its points. Elements that never belong to an article (menus, forms,
+that is link text. The element with most points holds the article, together with
+the article or main element around it, if there is one. Its siblings are kept if
+they have a fifth of its points, and paragraphs, headings and sections beside it
+if they read like text. Elements that never belong to an article (menus, forms,
 scripts, notices, adverts, comments) are left out first, but not a form or a
 layout element with such a name that is wrapped around the article itself.
 """
@@ -37,6 +39,8 @@ BLOCKS = frozenset("""
     section summary table tbody td tfoot th thead tr ul
 """.split())
 PARAGRAPHS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+BESIDE = PARAGRAPHS | {"section"}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that end where another one of these begins.
 ENDS_AT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
@@ -135,6 +139,10 @@ def _clutter(page: _Page) -> list[bool]:
     return clutter
 
 
+def _reads_like_text(text: str, linked: int) -> bool:
+    return linked < len(text) / 4 if len(text) > 80 else not linked and text.rstrip("\"')”’»").endswith((".", "!", "?", "…", "。"))
+
+
 def main_text(html: str) -> str:
     """The article's blocks, joined by empty lines; empty if there are none."""
     page = _Page()
@@ -155,11 +163,28 @@ def main_text(html: str) -> str:
                 break
             around = page.parent[around]
     best = max(range(len(points)), key=points.__getitem__)
-    kept = [False] * len(points)
+    above = [best]
+    while above[-1]:
+        above.append(page.parent[above[-1]])
+    whole = next((e for tag in ("article", "main") for e in above if page.tag[e] == tag), best)
+    # Blocks in a kept element stay; those that are only near the best one stay if they read like text.
+    kept, near = [False] * len(points), [False] * len(points)
     for element in range(len(points)):  # parents come before their children
-        sibling = element and best and page.parent[element] == page.parent[best] and points[element] >= 0.2 * points[best]
-        kept[element] = element == best or bool(sibling) or kept[page.parent[element]]
-    return "\n\n".join(text for element, text, _ in blocks if kept[element])
+        parent = page.parent[element]
+        beside = bool(element and best) and parent == page.parent[best]
+        kept[element] = element == best or beside and points[element] >= 0.2 * points[best] or kept[parent]
+        near[element] = element == whole or beside and page.tag[element] in BESIDE or near[parent]
+    found, follows = [], False
+    for element, text, linked in reversed(blocks):
+        inside = whole != best and near[element] and linked <= len(text) / 2
+        if page.tag[element] in HEADINGS:
+            # A heading goes with the text below it.
+            follows = kept[element] or inside or near[element] and not linked and follows
+        else:
+            follows = kept[element] or inside or near[element] and _reads_like_text(text, linked)
+        if follows:
+            found.append(text)
+    return "\n\n".join(reversed(found))
 
 
 def extract_main_text(html: Column) -> Column:

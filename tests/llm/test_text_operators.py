@@ -171,6 +171,17 @@ def test_main_text_inside_a_wrapper(around):
     assert main_text(f"<body>{advert.format('sidebar')}<article><p>Short.</p></article>") == "Short."
 
 
+def test_main_text_beside_the_longest_part():
+    body = "<div>" + "<p>A paragraph, with commas, and some length to it.</p>" * 9 + "</div>"
+    parts = ["Title", "The lead.", *["A paragraph, with commas, and some length to it."] * 9, "The end."]
+    inner = f"<h1>Title</h1><p>The lead.</p>{body}<p>The end.</p>"
+    assert main_text(f"<body><article>{inner}</article>") == "\n\n".join(parts)
+    assert main_text(f'<body><div>{inner}<h3>More</h3><p><a href="x">Another story.</a></p></div>') == "\n\n".join(parts)
+    sections = body.replace("div>", "section>") + "<section><h2>Last</h2><p>The end.</p></section>"
+    assert main_text(f"<body><main>{sections}</main>") == "\n\n".join([*parts[2:-1], "Last", "The end."])
+    assert main_text(f"<body><div>{sections}</div>") == "\n\n".join([*parts[2:-1], "Last", "The end."])
+
+
 def test_page_texts_return_every_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, None, None)], "page_id long, url string, html string")
     assert sorted((r.page_id, len(r.text) > 0) for r in page_texts(pages).collect()) == [(1, True), (2, False), (2, False)]
