@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 # Unicode white space, as the tokenizers' own patterns read it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_ADJACENT = re.compile(f"[{_SPACE}][{_SPACE}]")
 _CHUNK = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
@@ -43,7 +44,8 @@ class ChunkEncoder:
     def _chunks(self, text: str) -> list[str]:
         if any(token in text for token in self._added):
             return []
-        if "  " in text or text.endswith(" "):
+        # White space in a row, of whatever kinds, is one piece to the tokenizer.
+        if text.endswith(" ") or _ADJACENT.search(text):
             return _CHUNK.findall(text)
         first, *others = text.split(" ")
         return [first, *map(" ".__add__, others)]

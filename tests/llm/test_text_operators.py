@@ -18,7 +18,8 @@ from shopflow.llm.token_counts import token_counts
 from shopflow.llm.top_matches import top_matches
 
 DOCS = "doc_id long, text string"
-ODD = ["", None, "a  b", "a\n b", "  a", "a ", "x<|endoftext|> y  <|endoftext|>", "don't  STOP", "\x1c a\x85b 한국어", "word " * 5000]
+ODD = ["", None, "a  b", "a\n b", "  a", "a ", "x<|endoftext|> y  <|endoftext|>", "don't  STOP", "\x1c a\x85b 한국어", "word " * 5000,
+       "a \u00a0 \u00a0 b", "a\u00a0\u00a0\u00a0\u00a0b", "a \u00a0 \u00a0 \u00a0 \u00a0 b", "a \n b \tc\u3000 d"]
 
 
 @pytest.fixture(scope="module")
