@@ -6,12 +6,13 @@ expectation-maximisation estimates every labeller's accuracy from how often the
 labellers agree, over all documents, which gives each combination of votes a
 probability. These probabilities are the labels from which a linear scorer over
 hashed features (votes, coarse text statistics, words and word beginnings) is
-trained. The scorer then judges every document. Where reviewed documents are at
-hand, their labels take the place of the estimated ones in training, which
-teaches the scorer insults in languages that the labellers don't know.
+trained. The scorer then judges every document. Where documents are reviewed,
+their labels are taken as certain, both in the estimate and in training. A first
+scorer, fitted on them alone, then votes on the others of the training sample: it
+knows insults in languages that the labellers don't know.
 
 Votes are counted over all documents. The scorer alone is fitted on a sample, of
-about ``TRAIN_ROWS`` documents, chosen by a hash of the text.
+about ``TRAIN_ROWS`` reviewed and as many other documents, chosen by a hash of the id.
 """
 
 from __future__ import annotations
@@ -103,13 +104,16 @@ def features(found: Evidence) -> tuple[np.ndarray, np.ndarray]:
 ALWAYS = xxhash.xxh3_64_intdigest("always") % FEATURES  # the feature that every document has
 
 
-def estimate_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> np.ndarray:
+def estimate_labels(votes: np.ndarray, counts: np.ndarray, known: np.ndarray | None = None, rounds: int = 200) -> np.ndarray:
     """The probability of the bad class for each row of ``votes``, seen ``counts`` times.
 
+    Where ``known`` is not NaN, it is that probability.
+
     A labeller is described by how often it votes on bad and on good documents.
     Labellers start out better than chance, which tells the classes apart.
     """
-    posterior = np.clip(votes.mean(axis=1) * 2, 0.02, 0.98)
+    known = np.full(len(votes), np.nan) if known is None else known
+    posterior = np.where(np.isnan(known), np.clip(votes.mean(axis=1) * 2, 0.02, 0.98), known)
     for _ in range(rounds):
         bad, good = counts * posterior, counts * (1 - posterior)
         prior = (bad.sum() + 1) / (counts.sum() + 2)
@@ -117,7 +121,7 @@ def estimate_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) ->
         on_good = (good @ votes + 0.1) / (good.sum() + 2)
         log_odds = (np.log(prior / (1 - prior)) + votes @ np.log(on_bad / on_good)
                     + (1 - votes) @ np.log((1 - on_bad) / (1 - on_good)))
-        posterior = 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
+        posterior = np.where(np.isnan(known), 1 / (1 + np.exp(-np.clip(log_odds, -30, 30))), known)
     return posterior
 
 
@@ -148,6 +152,10 @@ def fit_scorer(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ro
     return full
 
 
+def _chance(weights: np.ndarray, index: np.ndarray, value: np.ndarray) -> float:
+    return float(1 / (1 + np.exp(-np.clip(weights[index] @ value, -30, 30))))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """One linear scorer for noise and one for toxicity."""
@@ -165,7 +173,7 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame | None = None, id_col:
     """Fit the classifier on ``docs``.
 
     ``labels`` (``doc_id``, ``quality`` and ``toxic``, each 0 or 1) are reviewed
-    documents, if there are any; the scorer is then fitted on a sample of these.
+    documents, if there are any. Few or none of them still give a working model.
     With no documents to learn from, the model keeps everything.
     """
     def votes(found: Evidence) -> str:
@@ -184,32 +192,42 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame | None = None, id_col:
             rows.append((votes(found), index.astype(np.int32).tobytes(), value.tobytes()))
         return pd.DataFrame(rows, columns=["votes", "features", "values"])
 
-    # One row for each combination of votes, at most 2**8 of them, however many documents there are.
-    seen = docs.select(vote(text_col).alias("votes")).groupBy("votes").count().collect()
-    sample = docs.where(F.coalesce(F.length(text_col), F.lit(0)) <= TRAIN_CHARS).select(
-        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     if labels is None:
-        share = min(1.0, TRAIN_ROWS / max(sum(r["count"] for r in seen), 1))
-        sample = sample.where(_sampled("doc_id", share))
-    else:
-        share = min(1.0, TRAIN_ROWS / max(labels.count(), 1))
-        reviewed = labels.select("doc_id", "quality", "toxic").where(_sampled("doc_id", share)).dropna()
-        sample = sample.where(_sampled("doc_id", share)).join(reviewed, "doc_id")
-    picked = (sample.limit(2 * TRAIN_ROWS).withColumn("learned", learn_from("text")).drop("text", "doc_id").collect())
+        labels = texts.limit(0).select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    reviewed = (labels.select("doc_id", "quality", "toxic").dropna().groupBy("doc_id")
+                .agg(F.avg(1.0 - F.col("quality")).alias("noise"), F.avg("toxic").alias("toxic")))
+    # One row for each combination of at most 2**8 votes and a review, however many documents there are.
+    seen = (texts.select("doc_id", vote("text").alias("votes")).join(reviewed, "doc_id", "left")
+            .groupBy("votes", "noise", "toxic").count().collect())
+
+    def share(is_reviewed: bool) -> float:
+        return min(1.0, TRAIN_ROWS / max(sum(r["count"] for r in seen if (r.noise is not None) == is_reviewed), 1))
+
+    usable = texts.where(F.coalesce(F.length("text"), F.lit(0)) <= TRAIN_CHARS)
+    known = usable.where(_sampled("doc_id", share(True))).join(reviewed.where(_sampled("doc_id", share(True))), "doc_id")
+    others = usable.where(_sampled("doc_id", share(False))).join(reviewed, "doc_id", "left_anti")
+    picked = [r for part in (known, others.withColumns({"noise": F.lit(None), "toxic": F.lit(None)}))
+              for r in part.limit(2 * TRAIN_ROWS).select("noise", "toxic", learn_from("text").alias("learned")).collect()]
     if not picked:
         return QualityModel(np.zeros(FEATURES, np.float32), np.zeros(FEATURES, np.float32))
 
     rows = [(np.frombuffer(r.learned.features, np.int32), np.frombuffer(r.learned["values"], np.float32)) for r in picked]
-    if labels is not None:
-        return QualityModel(fit_scorer(rows, np.array([1.0 - r.quality for r in picked])),
-                            fit_scorer(rows, np.array([float(r.toxic) for r in picked])))
     table, counts = np.array([list(map(int, r.votes)) for r in seen], float), np.array([r["count"] for r in seen], float)
 
-    def fit(voters: slice) -> np.ndarray:
-        chance = dict(zip((r.votes for r in seen), estimate_labels(table[:, voters], counts)))
-        return fit_scorer(rows, np.array([chance[r.learned.votes] for r in picked]))
+    def fit(kind: str, voters: slice) -> np.ndarray:
+        estimated = estimate_labels(table[:, voters], counts, np.array([r[kind] for r in seen], float))
+        chance = {r.votes: p for r, p in zip(seen, estimated) if r[kind] is None}
+        goals = np.array([chance[r.learned.votes] if r[kind] is None else r[kind] for r in picked])
+        certain = [i for i, r in enumerate(picked) if r[kind] is not None]
+        if certain and len(certain) < len(picked):
+            first = fit_scorer([rows[i] for i in certain], goals[certain])
+            told = np.array([_chance(first, *row) for row in rows])
+            told[certain] = 0
+            goals = np.where(told > 0.5, np.maximum(goals, told), goals)
+        return fit_scorer(rows, goals)
 
-    return QualityModel(fit(slice(0, 5)), fit(slice(5, None)))
+    return QualityModel(fit("noise", slice(0, 5)), fit("toxic", slice(5, None)))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> tuple[DataFrame, str]:
@@ -225,7 +243,7 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
         weights = shared.value
         for texts in parts:
             rows = [features(evidence(t or "")) for t in texts]
-            chance = lambda w: [float(1 / (1 + np.exp(-np.clip(w[i] @ v, -30, 30)))) for i, v in rows]
+            chance = lambda w: [_chance(w, *row) for row in rows]
             yield pd.DataFrame({"noise": chance(weights.noise), "toxic": chance(weights.toxic)})
 
     return docs.withColumn(name, score(F.col(text_col))), name

@@ -79,6 +79,15 @@ def test_quality_filter_on_reviewed_documents_it_has_not_seen(spark, sf_dir):
     assert drop_low_quality(docs.limit(0)).count() == 0
 
 
+def test_quality_filter_with_hardly_any_reviewed_documents(spark, sf_dir):
+    docs, labels = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("documents", "labels"))
+    noise = {r.doc_id for r in labels.where("quality = 0").collect()}
+    good = {r.doc_id for r in labels.where("quality = 1 and toxic = 0").collect()}
+    for few in (labels.limit(0), labels.withColumn("doc_id", -1 - F.col("doc_id")), labels.where("quality = 1").limit(3)):
+        kept = {r.doc_id for r in drop_low_quality(docs, few).select("doc_id").collect()}
+        assert len(noise & kept) < 0.2 * len(noise) and len(good & kept) > 0.98 * len(good)
+
+
 def test_ngram_scores_equal_plain_counting(spark):
     texts = ["a b a b", "A b c", None, "", "c c c b", "odd odd words", "x"]
     words = [(t or "").lower().split() for t in texts]
