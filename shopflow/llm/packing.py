@@ -1,14 +1,15 @@
 """Packing documents into training windows next to lexically similar ones.
 
-The documents of a partition are taken in shards. A shard has an inverted index
+Documents are first sorted by the smallest hashes of their rarer words, over the
+whole table. Similar documents often agree on these, so they come to stand together,
+wherever they stood before. Those of a partition are then taken in shards. A shard has an inverted index
 of its token ids with BM25 weights. The window of a seed document is filled with
 the unused documents that score highest against it; the last one is cut where the
 window ends, and its rest seeds the next window. So every window is full but the
 last of each partition, and a document's pieces lie in consecutive windows.
 
 Shards hold a fixed number of tokens, so memory and time per document do not
-depend on the size of the table, and no document leaves its partition. To find
-neighbours farther afield, order the table by topic before packing.
+depend on the size of the table.
 """
 
 from __future__ import annotations
@@ -18,14 +19,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopflow.llm.encoding import ChunkEncoder
+from shopflow.scratch import free_name
 
 SHARD_TOKENS = 2**19
 K1, B = 1.2, 0.75
 TEXTS_AT_ONCE = 256
+COMMON_WORDS = 1000  # at most so many words are too common to tell what a document is like
 
 
 class LexicalIndex:
@@ -126,6 +130,35 @@ def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int, end_id
         yield packed(ids, docs)
 
 
+def _word_hashes(text: Column) -> Column:
+    return F.transform(F.split(F.lower(text), r"\s+"), lambda w: F.xxhash64(w))
+
+
+def _common_words(docs: DataFrame, id_col: str, text_col: str) -> list[int]:
+    """Hashes of the words that more than one in a hundred documents have, judged by a sixteenth of them."""
+    some = docs.where(F.pmod(F.xxhash64(id_col), F.lit(16)) == 0).select(F.array_distinct(_word_hashes(F.col(text_col))).alias("words"))
+    # The null stands for the document itself.
+    counts = (some.select(F.explode(F.concat(F.coalesce("words", F.array().cast("array<bigint>")), F.array(F.lit(None).cast("long")))).alias("word"))
+              .groupBy("word").count().orderBy(F.desc("count"), "word").limit(COMMON_WORDS + 1).collect())
+    total = max((r["count"] for r in counts if r.word is None), default=0)
+    return [r.word for r in counts if r.word is not None and 100 * r["count"] > total > 100]
+
+
+def _similar_together(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``docs`` in as many partitions, sorted so that documents with the same rarer words are neighbours.
+
+    The hash of the id comes last in the order, so a large group of similar documents can fill many partitions.
+    """
+    common = F.array(*map(F.lit, _common_words(docs, id_col, text_col))).cast("array<bigint>")
+    first, second, last = (free_name(docs, n) for n in ("least_word", "next_word", "id_hash"))
+    words = F.array_except(_word_hashes(F.col(text_col)), common)
+    # Hashed once more, the same words have another order.
+    keyed = docs.withColumns({first: F.array_min(words), last: F.xxhash64(id_col),
+                              second: F.array_min(F.transform(words, lambda w: F.xxhash64(w)))})
+    order = (first, second, last)
+    return keyed.repartitionByRange(max(docs.rdd.getNumPartitions(), 1), *order).sortWithinPartitions(*order).drop(*order)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per piece of a document in a training sequence of at most ``window`` tokens.
@@ -142,4 +175,5 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
         T.StructField("doc_id", docs.schema[id_col].dataType), T.StructField("start", long), T.StructField("length", long),
         T.StructField("token_ids", T.BinaryType()), T.StructField("doc_tokens", long),
         T.StructField("sequence_id", long), T.StructField("offset", long)])
-    return docs.select(id_col, text_col).mapInArrow(lambda batches: _pack(batches, tokenizer, window, end_id), schema)
+    together = _similar_together(docs.select(id_col, text_col), id_col, text_col)
+    return together.mapInArrow(lambda batches: _pack(batches, tokenizer, window, end_id), schema)

@@ -61,6 +61,19 @@ def test_packing_places_every_token_once(spark, odd_docs, tokenizer_dir):
     assert pack_documents(odd_docs.limit(0), path).count() == 0
 
 
+def test_packing_brings_similar_documents_together(spark, tokenizer_dir):
+    rng = np.random.default_rng(4)
+    words = [[f"w{w}" for w in rng.integers(0, 50_000, 40)] for _ in range(300)]
+    texts = [" ".join(["the", *ws]) for ws in words] + [" ".join([*rng.permutation(ws), "the"]) for ws in words]
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS).repartitionByRange(4, "doc_id")
+    pieces = pack_documents(docs, os.path.join(tokenizer_dir, "word_bpe_49k.json")).collect()
+    found = {}
+    for p in pieces:
+        found.setdefault(p.doc_id, set()).add(p.sequence_id)
+    near = sum(min(abs(a - b) for a in found[i] for b in found[i + 300]) <= 1 for i in range(300))
+    assert len(found) == 600 and near > 270
+
+
 def test_labeller_accuracies_separate_the_classes():
     rng = np.random.default_rng(1)
     bad = rng.random(4000) < 0.2
