@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.llm.best_fit import document_pieces, place_pieces
 from shopflow.llm.exact_duplicates import exact_duplicates as find_exact_duplicates
 from shopflow.llm.main_text import page_texts as extract_page_texts
 from shopflow.llm.mixing import sample_counts
@@ -93,3 +94,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     return extract_page_texts(_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def best_fit_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each whole document, or piece of a long one, lies in as few 2048-token sequences as possible."""
+    pieces = document_pieces(_table(spark, data_dir, "documents"), tokenizer or tokenizer_file("word_bpe_49k.json"))
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
