@@ -81,7 +81,7 @@ def test_equal_pieces_end_the_search(length):
 
 
 def test_every_id_lies_in_one_place(spark, tokenizer):
-    texts = ["", None, "a b c", "a b c", "one two three " * 100, "x<|endoftext|>y", *("word " * n for n in range(1, 60))]
+    texts = ["", None, "a b c", "a b c", "one two three " * 100, "x<|endoftext|>y", *("word " * (n % 30) for n in range(60))]
     rows = [(i, t, "other", 7) for i, t in enumerate(texts)] + [(None, "no id", None, None), (3, "a b c", "again", None)]
     docs = spark.createDataFrame(rows, DOCS)
     packed = pack_best_fit(docs, tokenizer, window=64).collect()
