@@ -18,6 +18,7 @@ from shopflow.llm.mixing import sample_counts
 from shopflow.llm.near_duplicates import near_duplicates as find_near_duplicates
 from shopflow.llm.ngram_scores import ngram_scores as score_ngrams
 from shopflow.llm.packing import pack_documents
+from shopflow.llm.phrases import collocations
 from shopflow.llm.pseudonyms import pseudonymize
 from shopflow.llm.quality import fit_quality_model, score_quality
 from shopflow.llm.token_counts import token_counts as count_tokens
@@ -100,3 +101,8 @@ def best_fit_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None
     """Where each whole document, or piece of a long one, lies in as few 2048-token sequences as possible."""
     pieces = document_pieces(_table(spark, data_dir, "documents"), tokenizer or tokenizer_file("word_bpe_49k.json"))
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most closely."""
+    return collocations(_table(spark, data_dir, "documents"))

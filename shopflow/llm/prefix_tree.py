@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopflow.llm.lookups import lookup
 from shopflow.scratch import Scratch
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -117,14 +118,9 @@ def prefix_tree(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
                 "n_convs", "n_children", "n_leaves", "saved_tokens",
                 F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256")), "tree")
 
-    # What is left are first own nodes of sequences. Nodes with more than a thousandth of all nodes
-    # as children are under a thousand, so they are broadcast and no busy parent meets its children in one task.
-    known = tree.where("parent is null or parent_conv_id is not null")
-    open_ = tree.where("parent is not null and parent_conv_id is null").drop("parent_conv_id")
-    parents = tree.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id"), "n_children")
-    busy = F.col("n_children") * 1000 > tree.count()
-    open_ = open_.join(F.broadcast(parents.where(busy).drop("n_children")), "parent", "left")
-    found = open_.where("parent_conv_id is not null").unionByName(
-        open_.where("parent_conv_id is null").drop("parent_conv_id").join(parents.where(~busy).drop("n_children"), "parent"))
-    return known.unionByName(found).select(
+    # What is left are the first own nodes of sequences.
+    known = tree.where("parent is null or parent_conv_id is not null").drop("parent")
+    others = lookup(tree.where("parent is not null and parent_conv_id is null").drop("parent_conv_id"),
+                    tree.select(F.col("node").alias("parent"), F.col("conv_id").alias("parent_conv_id")), "parent").drop("parent")
+    return known.unionByName(others).select(
         "conv_id", F.col("node.depth").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
