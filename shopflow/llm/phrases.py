@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shopflow.llm.lookups import lookup
 from shopflow.scratch import Scratch
 
-SHARD_BYTES = 2**24
+SHARD_BYTES = 2**23
 _ID_BITS = 21  # so many bits let the ids of three words fit into one sort key
 
 # A-Z to lower case, tab to space, and what ends a piece to a byte that UTF-8 never has.
@@ -123,8 +123,10 @@ def _count(batches: Iterator[pa.RecordBatch], bucket_bits: int, shard_bytes: int
     def counted(lang: str) -> Iterator[pa.RecordBatch]:
         size.pop(lang)
         for words, left, right, n, texts in shard_counts(held.pop(lang), lang):
-            bucket = (_key(left, right) & (2**bucket_bits - 1)).astype(np.uint16)
-            order = np.argsort(bucket, kind="stable")
+            # What follows one word or phrase goes to at most 64 buckets, so busy ones are spread,
+            # and its repeated key, standing in a row there, compresses to nearly nothing.
+            bucket = (_key(left, right & 63) & (2**bucket_bits - 1)).astype(np.uint64)
+            order = np.argsort((bucket << np.uint64(48)) | (left.view(np.uint64) >> np.uint64(16)))
             starts = _starts(bucket[order]) if len(order) else np.zeros(0, np.int64)
             offsets = pa.array(np.append(starts, len(order)), pa.int32())
             lists = [pa.ListArray.from_arrays(offsets, pa.array(column[order])) for column in (left, right, n)]
