@@ -18,9 +18,9 @@ def parse_body(body: Column) -> Column:
 
     The body is read as the only element of a JSON array.  Text after the
     object, a second object, truncated text and single quotes all break the
-    array; the brace test rejects arrays and scalars.
+    array, and so do NaN and Infinity; the brace test rejects arrays and scalars.
     """
-    found = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(BODY_SCHEMA), {"allowSingleQuotes": "false"})
+    found = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(BODY_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return F.when(body.rlike(r"^\s*\{[\s\S]*\}\s*$"),
                   F.aggregate(found, F.array().cast(ArrayType(BODY_SCHEMA)), lambda kept, one: F.array_append(kept, one),
                               lambda kept: F.when(F.size(kept) == 1, kept[0])))

@@ -99,13 +99,15 @@ def stamped_messages(usable: DataFrame) -> DataFrame:
 
     The client ``ts`` is replaced by the receive time; all other keys,
     unknown ones included, pass through with their values as they are.  Of a
-    repeated key the last value counts.
+    repeated key the last value counts.  A line that repeats a key inside a
+    nested object keeps its text, and the stamp is its last key.
     """
     entries = F.map_entries(F.from_json(F.col("body"), "map<string,variant>"))
     last = F.filter(entries, lambda e, i: (e["key"] != F.lit("ts")) & ~F.exists(
         F.slice(entries, i + 2, F.size(entries)), lambda later: later["key"] == e["key"]))
     stamp = F.struct(F.lit("ts").alias("key"), F.parse_json(F.col("ts").cast("string")).alias("value"))
-    value = F.to_json(F.map_from_entries(F.concat(last, F.array(stamp))))
+    as_sent = F.concat(F.regexp_replace(F.col("body"), r"\}\s*$", ',"ts":'), F.col("ts").cast("string"), F.lit("}"))
+    value = F.coalesce(F.to_json(F.map_from_entries(F.concat(last, F.array(stamp)))), as_sent)
     return usable.select("log_id", "topic", "log_date", "ts", value.alias("value"))
 
 

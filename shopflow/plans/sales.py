@@ -27,7 +27,7 @@ def order_detail_inner(spark: SparkSession, base_dir: str) -> DataFrame:
 
 ORDER_SIDE = f"""
 order_side AS (
-    SELECT seq AS order_seq, arrival_ts AS order_arrival, {after('id')} AS o_id,
+    SELECT seq AS order_seq, pos AS order_pos, arrival_ts AS order_arrival, {after('id')} AS o_id,
            {after('order_status')} AS order_status, {after('user_id')} AS user_id,
            {after('create_time')} AS create_time
     FROM routed WHERE topic = 'order'
@@ -103,48 +103,51 @@ def sale_detail_rejects(spark: SparkSession, base_dir: str, as_of: str = default
 
 _MATCHED = """
 matched AS (
-    SELECT * FROM (
-        SELECT l.seq AS line_seq, l.pos AS line_pos, l.arrival_ts AS line_arrival, l.id AS order_detail_id,
-               l.order_id, l.sku_id, l.sku_name, l.price, o.order_seq, o.order_arrival, o.order_status,
-               o.user_id, o.create_time,
-               row_number() OVER (PARTITION BY l.seq, l.pos ORDER BY o.order_seq DESC) AS rn
-        FROM line_rows l JOIN order_side o ON o.o_id = l.order_id
-         AND l.arrival_ts BETWEEN o.order_arrival - INTERVAL 600 SECOND AND o.order_arrival + INTERVAL 600 SECOND)
-    WHERE rn = 1
+    SELECT l.seq AS line_seq, l.pos AS line_pos, l.arrival_ts AS line_arrival, l.id AS order_detail_id,
+           l.order_id, l.sku_id, l.sku_name, l.price, o.order_seq, o.order_pos, o.order_arrival, o.order_status,
+           o.user_id, o.create_time
+    FROM line_rows l JOIN order_side o ON o.o_id = l.order_id
+     AND l.arrival_ts BETWEEN o.order_arrival - INTERVAL 600 SECOND AND o.order_arrival + INTERVAL 600 SECOND
 ),
-buyer AS (
-    SELECT * FROM (
-        SELECT m.line_seq, m.line_pos, v.gender, v.user_level, v.birthday,
-               row_number() OVER (PARTITION BY m.line_seq, m.line_pos ORDER BY v.seq DESC) AS rn
-        FROM matched m JOIN user_versions v
-          ON v.id = m.user_id AND v.arrival_ts <= greatest(m.order_arrival, m.line_arrival))
-    WHERE rn = 1
+bought AS (
+    SELECT m.*, v.gender, v.user_level, v.birthday,
+           row_number() OVER (PARTITION BY m.order_detail_id ORDER BY m.line_seq DESC, m.line_pos DESC,
+                              m.order_seq DESC, m.order_pos DESC, v.seq DESC, v.pos DESC) AS rn
+    FROM matched m JOIN user_versions v
+      ON v.id = m.user_id AND v.arrival_ts <= greatest(m.order_arrival, m.line_arrival)
 )
 """
 
 SALES = ("sales AS (\n" + f"""
     SELECT m.order_detail_id, m.order_id, m.order_status, m.create_time, m.user_id, m.sku_id, m.sku_name,
-           m.price AS sku_price, b.gender AS user_gender, b.user_level,
+           m.price AS sku_price, m.gender AS user_gender, m.user_level,
            CAST(floor(date_diff('day',
-                CASE WHEN regexp_full_match(b.birthday, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
-                     THEN TRY_CAST(b.birthday AS DATE) END,
+                CASE WHEN regexp_full_match(m.birthday, '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+                     THEN TRY_CAST(m.birthday AS DATE) END,
                 DATE '{defaults.AS_OF}') / 365) AS INTEGER) AS user_age,
-           CAST(TRY_CAST(m.create_time AS TIMESTAMP) AS DATE) AS dt
-    FROM matched m JOIN buyer b ON b.line_seq = m.line_seq AND b.line_pos = m.line_pos
+           CASE WHEN regexp_full_match(m.create_time, '\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}')
+                THEN CAST(TRY_CAST(m.create_time AS TIMESTAMP) AS DATE) END AS dt
+    FROM bought m WHERE rn = 1
 )""")
 
 SALE_DETAIL_STREAM_SQL = with_(ROW_CHANGES, ORDER_SIDE, LINES, USERS, _MATCHED, SALES) + "SELECT * FROM sales"
 
 SALE_DETAIL_REJECTS_SQL = with_(ROW_CHANGES, ORDER_SIDE, LINES, USERS, _MATCHED) + """
 SELECT l.id AS order_detail_id, l.order_id,
-       CASE WHEN m.line_seq IS NULL THEN 'no_order' ELSE 'unknown_buyer' END AS reason
+       CASE WHEN (l.seq, l.pos) IN (SELECT (line_seq, line_pos) FROM matched) THEN 'unknown_buyer' ELSE 'no_order' END AS reason
 FROM line_rows l
-LEFT JOIN matched m ON m.line_seq = l.seq AND m.line_pos = l.pos
-LEFT JOIN buyer b ON b.line_seq = l.seq AND b.line_pos = l.pos
-WHERE b.line_seq IS NULL
+WHERE (l.seq, l.pos) NOT IN (SELECT (line_seq, line_pos) FROM bought)
 """
 
 
+def sale_reject_replay(spark: SparkSession, base_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
+    """Sale rows of rejected lines whose order or buyer is known by now, with the reason of the reject."""
+    routed = cdc.routed_changes(inputs.changes(spark, base_dir)).checkpoint()
+    topic = lambda name: routed.where(F.col("topic") == F.lit(name))
+    versions = users.user_versions(topic("user"))
+    return sale_ops.recovered_sales(topic("order"), topic("order_detail"), versions, users.current_users(versions), as_of)
+
+
 # ------------------------------------------------------------------ search
 
 def sale_search_hits(spark: SparkSession, base_dir: str, date: str = D, keyword: str | None = KW) -> DataFrame:

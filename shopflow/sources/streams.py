@@ -1,9 +1,8 @@
 """Streaming readers.
 
-In production the app logs and change log arrive through message topics;
-here each input is a folder of landed Parquet files read incrementally by
+Each input is a folder of landed Parquet files read incrementally by
 Spark's file source, which keeps exactly-once progress in the query's
-checkpoint.  ``read_topic`` is the Kafka form of the same source.
+checkpoint.  ``shopflow.streaming.topics`` reads the same rows from messages.
 """
 
 from __future__ import annotations
@@ -19,17 +18,3 @@ def read_table_stream(spark: SparkSession, path: str, schema: StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(path)
-
-
-def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
-               starting_offsets: str = "latest") -> DataFrame:
-    """Subscribe to one topic of string messages (needs the Kafka connector).
-
-    Returns ``topic, value, timestamp, offset`` with ``value`` as text.
-    """
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", bootstrap_servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-            .load()
-            .selectExpr("topic", "CAST(value AS STRING) AS value", "timestamp", "offset"))

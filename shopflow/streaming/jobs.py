@@ -1,4 +1,4 @@
-"""The live jobs: log collection, DAU, alerts, change routing, orders, users and sales.
+"""The live jobs: log collection, DAU, alerts, change routing, orders and users.
 
 Each ``start_*`` function wires one streaming query: a streaming source,
 the same operators the batch jobs use, and a ``foreachBatch`` writer into
@@ -14,16 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shopflow.operators import activity, alerts, cdc, logs, orders, sales, users
+from shopflow.operators import activity, alerts, cdc, logs, orders, users
 from shopflow.sources.schemas import APP_LOG_DDL, DB_CHANGELOG_DDL
 from shopflow.sources.streams import read_table_stream
 from shopflow.sources.tables import spread
 from shopflow.functions.timecols import utc_date_of_ms
 from shopflow.streaming.sinks import DELETED_COL, AdditiveHourlyTable, KeyedTable, is_directory
 
-# How far arrival may trail the newest line before join buffers are closed.
-ARRIVAL_DELAY = "20 minutes"
-
 
 def _schema(spark: SparkSession, ddl: str):
     return spark.createDataFrame([], ddl).schema
@@ -78,16 +75,6 @@ def start_preview(df: DataFrame, rows: int = 10, trigger: str | None = "5 second
     return writer.start()
 
 
-def start_topic_publisher(messages: DataFrame, bootstrap_servers: str, checkpoint: str,
-                          trigger: str | None = "5 seconds") -> StreamingQuery:
-    """Publish a stream of (topic, key, value) rows to their topics (needs the Kafka connector)."""
-    writer = (messages.selectExpr("topic", "CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
-              .writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
-    return writer.start()
-
-
 def _persisted(fn):
     """Run a foreachBatch body on a persisted batch, since it feeds several writes.
 
@@ -146,7 +133,10 @@ def start_log_collect(spark: SparkSession, landed: str | DataFrame, root: str, c
             batch_id)
         messages = logs.stamped_messages(usable)
         tables.topics.write_batch(messages, batch_id)
-        archived = tables.topics.raw(batch.sparkSession, before_batch=batch_id).select("log_id")
+        # Copies of a line have its date, so only the batch's own days can hold them.
+        days = [r[0] for r in usable.select("log_date").distinct().collect()]
+        archived = (tables.collected.raw(batch.sparkSession, before_batch=batch_id)
+                    .where(F.col("log_date").isin(days)).select("log_id"))
         (messages.dropDuplicates(["log_id"]).join(archived, "log_id", "left_anti")
          .select("log_date", "value").write.mode("overwrite").partitionBy("log_date")
          .text(f"{tables.archive_path}/batch_id={batch_id}"))
@@ -265,6 +255,13 @@ def changelog_stream(spark: SparkSession, landed: str | DataFrame) -> DataFrame:
                              MAX_FILES_PER_TRIGGER)
 
 
+def changed_rows(spark: SparkSession, landed: str | DataFrame) -> DataFrame:
+    """The changed rows of the change log; a stream that has them already, such as one of messages, stays as it is."""
+    if isinstance(landed, DataFrame) and "pos" in landed.columns:
+        return landed
+    return cdc.row_changes(changelog_stream(spark, landed), dedup=False)
+
+
 def route_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable]:
     summary = KeyedTable(f"{root}/routed", ("seq", "pos"), (), _schema(
         spark, "seq BIGINT, pos INT, topic STRING, row_id STRING, n_cols INT"))
@@ -277,7 +274,7 @@ def start_cdc_route(spark: SparkSession, landed: str | DataFrame, root: str, che
                     trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
     """Split the change log into order, order-line and user topics of JSON after-images."""
     summary, messages = route_tables(spark, root)
-    routed = cdc.routed_changes(cdc.row_changes(changelog_stream(spark, landed), dedup=False))
+    routed = cdc.routed_changes(changed_rows(spark, landed))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         summary.write_batch(cdc.route_summary(batch), batch_id)
@@ -312,7 +309,7 @@ def start_orders(spark: SparkSession, landed: str | DataFrame, root: str, checkp
     table.
     """
     table, rejects, hourly = order_tables(spark, root)
-    order_rows = cdc.topic_rows(cdc.row_changes(changelog_stream(spark, landed), dedup=False), "order")
+    order_rows = cdc.topic_rows(changed_rows(spark, landed), "order")
 
     def contribution(rows: DataFrame, sign: int) -> DataFrame:
         amount = F.coalesce(F.col("total_amount"), F.lit(0)).cast("decimal(26,2)")
@@ -356,7 +353,7 @@ def start_users(spark: SparkSession, landed: str | DataFrame, root: str, checkpo
     so replays and reordering give the same dimension.
     """
     versions, lookup = user_tables(spark, root)
-    user_rows = cdc.topic_rows(cdc.row_changes(changelog_stream(spark, landed), dedup=False), "user")
+    user_rows = cdc.topic_rows(changed_rows(spark, landed), "user")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         v = users.user_versions(batch)
@@ -372,89 +369,3 @@ def start_users(spark: SparkSession, landed: str | DataFrame, root: str, checkpo
 def current_user_table(spark: SparkSession, root: str) -> DataFrame:
     versions, _ = user_tables(spark, root)
     return users.current_users(versions.read(spark))
-
-
-# ------------------------------------------------------ order-line joins
-
-def _watermarked_sides(spark: SparkSession, landed: str):
-    """Order rows and line rows as two watermarked streams over the change log."""
-    def side(topic: str) -> DataFrame:
-        changes = cdc.row_changes(changelog_stream(spark, landed), dedup=False)
-        return cdc.topic_rows(changes, topic).withWatermark("arrival_ts", ARRIVAL_DELAY)
-    return side("order"), side("order_detail")
-
-
-def interval_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(f"{root}/order_line_pairs", ("order_detail_id", "order_arrival"), (), _schema(
-        spark, "order_id STRING, order_detail_id STRING, order_arrival TIMESTAMP, line_arrival TIMESTAMP"))
-
-
-def start_order_line_join(spark: SparkSession, landed: str | DataFrame, root: str, checkpoint: str,
-                          bound_s: int = sales.JOIN_BOUND_S,
-                          trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
-    """Stream-stream join of orders and lines within ``bound_s`` of arrival.
-
-    Watermarks on both arrivals plus the time bound let Spark drop join
-    state once no future row can match it.
-    """
-    table = interval_table(spark, root)
-    order_rows, line_rows = _watermarked_sides(spark, landed)
-    pairs = sales.order_line_interval_join(order_rows, line_rows, bound_s)
-    return _start(pairs, checkpoint, lambda b, i: table.write_batch(b, i), trigger, partitions=partitions)
-
-
-def sale_tables(spark: SparkSession, root: str) -> tuple[KeyedTable, KeyedTable]:
-    sale = KeyedTable(f"{root}/sales", ("order_detail_id",), ("order_seq",), _schema(
-        spark, "order_detail_id STRING, order_id STRING, order_status STRING, create_time STRING, "
-               "user_id STRING, sku_id STRING, sku_name STRING, sku_price DECIMAL(16,2), "
-               "user_gender STRING, user_level STRING, user_age INT, dt DATE, order_seq BIGINT"))
-    rejects = KeyedTable(f"{root}/sale_rejects", ("order_detail_id",), ("rank",), _schema(
-        spark, "order_detail_id STRING, order_id STRING, reason STRING, rank INT"))
-    return sale, rejects
-
-
-def start_sale_details(spark: SparkSession, landed: str | DataFrame, root: str, users_root: str, checkpoint: str,
-                       as_of: str, bound_s: int = sales.JOIN_BOUND_S,
-                       trigger: str | None = "5 seconds", partitions: int | None = None) -> StreamingQuery:
-    """Join each order line to its order within the bound and to its buyer.
-
-    Lines that never meet an order leave the outer join as 'no_order'
-    rejects once the watermark passes them.  Buyers come from the stored
-    user versions, as of the later of the two arrivals; a line whose buyer
-    has not arrived yet is kept as an 'unknown_buyer' reject, and a later
-    successful replay supersedes it in the rejects table.
-    """
-    sale, rejects = sale_tables(spark, root)
-    versions, _ = user_tables(spark, users_root)
-    order_rows, line_rows = _watermarked_sides(spark, landed)
-    o = sales.order_side(order_rows)
-    line = sales.line_side(line_rows)
-    cond = (F.col("order_id") == F.col("o_id")) & sales.within_bound(
-        F.col("line_arrival"), F.col("order_arrival"), bound_s)
-    joined = line.join(o, cond, "left_outer")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        matched = batch.where(F.col("order_seq").isNotNull())
-        # Only the versions of this batch's buyers are read and deduplicated.
-        needed = matched.select(F.col("user_id").alias("id")).where(F.col("id").isNotNull())
-        buyers = sales.buyer_versions(matched, versions.read(spark, only=needed))
-        enriched = matched.join(buyers, ["line_seq", "line_pos", "order_seq"], "left").persist()
-        try:
-            found = enriched.where(F.col("has_buyer"))
-            sale.write_batch(sales.sale_rows(found, as_of, extra=("order_seq",)), batch_id)
-            no_order = batch.where(F.col("order_seq").isNull()).select(
-                "order_detail_id", "order_id", F.lit("no_order").alias("reason"), F.lit(0).alias("rank"))
-            no_buyer = enriched.where(F.col("has_buyer").isNull()).select(
-                "order_detail_id", "order_id", F.lit("unknown_buyer").alias("reason"), F.lit(1).alias("rank"))
-            rejects.write_batch(no_order.unionByName(no_buyer), batch_id)
-        finally:
-            enriched.unpersist()
-
-    return _start(joined, checkpoint, _persisted(write), trigger, partitions=partitions)
-
-
-def sale_rejects_view(spark: SparkSession, root: str) -> DataFrame:
-    """Current rejects: lines without a sale row, 'no_order' before 'unknown_buyer'."""
-    sale, rejects = sale_tables(spark, root)
-    return (rejects.read(spark).join(sale.read(spark).select("order_detail_id"), "order_detail_id", "left_anti")
-            .drop("rank"))

@@ -4,15 +4,15 @@ Each micro-batch overwrites its own ``batch_id=N`` folder, so a batch that
 is replayed after a failure replaces its earlier attempt.  Readers fold
 the batches into one row per key with a grouped ``max_by``/``min_by`` on
 the table's version order (batch id breaks ties), which map tasks combine
-before the shuffle.  ``compact`` folds all batches into one snapshot batch
-with an ordinary batch job, bounding the read cost.  Partition columns
-(for example a date) stay partition folders inside every batch, so day
-filters prune files.
+before the shuffle.  ``compact`` folds the batches into a snapshot with an
+ordinary batch job, bounding the read cost; of a partitioned table it rewrites
+only the partitions that have new rows.  Partition columns (for example a date)
+stay partition folders inside every batch, so day filters prune files.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
@@ -21,6 +21,7 @@ BATCH_COL = "batch_id"
 DELETED_COL = "_deleted"
 COMPACT_EVERY = 200  # batches after which a table folds its history into a snapshot
 SNAPSHOTS = "_snapshots"
+ROW_BATCH = "_batch"  # in a snapshot: the batch a row came from
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -52,6 +53,13 @@ def folder_ids(spark: SparkSession, path: str, prefix: str, committed: bool = Fa
     return sorted(ids)
 
 
+def partition_folders(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Names of the sub-folders of ``path`` for the values of ``column``."""
+    fs, hpath = _fs(spark, path)
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+    return [n for n in names if n.startswith(column + "=")]
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -97,39 +105,53 @@ class KeyedTable:
                if before_batch is None or i < before_batch]
         return ids[-1] if ids else None
 
+    def _snapshot_folders(self, spark: SparkSession, upto: int) -> list[str]:
+        """The folders that hold the table as of snapshot ``upto``: of each partition, its newest one."""
+        newest: dict[str, str] = {}
+        for number in folder_ids(spark, f"{self.path}/{SNAPSHOTS}", "upto", committed=True):
+            if number <= upto:
+                folder = self.snapshot_path(number)
+                parts = partition_folders(spark, folder, self.partition_by[0]) if self.partition_by else [""]
+                newest.update({part: f"{folder}/{part}" for part in parts})
+        return list(newest.values())
+
     def raw(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame:
         """Every stored row, with ``batch_id``; only batches below ``before_batch`` when given.
 
         When a compaction snapshot covers batches up to S, the snapshot's rows
-        (as batch S) replace those batches, which are pruned by folder name and
-        never read.
+        replace those batches, which are pruned by folder name and never read.
         """
-        typed = [(f.name, f.dataType) for f in self.schema.fields]
-        empty = StructType(list(self.schema.fields)).add(DELETED_COL, BooleanType()).add(BATCH_COL, LongType())
+        # The schema is given, as a table may have empty batches only.
+        stored = StructType([*self.schema.fields]).add(DELETED_COL, BooleanType())
+        columns = [*stored.fieldNames(), BATCH_COL]
         upto = self.latest_snapshot(spark, before_batch)
-        parts = []
-        if upto is not None:
-            snap = spark.read.option("basePath", self.snapshot_path(upto)).parquet(self.snapshot_path(upto))
-            parts.append(snap.withColumn(BATCH_COL, F.lit(upto)))
+        out = spark.createDataFrame([], StructType([*stored.fields]).add(BATCH_COL, LongType()))
+        folders = [] if upto is None else self._snapshot_folders(spark, upto)
+        if folders:
+            snapshot = StructType([*stored.fields]).add(ROW_BATCH, LongType())
+            out = (spark.read.schema(snapshot).option("basePath", f"{self.path}/{SNAPSHOTS}").parquet(*folders)
+                   .withColumnRenamed(ROW_BATCH, BATCH_COL).select(*columns))
         if folder_ids(spark, self.path, BATCH_COL):
             # Batch ids and partition columns come back from the folder names;
             # batch_id is a partition column, so excluded batches are not read.
-            df = spark.read.option("basePath", self.path).parquet(self.path)
+            df = spark.read.schema(StructType([*stored.fields]).add(BATCH_COL, LongType())).option("basePath", self.path).parquet(self.path)
             if upto is not None:
                 df = df.where(F.col(BATCH_COL) > upto)
             if before_batch is not None:
                 df = df.where(F.col(BATCH_COL) < before_batch)
-            parts.append(df)
-        if not parts:
-            return spark.createDataFrame([], empty)
-        cols = [*[F.col(n).cast(t).alias(n) for n, t in typed],
-                F.col(DELETED_COL).cast("boolean").alias(DELETED_COL),
-                F.col(BATCH_COL).cast("bigint").alias(BATCH_COL)]
-        out = parts[0].select(*cols)
-        for extra in parts[1:]:
-            out = out.unionByName(extra.select(*cols))
+            out = out.unionByName(df.select(*columns)) if folders else df.select(*columns)
         return out
 
+    def _best(self, raw: DataFrame) -> DataFrame:
+        """The keys with their winning row ``r``, deletes included."""
+        payload = [c for c in self.schema.fieldNames() if c not in self.keys]
+        row = F.struct(*[F.col(c) for c in payload], F.col(DELETED_COL), F.col(BATCH_COL).alias(ROW_BATCH))
+        if self.keep == "max":
+            pick = F.max_by(row, F.struct(*[F.col(c) for c in self.order], F.col(BATCH_COL)))
+        else:
+            pick = F.min_by(row, F.struct(*[F.col(c) for c in self.order], (-F.col(BATCH_COL)).alias("b")))
+        return raw.groupBy(*self.keys).agg(pick.alias("r"))
+
     def read(self, spark: SparkSession, before_batch: int | None = None,
              only: DataFrame | None = None) -> DataFrame:
         """One row per key: the best stored version, deleted keys removed.
@@ -142,31 +164,34 @@ class KeyedTable:
         raw = self.raw(spark, before_batch)
         if only is not None:
             raw = raw.join(only.distinct(), list(only.columns), "left_semi")
-        payload = [c for c in self.schema.fieldNames() if c not in self.keys]
-        row = F.struct(*[F.col(c) for c in payload], F.col(DELETED_COL))
-        if self.keep == "max":
-            pick = F.max_by(row, F.struct(*[F.col(c) for c in self.order], F.col(BATCH_COL)))
-        else:
-            pick = F.min_by(row, F.struct(*[F.col(c) for c in self.order], (-F.col(BATCH_COL)).alias("b")))
-        best = raw.groupBy(*self.keys).agg(pick.alias("r"))
-        return (best.where(~F.col(f"r.{DELETED_COL}"))
-                .select(*self.keys, *[F.col(f"r.{c}").alias(c) for c in payload])
+        return (self._best(raw).where(~F.col(f"r.{DELETED_COL}")).select(*self.keys, "r.*")
                 .select(*self.schema.fieldNames()))
 
     def compact(self, spark: SparkSession) -> int | None:
-        """Fold every batch written so far into one snapshot and return the last batch it covers.
-
-        The snapshot holds one row per live key and is committed as a whole;
-        readers then skip the batches it covers.  A batch that a running stream
-        is still writing is not covered and stays visible.  Earlier folders
-        are left in place for the operator's own retention tooling.
+        """Fold every batch written so far into the snapshot and return the last batch it covers.
+
+        The snapshot holds one row per key, delete marks included, so that an
+        older version that comes later cannot bring a deleted row back.  Only
+        partitions that got rows since the last snapshot are written again;
+        readers take the others from there.  A batch that a running stream is
+        still writing is not covered and stays visible.  Earlier folders are
+        left in place for the operator's own retention tooling.
         """
         ids = folder_ids(spark, self.path, BATCH_COL, committed=True)
-        if not ids:
-            return None
-        upto = ids[-1]
-        snapshot = self.read(spark, before_batch=upto + 1).withColumn(DELETED_COL, F.lit(False))
-        writer = snapshot.write.mode("overwrite")
+        previous = self.latest_snapshot(spark)
+        if not ids or ids[-1] == previous:
+            return previous
+        upto, rows = ids[-1], self.raw(spark, before_batch=ids[-1] + 1)
+        if self.partition_by:
+            part = self.partition_by[0]
+            new = rows.where(F.col(BATCH_COL) > (-1 if previous is None else previous)).select(part).distinct()
+            changed = [r[0] for r in new.collect()]  # partitions, not rows
+            rows = rows.where(F.col(part).isin([c for c in changed if c is not None])
+                              | (F.col(part).isNull() if None in changed else F.lit(False)))
+        # A key that moved between partitions keeps its newest row in each; readers pick the best of them.
+        keys = tuple(dict.fromkeys((*self.keys, *self.partition_by)))
+        folded = replace(self, keys=keys)._best(rows).select(*keys, "r.*")
+        writer = folded.write.mode("overwrite")
         if self.partition_by:
             writer = writer.partitionBy(*self.partition_by)
         writer.parquet(self.snapshot_path(upto))
@@ -237,9 +262,3 @@ class AdditiveHourlyTable:
         (self._sums(spark, before_batch=upto + 1).write.mode("overwrite").partitionBy("create_date")
          .parquet(f"{self.path}/{SNAPSHOTS}/upto={upto}"))
         return upto
-
-
-def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
-    """Publish (topic, key, value) rows to their topics (needs the Kafka connector)."""
-    (messages.selectExpr("topic", "CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
-     .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save())

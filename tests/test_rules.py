@@ -294,3 +294,13 @@ def test_messages_keep_value_types_and_the_last_of_repeated_keys(spark):
     value = json.loads(logs.stamped_messages(logs.usable_logs(_logs(spark, [body]))).first().value)
     assert isinstance(value.pop("ts"), int)
     assert value == {"type": "startup", "mid": "m", "net": "b", "n": 41, "more": {"x": [1, None]}}
+
+
+def test_numbers_that_json_lacks_and_nested_repeated_keys(spark):
+    bodies = ['{"type":"startup","mid":"m","x":NaN}', '{"type":"startup","mid":"m","x":-Infinity}',
+              '{"type":"startup","mid":"m","ts":5,"n":{"a":1,"a":2}} ']
+    lines = spark.createDataFrame(list(enumerate(bodies)), "log_id long, body string").selectExpr(
+        "log_id", "TIMESTAMP '2024-03-04 00:00:00' AS received_at", "TIMESTAMP '2024-03-04 00:00:00' AS landed_at", "body")
+    assert [r.reason for r in logs.log_rejects(lines).orderBy("log_id").collect()] == ["bad_json", "bad_json"]
+    message = logs.stamped_messages(logs.usable_logs(lines)).first()
+    assert message.value == '{"type":"startup","mid":"m","ts":5,"n":{"a":1,"a":2},"ts":1709510400000}'

@@ -161,3 +161,34 @@ def test_log_collection_keeps_lines_that_land_late_and_out_of_order(spark):
     ids = lambda table: sorted(r.log_id for r in table.read(spark).collect())
     assert (ids(tables.collected), ids(tables.rejects)) == ([1, 3], [2, 4])
     assert spark.read.text(tables.archive_path).count() == 2
+
+
+def test_a_deleted_row_stays_deleted_after_compaction(spark):
+    schema = spark.createDataFrame([], "k STRING, seq BIGINT").schema
+    table = KeyedTable(tempfile.mkdtemp(), ("k",), ("seq",), schema)
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 5)], schema).withColumn("_deleted", F.lit(True)), 1)
+    table.compact(spark)
+    table.write_batch(spark.createDataFrame([("a", 3)], schema), 2)
+    assert _rows(table.read(spark)) == [("b", 1)]
+    table.compact(spark)
+    table.write_batch(spark.createDataFrame([("a", 6)], schema), 3)
+    assert _rows(table.read(spark)) == [("a", 6), ("b", 1)]
+
+
+def test_compaction_writes_changed_days_only(spark):
+    path = tempfile.mkdtemp()
+    schema = spark.createDataFrame([], "k STRING, day DATE, v INT, seq BIGINT").schema
+    table = KeyedTable(path, ("k",), ("seq",), schema, partition_by=("day",))
+    rows = lambda *r: spark.createDataFrame(r, "k STRING, day STRING, v INT, seq BIGINT").withColumn("day", F.to_date("day"))
+    table.write_batch(rows(("a", "2024-03-01", 1, 1), ("b", "2024-03-02", 2, 1), ("n", None, 3, 1)), 0)
+    assert table.compact(spark) == 0
+    # a moves to another day, and the first day gets nothing new.
+    table.write_batch(rows(("a", "2024-03-02", 4, 2)), 1)
+    before = _rows(table.read(spark))
+    assert table.compact(spark) == 1
+    assert sorted(f for f in os.listdir(f"{path}/_snapshots/upto=1") if f.startswith("day")) == ["day=2024-03-02"]
+    assert _rows(table.read(spark)) == before
+    assert {r.k: r.v for r in table.read(spark).collect()} == {"a": 4, "b": 2, "n": 3}
+    assert table.raw(spark).count() == 4
+    assert _rows(table.read(spark, before_batch=1))[0][2] == 1
