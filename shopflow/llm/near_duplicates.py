@@ -3,7 +3,7 @@
 A document is its set of word shingles. ``BANDS * ROWS`` universal hash minima
 make its signature, and documents that agree on all minima of a band share a
 bucket. Documents at the similarity threshold of 0.8 meet in some bucket with a
-probability above 99.999 %; every link is confirmed on the full sets.
+probability of 99.6 %, at 0.5 with 11 %; every link is confirmed on the full sets.
 
 Groups of copies, however large, are never expanded into pairs:
 
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from shopflow.operators.components import connected_components
 from shopflow.scratch import Scratch, free_name
 
-BANDS, ROWS = 40, 6
+BANDS, ROWS = 30, 8
 SIMILARITY = 80  # per cent
 # Share of equal minima below which a pair at the threshold practically never falls (seven deviations).
 LEAST_AGREEMENT = 0.62
