@@ -1,7 +1,7 @@
 """Packing documents into training windows next to lexically similar ones.
 
-Documents are first sorted by the smallest hashes of their rarer words, over the
-whole table. Similar documents often agree on these, so they come to stand together,
+Documents are tokenized once and sorted by the smallest hashes of their rarer words,
+over the whole table. Similar documents often agree on these, so they come to stand together,
 wherever they stood before. Those of a partition are then taken in shards. A shard has an inverted index
 of its token ids with BM25 weights. The window of a seed document is filled with
 the unused documents that score highest against it; the last one is cut where the
@@ -18,18 +18,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopflow.llm.encoding import ChunkEncoder
-from shopflow.scratch import free_name
+from shopflow.llm.word_ids import WordBlock, WordEncoder, word_blocks
+from shopflow.scratch import Scratch
 
 SHARD_TOKENS = 2**19
 K1, B = 1.2, 0.75
-TEXTS_AT_ONCE = 256
-COMMON_WORDS = 1000  # at most so many words are too common to tell what a document is like
+COMMON_SHARE = 100  # a word that more than one in so many documents has doesn't tell what they are like
 
 
 class LexicalIndex:
@@ -100,63 +100,77 @@ class Packer:
                 yield piece
 
 
-def _pack(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    end = np.array([end_id], "<u4").tobytes()
-    encoder = ChunkEncoder(tokenizer, lambda ids: np.array(ids, "<u4").tobytes())
+def _pack(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     packer, first_window = Packer(window), TaskContext.get().partitionId() << 33
 
     def packed(ids: list, docs: list[np.ndarray]) -> pa.RecordBatch:
         row, start, length, number, offset = map(np.array, zip(*packer.pack(docs)))
         return pa.RecordBatch.from_arrays([
             pa.array([ids[r] for r in row], id_type), pa.array(start), pa.array(length),
-            pa.array([docs[r][s : s + n].tobytes() for r, s, n in zip(row, start, length)], pa.binary()),
+            pa.array([docs[r][s : s + n].astype("<u4").tobytes() for r, s, n in zip(row, start, length)], pa.binary()),
             pa.array([len(docs[r]) for r in row], pa.int64()), pa.array(number + first_window), pa.array(offset),
         ], names=["doc_id", "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset"])
 
     ids, docs, held = [], [], 0
     for batch in batches:
         id_type = batch.column(0).type
-        for i in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(i, TEXTS_AT_ONCE)
-            texts = [t or "" for t in part.column(1).to_pylist()]
-            for doc_id, values in zip(part.column(0).to_pylist(), encoder.values(texts)):
-                ids.append(doc_id)
-                docs.append(np.frombuffer(b"".join(values) + end, "<u4"))
-                held += len(docs[-1])
-                if held >= SHARD_TOKENS:
-                    yield packed(ids, docs)
-                    ids, docs, held = [], [], 0
+        for doc_id, wide, tokens in zip(*(batch.column(i).to_pylist() for i in range(3))):
+            ids.append(doc_id)
+            docs.append(np.frombuffer(tokens, "<u4" if wide else "<u2"))
+            held += len(docs[-1])
+            if held >= SHARD_TOKENS:
+                yield packed(ids, docs)
+                ids, docs, held = [], [], 0
     if docs:
         yield packed(ids, docs)
 
 
-def _word_hashes(text: Column) -> Column:
-    return F.transform(F.split(F.lower(text), r"\s+"), lambda w: F.xxhash64(w))
+def _word_hashes(block: WordBlock) -> np.ndarray:
+    """A hash of each distinct word in lower case; 0 for the empty one."""
+    words = block.distinct.to_numpy(zero_copy_only=False).tolist()
+    return np.fromiter((0 if w == " " else xxhash.xxh3_64_intdigest(w.lower()) for w in words), np.uint64, len(words))
 
 
-def _common_words(docs: DataFrame, id_col: str, text_col: str) -> list[int]:
-    """Hashes of the words that more than one in a hundred documents have, judged by a sixteenth of them."""
-    some = docs.where(F.pmod(F.xxhash64(id_col), F.lit(16)) == 0).select(F.array_distinct(_word_hashes(F.col(text_col))).alias("words"))
-    # The null stands for the document itself.
-    counts = (some.select(F.explode(F.concat(F.coalesce("words", F.array().cast("array<bigint>")), F.array(F.lit(None).cast("long")))).alias("word"))
-              .groupBy("word").count().orderBy(F.desc("count"), "word").limit(COMMON_WORDS + 1).collect())
-    total = max((r["count"] for r in counts if r.word is None), default=0)
-    return [r.word for r in counts if r.word is not None and 100 * r["count"] > total > 100]
+def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts of a block each word stands."""
+    for batch in batches:
+        for block in word_blocks(batch.column(0)):
+            hashes, word = np.unique(_word_hashes(block), return_inverse=True)
+            text = np.repeat(np.arange(len(block.ends)), np.diff(block.ends, prepend=0))
+            found = np.unique(text * len(hashes) + word[block.which]) % len(hashes)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.bincount(found, minlength=len(hashes)))],
+                                             names=["word", "documents"])
 
 
-def _similar_together(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``docs`` in as many partitions, sorted so that documents with the same rarer words are neighbours.
+def _common_words(texts: DataFrame) -> np.ndarray:
+    """Hashes of the words that more than one in ``COMMON_SHARE`` documents have.
 
-    The hash of the id comes last in the order, so a large group of similar documents can fill many partitions.
+    There are fewer of them than ``COMMON_SHARE`` times the distinct words of an average document.
     """
-    common = F.array(*map(F.lit, _common_words(docs, id_col, text_col))).cast("array<bigint>")
-    first, second, last = (free_name(docs, n) for n in ("least_word", "next_word", "id_hash"))
-    words = F.array_except(_word_hashes(F.col(text_col)), common)
-    # Hashed once more, the same words have another order.
-    keyed = docs.withColumns({first: F.array_min(words), last: F.xxhash64(id_col),
-                              second: F.array_min(F.transform(words, lambda w: F.xxhash64(w)))})
-    order = (first, second, last)
-    return keyed.repartitionByRange(max(docs.rdd.getNumPartitions(), 1), *order).sortWithinPartitions(*order).drop(*order)
+    counts = texts.mapInArrow(_count_documents, "word long, documents long").groupBy("word").agg(F.sum("documents").alias("documents"))
+    least = max(texts.count() / COMMON_SHARE, 1)
+    return np.sort(np.array([r.word for r in counts.where(F.col("documents") > least).select("word").collect()], np.int64).view(np.uint64))
+
+
+def _tokenize(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    encoder, most = WordEncoder(tokenizer), np.uint64(2**64 - 1)
+    for batch in batches:
+        first = 0
+        for block in word_blocks(batch.column(1)):
+            docs = [np.append(ids, np.uint32(end_id)) for ids in encoder.encode(block)]
+            wide = [bool(ids.max() >= 2**16) for ids in docs]
+            hashes = _word_hashes(block)
+            known = common[np.minimum(np.searchsorted(common, hashes), len(common) - 1)] == hashes if len(common) else False
+            usual = known | (hashes == 0)
+            starts = np.append(0, block.ends[:-1])
+            # Every text holds one place at least. Mixed once more, the same words have another order.
+            orders = [np.minimum.reduceat(np.where(usual, most, h)[block.which], starts) for h in (hashes, hashes * np.uint64(0x9E3779B97F4A7C15))]
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).slice(first, len(docs)), pa.array(wide),
+                pa.array([ids.astype("<u4" if w else "<u2").tobytes() for ids, w in zip(docs, wide)], pa.binary()),
+                *(pa.array(order.view(np.int64)) for order in orders),
+            ], names=["doc_id", "wide", "tokens", "least_word", "next_word"])
+            first += len(docs)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1,
@@ -168,12 +182,21 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     the document before the piece), ``length``, ``token_ids`` (little-endian unsigned
     32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` (position there). Every id
     of every row, repeated rows included, lies in exactly one piece. ``tokenizer`` is
-    a ``tokenizers`` JSON file that every executor can read.
+    a ``tokenizers`` JSON file that every executor can read and that drops white space.
     """
-    long = T.LongType()
+    scratch = Scratch(docs.sparkSession, "packing")
+    long, id_field = T.LongType(), T.StructField("doc_id", docs.schema[id_col].dataType)
+    common = _common_words(docs.select(text_col))
+    tokenized = scratch.write(docs.select(id_col, text_col).mapInArrow(
+        lambda batches: _tokenize(batches, tokenizer, end_id, common),
+        T.StructType([id_field, T.StructField("wide", T.BooleanType()), T.StructField("tokens", T.BinaryType()),
+                      T.StructField("least_word", long), T.StructField("next_word", long)])), "tokenized")
+    # The hash of the id comes last in the order, so a large group of similar documents can fill many partitions.
+    order = ("least_word", "next_word", F.xxhash64("doc_id"))
+    together = (tokenized.repartitionByRange(max(tokenized.rdd.getNumPartitions(), 1), *order).sortWithinPartitions(*order)
+                .select("doc_id", "wide", "tokens"))
     schema = T.StructType([
-        T.StructField("doc_id", docs.schema[id_col].dataType), T.StructField("start", long), T.StructField("length", long),
+        id_field, T.StructField("start", long), T.StructField("length", long),
         T.StructField("token_ids", T.BinaryType()), T.StructField("doc_tokens", long),
         T.StructField("sequence_id", long), T.StructField("offset", long)])
-    together = _similar_together(docs.select(id_col, text_col), id_col, text_col)
-    return together.mapInArrow(lambda batches: _pack(batches, tokenizer, window, end_id), schema)
+    return together.mapInArrow(lambda batches: _pack(batches, window), schema)

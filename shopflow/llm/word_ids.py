@@ -11,6 +11,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,37 @@ def _listed(strings: pa.Array) -> list[str]:
     return strings.to_numpy(zero_copy_only=False).tolist()  # several times as fast as to_pylist()
 
 
+@dataclass
+class WordBlock:
+    """The words of some texts: the distinct ones, each with a space behind it, which of them
+    stands at each place, and the place where each text ends."""
+
+    distinct: pa.Array
+    which: np.ndarray
+    ends: np.ndarray
+
+
+def _told_apart(texts: list[bytes]) -> WordBlock:
+    data = b" ".join([*texts, b""]).translate(_WHITE)
+    spaces = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
+    offsets = np.append(0, spaces)
+    words = pa.Array.from_buffers(pa.large_string(), len(spaces), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+    return WordBlock(words.dictionary, words.indices.to_numpy(), np.searchsorted(spaces, np.cumsum([len(t) + 1 for t in texts])) + 1)
+
+
+def word_blocks(texts: pa.Array) -> Iterator[WordBlock]:
+    """The words of all texts, in blocks of a bounded size; a null text counts as empty."""
+    block, held = [], 0
+    for text in texts.cast(pa.binary()):
+        block.append(text.as_py() or b"")
+        held += len(block[-1])
+        if held >= BLOCK_BYTES:
+            yield _told_apart(block)
+            block, held = [], 0
+    if block:
+        yield _told_apart(block)
+
+
 class WordEncoder:
     """Ids as the library gives them, without begin and end tokens.
 
@@ -103,27 +135,14 @@ class WordEncoder:
         starts[~first] = len(ids) + np.cumsum(lengths[~first]) - lengths[~first]
         return np.concatenate([ids, others]), starts, lengths
 
-    def _block(self, texts: list[bytes]) -> list[np.ndarray]:
-        data = b" ".join([*texts, b""]).translate(_WHITE)
-        ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
-        offsets = np.concatenate([[0], ends]).astype(np.int64)
-        words = pa.Array.from_buffers(pa.large_string(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        words = words.dictionary_encode()
-        ids, starts, lengths = self._words(words.dictionary)
-        which = words.indices.to_numpy()
-        sizes = lengths[which]
-        found = ids[_ranges(starts[which], sizes)]
-        text_ends = np.cumsum([len(t) + 1 for t in texts])
-        return np.split(found, np.cumsum(sizes)[np.searchsorted(ends, text_ends)][:-1])
+    def encode(self, block: WordBlock) -> list[np.ndarray]:
+        """The ids of each text of ``block``."""
+        ids, starts, lengths = self._words(block.distinct)
+        sizes = lengths[block.which]
+        ends = np.append(0, np.cumsum(sizes))[block.ends]
+        return np.split(ids[_ranges(starts[block.which], sizes)], ends[:-1])
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of every text; a null text has none."""
-        block, held = [], 0
-        for text in texts.cast(pa.binary()):
-            block.append(text.as_py() or b"")
-            held += len(block[-1])
-            if held >= BLOCK_BYTES:
-                yield from self._block(block)
-                block, held = [], 0
-        if block:
-            yield from self._block(block)
+        for block in word_blocks(texts):
+            yield from self.encode(block)
