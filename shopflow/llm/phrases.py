@@ -39,9 +39,8 @@ def word_ids(texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
     words = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
     words = words.filter(pa.array(np.diff(offsets) > 1)).dictionary_encode()
     distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    ids = words.indices.to_numpy() + 1
     # The text begins with the end of a piece, which is therefore the first distinct word.
-    return np.where(ids == 1, 0, ids - 1), [w[:-1] for w in distinct[1:]]
+    return words.indices.to_numpy(), [w[:-1] for w in distinct[1:]]
 
 
 class FMIndex:
@@ -122,21 +121,20 @@ def _count(batches: Iterator[pa.RecordBatch], bucket_bits: int, shard_bytes: int
 
     def counted(lang: str) -> Iterator[pa.RecordBatch]:
         size.pop(lang)
-        levels = list(shard_counts(held.pop(lang), lang))
-        words = np.repeat(np.array([level[0] for level in levels], np.int32), [len(level[1]) for level in levels])
-        left, right, n = (np.concatenate([level[i] for level in levels]) for i in (1, 2, 3))
-        texts = pa.concat_arrays([pa.array(levels[0][4], pa.string()), pa.nulls(len(words) - len(levels[0][4]), pa.string())])
-        # What follows one word or phrase goes to at most 64 buckets, so busy ones are spread,
-        # and its repeated key, standing in a row there, compresses to nearly nothing.
-        bucket = (_key(left, right & 63) & (2**bucket_bits - 1)).astype(np.uint64)
-        order = np.argsort((bucket << np.uint64(48)) | (left.view(np.uint64) >> np.uint64(16)))
-        starts = _starts(bucket[order])
-        offsets = pa.array(np.append(starts, len(order)), pa.int32())
-        columns = [pa.array(column[order]) for column in (words, left, right, n)]
-        yield pa.RecordBatch.from_arrays([
-            pa.array(bucket[order][starts].astype(np.int32)), pa.array([lang] * len(starts), pa.string()),
-            *(pa.ListArray.from_arrays(offsets, column) for column in (*columns, texts.take(pa.array(order)))),
-        ], names=["bucket", "lang", "words", "left", "right", "n", "text"])
+        for words, left, right, n, texts in shard_counts(held.pop(lang), lang):
+            # What follows one word or phrase goes to at most 64 buckets, so busy ones are spread,
+            # and its repeated key, standing in a row there, compresses to nearly nothing.
+            bucket = (_key(left, right & 63) & (2**bucket_bits - 1)).astype(np.uint64)
+            order = np.argsort((bucket << np.uint64(48)) | (left.view(np.uint64) >> np.uint64(16)))
+            starts = _starts(bucket[order]) if len(order) else np.zeros(0, np.int64)
+            offsets = pa.array(np.append(starts, len(order)), pa.int32())
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(column[order])) for column in (left, right, n)]
+            texts = pa.array(texts, pa.string()).take(pa.array(order)) if texts else pa.nulls(len(order), pa.string())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(bucket[order][starts].astype(np.int32)), pa.array([words] * len(starts), pa.int32()),
+                pa.array([lang if words == 1 else None] * len(starts), pa.string()), *lists, pa.ListArray.from_arrays(offsets, texts),
+            ], names=["bucket", "words", "lang", "left", "right", "n", "text"])
+        pa.default_memory_pool().release_unused()
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
@@ -162,13 +160,13 @@ def phrase_counts(docs: DataFrame, least: int, lang_col: str = "lang", text_col:
     language the number of its words, with an empty ``text``.
     """
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = min((4 * partitions).bit_length(), 16)
+    # With at least as many buckets as partitions, and few enough that a shard fills them well.
+    bits = min(max(partitions.bit_length(), 8), 16)
     shards = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), text_col).mapInArrow(
         lambda batches: _count(batches, bits, shard_bytes),
-        "bucket int, lang string, words array<int>, left array<long>, right array<long>, n array<long>, text array<string>")
+        "bucket int, words int, lang string, left array<long>, right array<long>, n array<long>, text array<string>")
     # Buckets keep equal keys together, so the sums need no further exchange.
-    counts = (shards.repartition("bucket").select("bucket", "lang", F.inline(F.arrays_zip("words", "left", "right", "n", "text")))
-              .withColumn("lang", F.when(F.col("text").isNotNull(), F.col("lang")))
+    counts = (shards.repartition("bucket").select("bucket", "words", "lang", F.inline(F.arrays_zip("left", "right", "n", "text")))
               .groupBy("bucket", "words", "lang", "left", "right", "text").agg(F.sum("n").alias("n"))
               .where((F.col("n") >= least) | (F.col("text") == "")).drop("bucket"))
     return counts.mapInArrow(_with_keys, counts.select("*", F.col("left").alias("key")).schema)
