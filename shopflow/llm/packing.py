@@ -32,6 +32,12 @@ K1, B = 1.2, 0.75
 COMMON_SHARE = 100  # a word that more than one in so many documents has doesn't tell what they are like
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """As ``np.unique``, which takes many times as long for plain integers."""
+    values = np.sort(values)
+    return values[np.diff(values, prepend=values[:1] - 1) != 0]
+
+
 class LexicalIndex:
     """Postings of a shard's documents: for each token id the documents and their BM25 weights."""
 
@@ -50,7 +56,7 @@ class LexicalIndex:
 
     def scores(self, query: np.ndarray) -> np.ndarray:
         """The BM25 score of every document of the shard for the distinct ids of ``query``."""
-        query = np.unique(query)
+        query = _distinct(query)
         at = np.minimum(np.searchsorted(self.terms, query), len(self.terms) - 1)
         at = at[self.terms[at] == query]
         many = self.found_in[at]
@@ -137,7 +143,7 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for block in word_blocks(batch.column(0)):
             hashes, word = np.unique(_word_hashes(block), return_inverse=True)
             text = np.repeat(np.arange(len(block.ends)), np.diff(block.ends, prepend=0))
-            found = np.unique(text * len(hashes) + word[block.which]) % len(hashes)
+            found = _distinct(text * len(hashes) + word[block.which]) % len(hashes)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(np.bincount(found, minlength=len(hashes)))],
                                              names=["word", "documents"])
 
