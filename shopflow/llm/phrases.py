@@ -31,9 +31,9 @@ _ENDS = b".,;:!?\n\x0b\x0c\r"
 _NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _ENDS, b"abcdefghijklmnopqrstuvwxyz " + b"\xff" * len(_ENDS))
 
 
-def word_ids(texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
+def word_ids(texts: list[bytes], normal: bytes = _NORMAL) -> tuple[np.ndarray, list[bytes]]:
     """The words of ``texts`` as numbers from 1, with 0 between pieces and around them, and the distinct words."""
-    data = b"\xff".join([b"", *texts, b""]).translate(_NORMAL).replace(b"\xff", b" \xff ")
+    data = b"\xff".join([b"", *texts, b""]).translate(normal).replace(b"\xff", b" \xff ")
     ends = np.flatnonzero(np.frombuffer(data, np.uint8) == 32) + 1
     offsets = np.concatenate([[0], ends])
     words = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
@@ -76,7 +76,7 @@ def _starts(intervals: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(np.diff(intervals)) + 1])
 
 
-def _key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def combined_key(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """One key for two, the same in every shard."""
     with np.errstate(over="ignore"):
         mixed = left.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + (right.view(np.uint64) ^ np.uint64(0xD6E8FEB86659FD93))
@@ -110,7 +110,7 @@ def shard_counts(texts: list[bytes], lang: str, longest: int = 3) -> Iterator[tu
         # The rows of a phrase lie within those of the phrase without its last word.
         left, right = intervals[starts], intervals[index.next_row[starts]]
         real, left, right = real[left] & real[right], keys[left], keys[right]
-        keys = _key(left, right)
+        keys = combined_key(left, right)
         yield size, left[real], right[real], counts[real], []
         intervals = longer
 
@@ -124,7 +124,7 @@ def _count(batches: Iterator[pa.RecordBatch], bucket_bits: int, shard_bytes: int
         for words, left, right, n, texts in shard_counts(held.pop(lang), lang):
             # What follows one word or phrase goes to at most 64 buckets, so busy ones are spread,
             # and its repeated key, standing in a row there, compresses to nearly nothing.
-            bucket = (_key(left, right & 63) & (2**bucket_bits - 1)).astype(np.uint64)
+            bucket = (combined_key(left, right & 63) & (2**bucket_bits - 1)).astype(np.uint64)
             order = np.argsort((bucket << np.uint64(48)) | (left.view(np.uint64) >> np.uint64(16)))
             starts = _starts(bucket[order]) if len(order) else np.zeros(0, np.int64)
             offsets = pa.array(np.append(starts, len(order)), pa.int32())
@@ -149,7 +149,7 @@ def _count(batches: Iterator[pa.RecordBatch], bucket_bits: int, shard_bytes: int
 def _with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         left, right = (batch.column(c).to_numpy() for c in ("left", "right"))
-        keys = np.where(batch.column("words").to_numpy() == 1, left, _key(left, right))
+        keys = np.where(batch.column("words").to_numpy() == 1, left, combined_key(left, right))
         yield batch.append_column("key", pa.array(keys))
 
 

@@ -101,28 +101,36 @@ def test_quality_filter_with_hardly_any_reviewed_documents(spark, sf_dir):
         assert len(noise & kept) < 0.2 * len(noise) and len(good & kept) > 0.98 * len(good)
 
 
-def test_ngram_scores_equal_plain_counting(spark):
-    texts = ["a b a b", "A b c", None, "", "c c c b", "odd odd words", "x"]
+@pytest.mark.parametrize("block_bytes", [1, 20, 2**20])
+def test_ngram_scores_equal_plain_counting(spark, block_bytes):
+    texts = ["a b a b", "A b c", None, "", "c c c b", "odd odd words", "x", "\u00c4 a\tb\n c", "\u00e4 a b " * 50, "x", " "]
     words = [(t or "").lower().split() for t in texts]
-    every_word = [w for ws in words for w in ws]
-    every_pair = [p for ws in words for p in zip(ws, ws[1:])]
 
-    def score(before, word):
-        if before and sum((before, word) in zip(ws, ws[1:]) for ws in words) > 1:
-            return every_pair.count((before, word)) / every_word.count(before)
-        return 0.4 * (every_word.count(word) if sum(word in ws for ws in words) > 1 else 1) / len(every_word)
+    def score(i, before, word):
+        others = [ws for j, ws in enumerate(words) if j != i]
+        pairs = sum(list(zip(ws, ws[1:])).count((before, word)) for ws in others)
+        if pairs:
+            return pairs / sum(ws.count(before) for ws in others)
+        return 0.4 * max(sum(ws.count(word) for ws in others), 1) / sum(map(len, others))
 
-    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
-    found = {r.doc_id: r for r in ngram_scores(docs).collect()}
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS + ", block int")
+    found = {r.doc_id: r for r in ngram_scores(docs, block_bytes=block_bytes).collect()}
     assert len(found) == len(texts)
     for i, ws in enumerate(words):
         assert found[i].n_words == len(ws)
-        assert math.isclose(found[i].log_score, sum(math.log2(score(b, x)) for b, x in zip([None, *ws], ws)), abs_tol=1e-9)
+        assert math.isclose(found[i].log_score, sum(math.log2(score(i, b, x)) for b, x in zip([None, *ws], ws)), abs_tol=1e-9)
         assert (found[i].bits_per_word is None) == (not ws)
     assert found[5].bits_per_word > found[0].bits_per_word
     assert ngram_scores(docs.limit(0)).count() == 0
 
 
+def test_ngram_scores_of_repeated_and_missing_ids(spark):
+    docs = spark.createDataFrame([("p", "one two"), ("p", "one two"), (None, "three")], "name string, body string")
+    found = sorted((r.doc_id or "", r.n_words, r.log_score) for r in ngram_scores(docs, "name", "body").collect())
+    assert [f[:2] for f in found] == [("", 1), ("p", 2), ("p", 2)]
+    assert math.isclose(found[1][2], math.log2(0.4 / 3)) and found[1] == found[2]
+
+
 def test_pseudonyms_keep_format_checks_and_links(spark):
     # Personal data made up for the test.
     text = ("Card 4111 1111 1111 1111, order 4111111111111112, on 2024-02-29 or 31/12/1999, not 2024-02-30; "
