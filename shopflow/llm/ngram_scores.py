@@ -81,7 +81,7 @@ class Block:
         seen, second = pair > 0, np.flatnonzero(self.inside) + 1
         # A pair is never more frequent than its first word, unless hashes collide.
         score[second[seen]] = pair[seen] / np.maximum(word[second[seen] - 1], pair[seen])
-        return lengths, np.bincount(text[real], np.log2(score[real]), minlength=len(lengths))
+        return lengths, np.bincount(text[real], np.log2(score[real]), minlength=len(lengths)).astype(np.float64)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
