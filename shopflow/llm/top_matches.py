@@ -78,9 +78,8 @@ def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatc
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in found], names=["query_id", "vec_id", "score"])
 
 
-def _blocks(vectors: DataFrame, size: int, prefix: str) -> DataFrame:
-    """Vectors of one length in blocks of about ``size`` rows, each a row."""
-    count = max(1, -(-vectors.count() // size))
+def _blocks(vectors: DataFrame, count: int, prefix: str) -> DataFrame:
+    """Vectors of one length in ``count`` blocks, each a row."""
     return (vectors.groupBy("length", F.pmod(F.xxhash64("id"), F.lit(count)).alias(f"{prefix}block"))
             .agg(F.collect_list(F.struct("id", "vector")).alias("rows"))
             .select("length", f"{prefix}block", F.col("rows.id").alias(f"{prefix}ids"), F.flatten("rows.vector").alias(f"{prefix}vectors")))
@@ -101,9 +100,15 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 2
     usable = vectors.where(F.col(id_col).isNotNull() & (F.size(x) > 0) & finite).select(
         F.col(id_col).cast("long").alias("id"), F.transform(x, lambda v: F.floor(v.cast("double") * scale)).alias("vector"),
         F.size(x).alias("length"), is_query.alias("asks"))
-    queries = _blocks(usable.where("asks").drop("asks"), QUERIES, "query_")
-    # Every query block meets every candidate block of its length once.
-    pairs = queries.join(_blocks(usable.drop("asks"), CANDIDATES, ""), "length")
+    asked, all_rows = usable.agg(F.count_if("asks"), F.count("*")).first()
+    query_blocks, blocks = max(1, -(-asked // QUERIES)), max(1, -(-all_rows // CANDIDATES))
+    # Every query block meets every candidate block of its length once. Each candidate block
+    # is a key of its own, and a fixed number of partitions keeps them from being merged into few tasks.
+    partitions = max(1, min(blocks, 8 * int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    queries = (_blocks(usable.where("asks").drop("asks"), query_blocks, "query_")
+               .withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)).cast("array<bigint>"))))
+    pairs = (queries.repartition(partitions, "length", "block")
+             .join(_blocks(usable.drop("asks"), blocks, "").repartition(partitions, "length", "block"), ["length", "block"]))
     long = T.LongType()
     found = (pairs.select("ids", "vectors", "query_ids", "query_vectors")
              .mapInArrow(lambda b: _search(b, k), T.StructType([T.StructField(c, long) for c in ("query_id", "vec_id", "score")])))
