@@ -72,23 +72,29 @@ def throttle(windows: DataFrame) -> DataFrame:
 def coupon_alerts(events: DataFrame, min_accounts: int = 4, time_col: str = "ts") -> DataFrame:
     """Throttled alerts of a set of events (batch form)."""
     timed = events if time_col == "ts" else events.withColumn("ts", F.col(time_col))
-    return throttle(coupon_alert_windows_fast(timed, min_accounts))
+    return minute_alerts(*_events_and_candidates(timed, min_accounts), min_accounts)
 
 
 # ------------------------------------------------------ candidate minutes
 #
 # Most windows cannot meet the rule, and spreading every event over its 60
-# windows is the expensive step.  A window ending in minute m (of end - 1 ms)
+# windows would be the expensive step.  A window ending in minute m (of end - 1 ms)
 # only holds events of minutes m-5 .. m, so if a device's coupon claims with
 # an account over those six minutes number fewer than ``min_accounts``, no
-# window of that minute can alert.  Only events of minutes next to a
-# candidate minute are spread over windows; the bound needs one cheap
-# aggregation per (device, minute).
+# window of that minute can alert.  Only windows of candidate minutes are
+# looked at; the bound needs one cheap aggregation per (device, minute).
 
 WINDOW_MS = 300_000
+SLICE_MS = 5_000
+SLICES = WINDOW_MS // SLICE_MS
 SPAN_MINUTES = 5
 
 
+def event_slice(ts_ms: Column) -> Column:
+    """The number since the epoch of the 5-second slice that holds a time."""
+    return F.floor(ts_ms / SLICE_MS).cast("bigint")
+
+
 def event_minute(ts_ms: Column) -> Column:
     return F.floor(ts_ms / 60_000).cast("bigint")
 
@@ -115,23 +121,61 @@ def needed_minutes(candidates: DataFrame) -> DataFrame:
         F.sequence(F.col("minute") - SPAN_MINUTES, F.col("minute"))).alias("bucket")).distinct())
 
 
+def qualifying_windows(events: DataFrame, candidates: DataFrame, min_accounts: int = 4) -> DataFrame:
+    """(mid, minute, first) of the windows that meet the rule; ``first`` is the number of their first slice.
+
+    Only coupon claims and clicks matter here.  They are folded per slice of 5 s,
+    the distance between windows, before slices are copied into their 60 windows.
+    """
+    coupon, click = F.col("evid") == F.lit(COUPON), F.col("evid") == F.lit(CLICK)
+    slices = (events.where((coupon & F.col("uid").isNotNull()) | click)
+              .groupBy("mid", event_slice(F.col("ts")).alias("slice"))
+              .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"), F.bool_or(click).alias("clicked")))
+    windows = (slices.select("mid", "uids", "clicked", F.explode(
+                   F.sequence(F.col("slice") - (SLICES - 1), F.col("slice"))).alias("first"))
+               .withColumn("minute", end_minute((F.col("first") + SLICES) * SLICE_MS))
+               .join(candidates, ["mid", "minute"], "left_semi"))
+    return (windows.groupBy("mid", "minute", "first")
+            .agg(F.array_distinct(F.flatten(F.collect_set("uids"))).alias("uids"), F.bool_or("clicked").alias("clicked"))
+            .where((F.size("uids") >= min_accounts) & ~F.col("clicked")).select("mid", "minute", "first"))
+
+
+def window_profiles(events: DataFrame, windows: DataFrame) -> DataFrame:
+    """The profiles (PROFILE_COLUMNS) of chosen windows; events outside them are not copied."""
+    slices = windows.select("mid", "first", F.explode(
+        F.sequence(F.col("first"), F.col("first") + (SLICES - 1))).alias("slice"))
+    start = F.col("first") * SLICE_MS
+    return (events.withColumn("slice", event_slice(F.col("ts"))).join(slices, ["mid", "slice"])
+            .groupBy("mid", "first").agg(*profile_aggregates())
+            .select(F.timestamp_millis(start).alias("window_start"), F.timestamp_millis(start + WINDOW_MS).alias("window_end"),
+                    "mid", "uids", "item_ids", "events", "clicked"))
+
+
 def alerting_windows(events: DataFrame, candidates: DataFrame, min_accounts: int = 4) -> DataFrame:
     """Windows ending in a candidate minute that meet the rule (PROFILE_COLUMNS)."""
-    needed = (events.withColumn("bucket", event_minute(F.col("ts")))
-              .join(needed_minutes(candidates), ["mid", "bucket"], "left_semi"))
-    profiles = device_window_profile(needed).withColumn(
-        "minute", end_minute(F.unix_millis("window_end")))
-    return (alert_windows(profiles.join(candidates, ["mid", "minute"], "left_semi"), min_accounts)
-            .select(*PROFILE_COLUMNS))
+    return window_profiles(events, qualifying_windows(events, candidates, min_accounts))
 
 
-def coupon_alert_windows_fast(events: DataFrame, min_accounts: int = 4) -> DataFrame:
-    """Qualifying windows of a set of events, profiling only windows that could qualify.
+def minute_alerts(events: DataFrame, candidates: DataFrame, min_accounts: int = 4) -> DataFrame:
+    """The alert of each candidate minute that has one (ALERT_COLUMNS).
 
-    The six columns the rule reads and the candidate minutes are each
-    computed once and written below the checkpoint folder, since the bound
-    and the windows both read them; the log is parsed once.
+    Events are collected for the latest window of a minute only, the one that is reported.
+    """
+    latest = (qualifying_windows(events, candidates, min_accounts)
+              .groupBy("mid", "minute").agg(F.max("first").alias("first")))
+    return throttle(window_profiles(events, latest))
+
+
+def _events_and_candidates(events: DataFrame, min_accounts: int) -> tuple[DataFrame, DataFrame]:
+    """The six columns the rule reads and the candidate minutes.
+
+    Each is computed once and written below the checkpoint folder, since several
+    steps read them; the log is parsed once.
     """
     slim = events.select("mid", "uid", "evid", "itemid", "log_id", "ts").checkpoint()
-    candidates = candidate_minutes(slim, min_accounts).checkpoint()
-    return alerting_windows(slim, candidates, min_accounts)
+    return slim, candidate_minutes(slim, min_accounts).checkpoint()
+
+
+def coupon_alert_windows_fast(events: DataFrame, min_accounts: int = 4) -> DataFrame:
+    """Qualifying windows of a set of events, profiling only those."""
+    return alerting_windows(*_events_and_candidates(events, min_accounts), min_accounts)

@@ -231,7 +231,7 @@ def start_coupon_alerts(spark: SparkSession, landed: str | DataFrame, root: str,
         # Both are read twice below; keep them for the rest of the batch.
         candidates = (alerts.candidate_minutes(stored, min_accounts)
                       .join(touched, ["mid", "minute"], "left_semi").persist())
-        fresh = alerts.throttle(alerts.alerting_windows(stored, candidates, min_accounts)).persist()
+        fresh = alerts.minute_alerts(stored, candidates, min_accounts).persist()
         gone = (touched.select(F.concat_ws("_", "mid", F.col("minute").cast("string")).alias("alert_id"), "mid")
                 .join(fresh.select("alert_id"), "alert_id", "left_anti")
                 .select("alert_id", "mid", F.lit(None).cast("array<string>").alias("uids"),
