@@ -13,6 +13,7 @@ layout element with such a name that is wrapped around the article itself.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -39,6 +40,7 @@ BLOCKS = frozenset("""
     section summary table tbody td tfoot th thead tr ul
 """.split())
 PARAGRAPHS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+INLINE = frozenset("button label".split())  # left out on their own, but words of a sentence in a paragraph
 BESIDE = PARAGRAPHS | {"section"}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,9 +58,10 @@ class _Page(HTMLParser):
         self.parent, self.tag, self.out = [0], ["html"], [False]
         self.names: list[set[str]] = [set()]  # those of UNWANTED that an element has
         self.open = [0]
+        self.inside: Counter[str] = Counter()  # open elements by tag
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.pieces: list[str] = []
-        self.linked = self.links = 0
+        self.linked = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
@@ -68,11 +71,23 @@ class _Page(HTMLParser):
         self.pieces, self.linked = [], 0
 
     def leave(self, position: int) -> None:
-        self.links -= sum(self.tag[e] == "a" for e in self.open[position:])
+        self.inside.subtract(self.tag[e] for e in self.open[position:])
         del self.open[position:]
 
+    def splits(self, tag: str) -> bool:
+        """Whether an element of this kind ends the text before it here."""
+        return tag in BLOCKS or tag in LEFT_OUT and not (tag in INLINE and any(self.inside[t] for t in PARAGRAPHS))
+
+    def unwanted_names(self, tag: str, known: dict[str, str | None]) -> set[str]:
+        words = " ".join(known.get(a) or "" for a in ("class", "id", "role")).lower().split()
+        parts = [set(_NAMES.findall(w)) for w in words]
+        if tag in PARAGRAPHS:  # a paragraph of social history is no social bar
+            parts = [p for p in parts if p <= UNWANTED]
+        names = set().union(*parts) & UNWANTED
+        return names - {"header", "masthead"} if self.inside["article"] else names
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS or tag in LEFT_OUT:
+        if self.splits(tag):
             self.end_block()
         for position in range(len(self.open) - 1, max(0, len(self.open) - 8), -1):
             known = self.tag[self.open[position]]
@@ -86,18 +101,18 @@ class _Page(HTMLParser):
         if tag in EMPTY:
             return
         known = dict(attrs)
-        names = set(_NAMES.findall(" ".join(known.get(a) or "" for a in ("class", "id", "role")).lower()))
-        names &= UNWANTED
-        out = tag in LEFT_OUT or "hidden" in known or tag not in BLOCKS and bool(names)
+        names = self.unwanted_names(tag, known)
+        left_out = tag in LEFT_OUT and self.splits(tag) and not (tag == "header" and self.inside["article"])
+        out = left_out or "hidden" in known or tag not in BLOCKS and bool(names)
         self.parent.append(self.open[-1])
         self.tag.append(tag)
         self.names.append(names)
         self.out.append(out or self.out[self.open[-1]])
         self.open.append(len(self.tag) - 1)
-        self.links += tag == "a"
+        self.inside[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS or tag in LEFT_OUT:
+        if self.splits(tag):
             self.end_block()
         for position in range(len(self.open) - 1, 0, -1):
             if self.tag[self.open[position]] == tag:
@@ -107,7 +122,7 @@ class _Page(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.out[self.open[-1]]:
             self.pieces.append(data)
-            if self.links:
+            if self.inside["a"]:
                 self.linked += len(data)
 
 
@@ -146,7 +161,9 @@ def _reads_like_text(text: str, linked: int) -> bool:
 def main_text(html: str) -> str:
     """The article's blocks, joined by empty lines; empty if there are none."""
     page = _Page()
-    page.feed(html)
+    # What follows the last > has no whole tag; the parser would look for the end of each one.
+    end = html.rfind(">") + 1
+    page.feed(html[:end] + html[end:].replace("<", "&lt;"))
     page.close()
     page.end_block()
     clutter = _clutter(page)

@@ -1,12 +1,13 @@
 """Pseudonyms for personal data that keep its format.
 
-Card and phone numbers, national numbers, IPv4 addresses and dates are permuted
-by a keyed Feistel network within the values of their own format: a card number
+Card, phone and bank account numbers, national numbers, IPv4 addresses, dates and
+the names in mail addresses are permuted by a keyed Feistel network within the values of their own format: a card number
 becomes another one with a right check digit, a date another date. Equal values
 get equal pseudonyms in every document, so links between documents survive, and
 whoever has no key cannot undo them. Numbers that fail their check (order
-numbers, impossible dates) are left alone. The name before the @ of a mail
-address becomes a keyed digest of the same length.
+numbers, impossible dates) are left alone. The name before the @ of a mail address
+keeps its length and its dots. Only names beyond 64 characters or with letters other
+than a-z, which have no permutation here, become a keyed digest.
 """
 
 from __future__ import annotations
@@ -21,10 +22,11 @@ DAYS = (189, 773)  # 400 years have 189 * 773 days
 FIRST_DAY = "1800-01-01"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+MAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]+@[A-Za-z0-9-]+\.[A-Za-z0-9.-]*[A-Za-z0-9-]"
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?![\d]|\.\d)"
-DATE = r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?!\d)"
+DATE = r"(?<!\d)(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}|(?<!\d\.)\d{2}\.\d{2}\.\d{4}(?!\.\d))(?!\d)"
 PHONE = r"(?<!\d)(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+INTERNATIONAL = r"(?<![\d+])\+[1-9](?:[ .-]?\d){7,14}(?!\d)"
 NATIONAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 
@@ -35,8 +37,10 @@ _GROUPED = (r"(?:\d{13,19}|(?!(?:[01]\d|20)\d\d[ -])\d{4}(?:[ -]\d{4}){3}|\d{4}[
 _CARD_START = (r"(?<!\d|\d{3}[ .)-]{1,2}\d{3}[ .-]|\d{2}/\d{2}/|\d{3}-\d{2}-)"
                rf"(?=({_GROUPED})(?![\p{{L}}\p{{N}}._%+-]*@))")
 _MARK = "\ufdd0"  # a code point that is never a character
+# Groups of four after the country and two check digits. A part of it may look like a card and have its mark.
+ACCOUNT = (rf"(?<![A-Za-z0-9])[A-Z]{{2}}{_MARK}?\d{{2}}(?: ?{_MARK}?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?(?![A-Za-z0-9])")
 MARKED_CARD = _MARK + _GROUPED.replace(r"[ -]\d", rf"[ -]{_MARK}?\d")
-PERSONAL = "|".join((MARKED_CARD, MAIL, ADDRESS, DATE, NATIONAL, PHONE, CARD))
+PERSONAL = "|".join((ACCOUNT, MARKED_CARD, MAIL, ADDRESS, DATE, NATIONAL, PHONE, INTERNATIONAL, CARD))
 
 
 def _permute(number: Column, left: int | Column, right: int | Column, key: str, kind: str) -> Column:
@@ -64,13 +68,31 @@ def _permute_digits(digits: Column, key: str, kind: str) -> Column:
     return F.lpad(permuted.cast("string"), F.length(digits), "0")
 
 
-def _refill(value: Column, digits: Column) -> Column:
-    """``value`` with its digits replaced by ``digits`` in order."""
+def _permute_text(text: Column, signs: str, key: str, kind: Column) -> Column:
+    """Another text of as many ``signs``; different texts of one length, up to 64, stay different."""
+    def shifted(half: Column, other: Column, step: Column) -> Column:
+        digest = F.sha2(F.concat_ws("|", F.lit(key), kind, step, other), 256)
+        shift = lambda i: F.conv(F.substr(digest, 2 * i + 1, F.lit(2)), 16, 10).cast("int")
+        place = lambda c, i: F.pmod(F.position(c, F.lit(signs)) - 1 + shift(i), F.lit(len(signs))) + 1
+        chars = F.filter(F.split(half, ""), lambda c: c != "")
+        return F.array_join(F.transform(chars, lambda c, i: F.substr(F.lit(signs), place(c, i), F.lit(1))), "")
+
+    def step(halves: Column, i: Column) -> Column:
+        even = i % 2 == 0
+        return F.struct(F.when(even, shifted(halves["l"], halves["r"], i)).otherwise(halves["l"]).alias("l"),
+                        F.when(even, halves["r"]).otherwise(shifted(halves["r"], halves["l"], i)).alias("r"))
+
+    middle = F.floor(F.length(text) / 2).cast("int")
+    start = F.struct(F.substr(text, F.lit(1), middle).alias("l"), F.substr(text, middle + 1).alias("r"))
+    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), start, step, lambda h: F.concat(h["l"], h["r"]))
+
+
+def _refill(value: Column, signs: Column, places: str = "[0-9]") -> Column:
+    """``value`` with its digits, or what else ``places`` matches, replaced by ``signs`` in order."""
     start = F.struct(F.lit("").alias("out"), F.lit(1).alias("at"))
-    is_digit = lambda c: c.between("0", "9")
     return F.aggregate(F.split(value, ""), start, lambda s, c: F.struct(
-        F.concat(s["out"], F.when(is_digit(c), F.substr(digits, s["at"], F.lit(1))).otherwise(c)).alias("out"),
-        (s["at"] + is_digit(c).cast("int")).alias("at")), lambda s: s["out"])
+        F.concat(s["out"], F.when(c.rlike(places), F.substr(signs, s["at"], F.lit(1))).otherwise(c)).alias("out"),
+        (s["at"] + c.rlike(places).cast("int")).alias("at")), lambda s: s["out"])
 
 
 def _luhn(digits: Column) -> Column:
@@ -105,7 +127,7 @@ def _address(value: Column, key: str) -> Column:
 
 def _date(value: Column, key: str) -> Column:
     result = value
-    for pattern in ("MM/dd/yyyy", "dd/MM/yyyy", "yyyy-MM-dd"):
+    for pattern in ("MM/dd/yyyy", "dd/MM/yyyy", "dd.MM.yyyy", "yyyy-MM-dd"):
         day = F.datediff(F.try_to_date(value, pattern), F.lit(FIRST_DAY)).cast("long")
         new = F.date_add(F.lit(FIRST_DAY).cast("date"), _permute(day, *DAYS, key, "date").cast("int"))
         result = F.when(day.between(0, DAYS[0] * DAYS[1] - 1), F.date_format(new, pattern)).otherwise(result)
@@ -113,22 +135,45 @@ def _date(value: Column, key: str) -> Column:
 
 
 def _mail(value: Column, key: str) -> Column:
-    name = F.substring_index(value, "@", 1)
+    name, host = F.substring_index(value, "@", 1), F.substring_index(value, "@", -1)
+    letters = F.regexp_replace(F.lower(name), "[^a-z0-9]", "")
+    permuted = _permute_text(letters, "abcdefghijklmnopqrstuvwxyz0123456789", key, F.concat(F.lit("mail|"), F.lower(host)))
     digest = F.translate(F.sha2(F.concat_ws("|", F.lit(key), F.lit("mail"), F.lower(value)), 256), "0123456789", "ghijklmnop")
-    return F.concat(F.rpad(digest, F.length(name), digest), F.lit("@"), F.substring_index(value, "@", -1))
+    plain = (F.length(name) <= 64) & name.rlike("^[A-Za-z0-9._%+-]+$")
+    return F.concat(F.when(plain, _refill(name, permuted, "[A-Za-z0-9]")).otherwise(F.rpad(digest, F.length(name), digest)), F.lit("@"), host)
+
+
+def _account(value: Column, key: str) -> Column:
+    """An international bank account number with other digits and the check digits that fit them."""
+    def rest(account: Column) -> Column:
+        moved = F.concat(F.substr(account, F.lit(5)), F.substr(account, F.lit(1), F.lit(4)))
+        number = lambda c: F.when(c.between("0", "9"), c.cast("int")).otherwise(F.ascii(c) - 55)
+        return F.aggregate(F.filter(F.split(moved, ""), lambda c: c != ""), F.lit(0),
+                           lambda r, c: (r * F.when(c.between("0", "9"), 10).otherwise(100) + number(c)) % 97)
+
+    account = F.replace(value, F.lit(" "), F.lit(""))
+    country, body = F.substr(account, F.lit(1), F.lit(2)), F.substr(account, F.lit(5))
+    digits = _permute_text(F.regexp_replace(body, "[^0-9]", ""), "0123456789", key, F.lit("account"))
+    check = F.lpad((98 - rest(F.concat(country, F.lit("00"), _refill(body, digits)))).cast("string"), 2, "0")
+    return F.when(rest(account) == 1, _refill(value, F.concat(check, digits))).otherwise(value)
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one personal value, or the value itself where it fails its check."""
     digits = F.regexp_replace(value, r"\D", "")
+    # Country codes have one to three digits; shorter numbers keep two.
+    local = F.when(F.length(digits) > 10, 10).otherwise(F.length(digits) - 2)
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (F.when(value.contains("@"), _mail(value, key))
+            .when(whole(ACCOUNT), _account(value, key))
             .when(whole(ADDRESS), _address(value, key))
             .when(whole(DATE), _date(value, key))
             .when(whole(NATIONAL), _refill(value, _permute_digits(digits, key, "national")))
             # A country code keeps its digits; the ten after it are permuted.
             .when(whole(PHONE), _refill(value, F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10),
                                                         _permute_digits(F.right(digits, F.lit(10)), key, "phone"))))
+            .when(whole(INTERNATIONAL), _refill(value, F.concat(F.substr(digits, F.lit(1), F.length(digits) - local),
+                                                                _permute_digits(F.right(digits, local), key, "phone"))))
             .otherwise(_card(value, key)))
 
 

@@ -173,6 +173,33 @@ def test_pseudonyms_are_distinct(spark):
     assert pseudonymize(cards, "k")[0].select("text").distinct().count() == 3000
 
 
+def test_mail_names_stay_distinct_and_long_ones_do_no_harm(spark):
+    # Addresses made up for the test.
+    names = [*"abcdefghijklmnopqrstuvwxyz", *(f"a.{i}" for i in range(200)), "A"]
+    odd = ["x@" + "a." * 500_000 + "com", "y" * 1_000_000 + "@example.com", "\u00e4nne@example.com", "__@example.com"]
+    docs = spark.createDataFrame(list(enumerate([f"{n}@example.com" for n in names] + odd)), DOCS)
+    new = [r.text for r in pseudonymize(docs, "key")[0].orderBy("doc_id").collect()]
+    mails = new[: len(names)]
+    assert len(set(mails)) == len(names) - 1 and mails[-1] == mails[0]
+    assert all(re.fullmatch(r"[a-z0-9]@example\.com|a?.\.[a-z0-9]{1,3}@example\.com", m) for m in mails)
+    assert [len(t) for t in new[len(names):]] == [len(t) for t in odd] and "\u00e4nne" not in new[-2]
+    assert pseudonymize(docs.limit(0), "key")[0].count() == 0
+
+
+def test_international_formats(spark):
+    # Numbers and dates made up for the test; the accounts are the usual printed examples.
+    texts = ["+44 20 7946 0958", "+442079460958", "12.03.2024", "version 1.12.03.2024", "32.13.2024", "GB29 NWBK 6016 1331 9268 19",
+             "GB29NWBK60161331926819", "DE89 3704 0044 0532 0130 00", "GB28 NWBK 6016 1331 9268 19"]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS + ", n_replaced int")
+    new = [r.text for r in pseudonymize(docs, "key")[0].orderBy("doc_id").collect()]
+    assert [a != b for a, b in zip(new, texts)] == [True, True, True, False, False, True, True, True, False]
+    assert new[0].replace(" ", "") == new[1] and new[5].replace(" ", "") == new[6] and new[0].startswith("+44 ")
+    for old, account in zip(texts[5:8], new[5:8]):
+        plain = account.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+        assert re.sub(r"\d", "0", account) == re.sub(r"\d", "0", old)
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var t="</p>";</script></head><body>
 <nav><ul><li><a href="/">Home, sweet, home</a></li></ul></nav><div class="cookie-notice"><p>We use cookies, many, many.</p></div>
 <div id="main"><h1>Head &amp; tail</h1><p>First, long   paragraph<br>with a <a href="x">link</a>, and more.<p><b>Second, one.
@@ -213,6 +240,21 @@ def test_main_text_beside_the_longest_part():
     assert main_text(f"<body><div>{sections}</div>") == "\n\n".join([*parts[2:-1], "Last", "The end."])
 
 
+def test_main_text_keeps_all_parts_of_an_article():
+    story = "<p>A paragraph, with commas, and some length to it.</p>" * 4
+    text = "\n\n".join(["A paragraph, with commas, and some length to it."] * 4)
+    for header in ("<header><h1>Title</h1></header>", '<div class="entry-header"><h1>Title</h1></div>'):
+        assert main_text(f"<body><header><p>Our site</p></header><article>{header}{story}</article>") == f"Title\n\n{text}"
+    history = '<p class="social-history">He smoked, once, long ago, and then gave it up.</p>'
+    assert main_text(f'<article>{story}{history}<p class="cookie-notice">We use cookies, too.</p></article>') == \
+        f"{text}\n\nHe smoked, once, long ago, and then gave it up."
+    assert main_text(f"<article>{story}<p>Press <button>OK</button> <label>now</label>.</p><button>Buy</button></article>") == f"{text}\n\nPress OK now."
+
+
+def test_main_text_of_a_long_page_without_whole_tags():
+    assert len(main_text('<a b="' * 200_000)) == 6 * 200_000
+
+
 def test_page_texts_return_every_row(spark):
     pages = spark.createDataFrame([(1, "u", PAGE), (2, None, None), (2, None, None)], "page_id long, url string, html string")
     assert sorted((r.page_id, len(r.text) > 0) for r in page_texts(pages).collect()) == [(1, True), (2, False), (2, False)]
