@@ -9,47 +9,98 @@ coupons and nothing was clicked.  Alerts are throttled to one per device
 and UTC minute of (window end - 1 ms): the latest-ending window wins, and
 its alert id is '<mid>_<epoch minute>'.
 
-Grouping by (device, window) spreads even a device sending a large share
-of all events over many keys, each bounded by what it sends in 300 s.
+Windows are worked out in blocks: 60 windows in a row, which start within
+300 s of each other. An event is copied to the one or two blocks whose windows
+hold it, not to 60 windows, and a (device, block) group is bounded by what the
+device sends in 600 s.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-WINDOW = "300 seconds"
-SLIDE = "5 seconds"
 COUPON = "coupon"
 CLICK = "clickItem"
 PROFILE_COLUMNS = ("window_start", "window_end", "mid", "uids", "item_ids", "events", "clicked")
 ALERT_COLUMNS = ("alert_id", "mid", "uids", "item_ids", "events", "ts")
 
 
-def event_time(ts_ms: Column) -> Column:
-    return F.timestamp_millis(ts_ms)
+WINDOW_MS = 300_000
+SLICE_MS = 5_000
+SLICES = WINDOW_MS // SLICE_MS
+SPAN_MINUTES = 5
+
+
+def event_slice(ts_ms: Column) -> Column:
+    """The number since the epoch of the 5-second slice that holds a time."""
+    return F.floor(ts_ms / SLICE_MS).cast("bigint")
+
+
+def block_of(first: Column) -> Column:
+    """The block of the window that starts with slice ``first``."""
+    return F.floor(first / SLICES).cast("bigint")
+
+
+def copied_to_blocks(events: DataFrame) -> DataFrame:
+    """The events with their ``slice``, once per ``block`` that has a window holding them."""
+    timed = events.withColumn("slice", event_slice(F.col("ts")))
+    return timed.withColumn("block", F.explode(
+        F.sequence(block_of(F.col("slice") - (SLICES - 1)), block_of(F.col("slice")))))
+
+
+def in_window(slice_: Column, first: Column) -> Column:
+    return (slice_ >= first) & (slice_ < first + SLICES)
+
+
+def values_in_window(found: Column, first: Column) -> Column:
+    """The distinct values of (slice, value) pairs that lie in a window."""
+    return F.array_distinct(F.transform(F.filter(found, lambda x: in_window(x["slice"], first)), lambda x: x["value"]))
+
+
+def claimed(name: str) -> Column:
+    """The (slice, value) pairs of a column of coupon claims."""
+    return F.collect_set(F.when((F.col("evid") == F.lit(COUPON)) & F.col(name).isNotNull(),
+                                F.struct("slice", F.col(name).alias("value"))))
+
 
+def clicks() -> Column:
+    """The slices with a click on an item."""
+    return F.collect_set(F.when(F.col("evid") == F.lit(CLICK), F.col("slice")))
 
-def profile_aggregates() -> list[Column]:
-    coupon = F.col("evid") == F.lit(COUPON)
-    return [
-        F.array_sort(F.collect_set(F.when(coupon, F.col("uid")))).alias("uids"),
-        F.array_sort(F.collect_set(F.when(coupon, F.col("itemid")))).alias("item_ids"),
+
+def block_events(copies: DataFrame) -> DataFrame:
+    """What the profiles of a block's windows are made of, one row per (mid, block)."""
+    # Dealt out first, events are grouped once; folding them before would sort them twice for nothing.
+    return (copies.repartition("mid", "block").groupBy("mid", "block").agg(
+        claimed("uid").alias("accounts"), claimed("itemid").alias("items"), clicks().alias("clicks"),
         # A set of (ts, log_id, evid): redelivered copies of a line count once.
-        F.transform(F.array_sort(F.collect_set(F.struct("ts", "log_id", "evid"))),
-                    lambda e: e["evid"]).alias("events"),
-        F.coalesce(F.bool_or(F.coalesce(F.col("evid") == F.lit(CLICK), F.lit(False))),
-                   F.lit(False)).alias("clicked"),
-    ]
+        F.array_sort(F.collect_set(F.struct("ts", "log_id", "evid"))).alias("sent"),
+        F.min("slice").alias("earliest"), F.max("slice").alias("latest")))
+
+
+def profiles_of(blocks: DataFrame, firsts: Column) -> DataFrame:
+    """The profiles (PROFILE_COLUMNS) of the windows that start with the slices ``firsts`` of each block."""
+    def profile(first: Column) -> Column:
+        start = first * SLICE_MS
+        sent = F.filter("sent", lambda e: (e["ts"] >= start) & (e["ts"] < start + WINDOW_MS))
+        return F.struct(
+            F.timestamp_millis(start).alias("window_start"), F.timestamp_millis(start + WINDOW_MS).alias("window_end"),
+            F.array_sort(values_in_window(F.col("accounts"), first)).alias("uids"),
+            F.array_sort(values_in_window(F.col("items"), first)).alias("item_ids"),
+            F.transform(sent, lambda e: e["evid"]).alias("events"),
+            F.exists("clicks", lambda c: in_window(c, first)).alias("clicked"))
+
+    return (blocks.select("mid", F.explode(F.transform(firsts, profile)).alias("w"))
+            .select(*["mid" if c == "mid" else f"w.{c}" for c in PROFILE_COLUMNS]))
 
 
 def device_window_profile(events: DataFrame, time_col: str = "ts") -> DataFrame:
     """One row per (mid, window) holding any of the device's events (PROFILE_COLUMNS)."""
-    slim = events.select("mid", "uid", "evid", "itemid", "log_id",
-                         F.col(time_col).alias("ts"), event_time(F.col(time_col)).alias("event_time"))
-    return (slim.groupBy(F.window("event_time", WINDOW, SLIDE).alias("w"), "mid")
-            .agg(*profile_aggregates())
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "mid", "uids", "item_ids", "events", "clicked"))
+    slim = events.select("mid", "uid", "evid", "itemid", "log_id", F.col(time_col).alias("ts"))
+    start = F.col("block") * SLICES
+    reached = F.sequence(F.greatest(start, F.col("earliest") - (SLICES - 1)),
+                         F.least(start + (SLICES - 1), F.col("latest")))
+    return profiles_of(block_events(copied_to_blocks(slim)), reached).where(F.size("events") > 0)
 
 
 def alert_windows(profiles: DataFrame, min_accounts: int = 4) -> DataFrame:
@@ -58,15 +109,18 @@ def alert_windows(profiles: DataFrame, min_accounts: int = 4) -> DataFrame:
 
 
 def throttle(windows: DataFrame) -> DataFrame:
-    """At most one alert per device and minute: the latest-ending window's (ALERT_COLUMNS)."""
+    """The latest-ending window of each device and minute: mid, minute, first.
+
+    Windows are told by their first slice, so this comes before their events are collected.
+    """
+    return windows.groupBy("mid", "minute").agg(F.max("first").alias("first"))
+
+
+def as_alerts(profiles: DataFrame) -> DataFrame:
+    """Profiles of throttled windows as alerts (ALERT_COLUMNS)."""
     end_ms = F.unix_millis("window_end")
-    minute = F.floor((end_ms - 1) / 60_000).cast("bigint")
-    keyed = windows.select("mid", minute.alias("minute"), (end_ms - 1).alias("ts"),
-                           "uids", "item_ids", "events")
-    last = (keyed.groupBy("mid", "minute")
-            .agg(F.max_by(F.struct("ts", "uids", "item_ids", "events"), "ts").alias("a")))
-    return last.select(F.concat_ws("_", "mid", F.col("minute").cast("string")).alias("alert_id"),
-                       "mid", "a.uids", "a.item_ids", "a.events", "a.ts")
+    return profiles.select(F.concat_ws("_", "mid", end_minute(end_ms).cast("string")).alias("alert_id"),
+                           "mid", "uids", "item_ids", "events", (end_ms - 1).alias("ts"))
 
 
 def coupon_alerts(events: DataFrame, min_accounts: int = 4, time_col: str = "ts") -> DataFrame:
@@ -77,24 +131,12 @@ def coupon_alerts(events: DataFrame, min_accounts: int = 4, time_col: str = "ts"
 
 # ------------------------------------------------------ candidate minutes
 #
-# Most windows cannot meet the rule, and spreading every event over its 60
-# windows would be the expensive step.  A window ending in minute m (of end - 1 ms)
+# Most windows cannot meet the rule.  A window ending in minute m (of end - 1 ms)
 # only holds events of minutes m-5 .. m, so if a device's coupon claims with
 # an account over those six minutes number fewer than ``min_accounts``, no
 # window of that minute can alert.  Only windows of candidate minutes are
 # looked at; the bound needs one cheap aggregation per (device, minute).
 
-WINDOW_MS = 300_000
-SLICE_MS = 5_000
-SLICES = WINDOW_MS // SLICE_MS
-SPAN_MINUTES = 5
-
-
-def event_slice(ts_ms: Column) -> Column:
-    """The number since the epoch of the 5-second slice that holds a time."""
-    return F.floor(ts_ms / SLICE_MS).cast("bigint")
-
-
 def event_minute(ts_ms: Column) -> Column:
     return F.floor(ts_ms / 60_000).cast("bigint")
 
@@ -124,31 +166,27 @@ def needed_minutes(candidates: DataFrame) -> DataFrame:
 def qualifying_windows(events: DataFrame, candidates: DataFrame, min_accounts: int = 4) -> DataFrame:
     """(mid, minute, first) of the windows that meet the rule; ``first`` is the number of their first slice.
 
-    Only coupon claims and clicks matter here.  They are folded per slice of 5 s,
-    the distance between windows, before slices are copied into their 60 windows.
+    Only coupon claims and clicks matter here.
     """
     coupon, click = F.col("evid") == F.lit(COUPON), F.col("evid") == F.lit(CLICK)
-    slices = (events.where((coupon & F.col("uid").isNotNull()) | click)
-              .groupBy("mid", event_slice(F.col("ts")).alias("slice"))
-              .agg(F.collect_set(F.when(coupon, F.col("uid"))).alias("uids"), F.bool_or(click).alias("clicked")))
-    windows = (slices.select("mid", "uids", "clicked", F.explode(
-                   F.sequence(F.col("slice") - (SLICES - 1), F.col("slice"))).alias("first"))
-               .withColumn("minute", end_minute((F.col("first") + SLICES) * SLICE_MS))
-               .join(candidates, ["mid", "minute"], "left_semi"))
-    return (windows.groupBy("mid", "minute", "first")
-            .agg(F.array_distinct(F.flatten(F.collect_set("uids"))).alias("uids"), F.bool_or("clicked").alias("clicked"))
-            .where((F.size("uids") >= min_accounts) & ~F.col("clicked")).select("mid", "minute", "first"))
+    blocks = (copied_to_blocks(events.where((coupon & F.col("uid").isNotNull()) | click).select("mid", "uid", "evid", "ts"))
+              .repartition("mid", "block").groupBy("mid", "block")
+              .agg(claimed("uid").alias("accounts"), clicks().alias("clicks"))
+              .where(F.size("accounts") >= min_accounts))
+    start = F.col("block") * SLICES
+    meets = lambda first: (~F.exists("clicks", lambda c: in_window(c, first))
+                           & (F.size(values_in_window(F.col("accounts"), first)) >= min_accounts))
+    return (blocks.select("mid", F.explode(F.filter(F.sequence(start, start + (SLICES - 1)), meets)).alias("first"))
+            .select("mid", end_minute((F.col("first") + SLICES) * SLICE_MS).alias("minute"), "first")
+            .join(candidates, ["mid", "minute"], "left_semi"))
 
 
 def window_profiles(events: DataFrame, windows: DataFrame) -> DataFrame:
-    """The profiles (PROFILE_COLUMNS) of chosen windows; events outside them are not copied."""
-    slices = windows.select("mid", "first", F.explode(
-        F.sequence(F.col("first"), F.col("first") + (SLICES - 1))).alias("slice"))
-    start = F.col("first") * SLICE_MS
-    return (events.withColumn("slice", event_slice(F.col("ts"))).join(slices, ["mid", "slice"])
-            .groupBy("mid", "first").agg(*profile_aggregates())
-            .select(F.timestamp_millis(start).alias("window_start"), F.timestamp_millis(start + WINDOW_MS).alias("window_end"),
-                    "mid", "uids", "item_ids", "events", "clicked"))
+    """The profiles (PROFILE_COLUMNS) of chosen windows; only events of their blocks are collected."""
+    windows = windows.checkpoint()  # read twice below
+    chosen = windows.groupBy("mid", block_of(F.col("first")).alias("block")).agg(F.collect_list("first").alias("firsts"))
+    copies = copied_to_blocks(events).join(chosen.select("mid", "block"), ["mid", "block"], "left_semi")
+    return profiles_of(block_events(copies).join(chosen, ["mid", "block"]), F.col("firsts"))
 
 
 def alerting_windows(events: DataFrame, candidates: DataFrame, min_accounts: int = 4) -> DataFrame:
@@ -161,9 +199,8 @@ def minute_alerts(events: DataFrame, candidates: DataFrame, min_accounts: int =
 
     Events are collected for the latest window of a minute only, the one that is reported.
     """
-    latest = (qualifying_windows(events, candidates, min_accounts)
-              .groupBy("mid", "minute").agg(F.max("first").alias("first")))
-    return throttle(window_profiles(events, latest))
+    latest = throttle(qualifying_windows(events, candidates, min_accounts))
+    return as_alerts(window_profiles(events, latest))
 
 
 def _events_and_candidates(events: DataFrame, min_accounts: int) -> tuple[DataFrame, DataFrame]:

@@ -65,3 +65,9 @@ def test_throttle_keeps_latest_window_of_the_minute(spark):
     for r in out:
         assert (r["ts"] + 1) % 5000 == 0
         assert r["alert_id"] == f"m1_{r['ts'] // 60000}"
+
+
+def test_an_event_is_copied_to_two_blocks_of_windows_at_most(spark):
+    rows = [(i, "m1", "u", "addCart", "3", T0 + i * 5000) for i in range(60)]
+    copies = alerts.copied_to_blocks(_events(spark, rows)).groupBy("log_id").count()
+    assert copies.agg(F.min("count"), F.max("count"), F.count("*")).first()[0:3] == (1, 2, 60)
