@@ -176,15 +176,14 @@ def hit_total(hits: DataFrame) -> DataFrame:
     return hits.agg(F.count("*").alias("total"))
 
 
-def report_figures(hits: DataFrame) -> list[Column]:
-    """Aggregates of one search's hits: total and the five shares of the report."""
-    total = F.count("*")
+def figure_counts() -> dict[str, Column]:
+    """What a report counts among lines: all of them, each age band and each gender."""
     age = F.col("user_age")
-    shares = [share_percent(F.count_if(_band(age, lo, hi)), total).alias(name)
-              for name, (_, lo, hi) in zip(("age_under_20", "age_20_29", "age_30_up"), AGE_BANDS)]
-    shares += [share_percent(F.count_if(F.col("user_gender") == F.lit(g)), total).alias(name)
-               for name, g in (("male_pct", "M"), ("female_pct", "F"))]
-    return [total.alias("total"), *shares]
+    counts = {"total": F.count("*")}
+    counts |= {name: F.count_if(_band(age, lo, hi))
+               for name, (_, lo, hi) in zip(("age_under_20", "age_20_29", "age_30_up"), AGE_BANDS)}
+    return counts | {name: F.count_if(F.col("user_gender") == F.lit(g))
+                     for name, g in (("male_pct", "M"), ("female_pct", "F"))}
 
 
 # ------------------------------------------------- many searches at once
@@ -197,53 +196,77 @@ def parse_requests(requests: DataFrame) -> DataFrame:
                            F.col("startpage").alias("page"), "size")
 
 
-def answer_requests(sales: DataFrame, requests: DataFrame) -> DataFrame:
-    """The sale report of every request in one batch.
+def title_hits(sales: DataFrame, searches: DataFrame) -> DataFrame:
+    """The product names that each search finds on its day, with their score and figure counts.
 
-    Candidates come from an equi-join on (day, the request's rarest keyword
-    token); containment of all tokens is then checked on the candidate.
-    Only rows holding the rarest token meet a request, so a common word in a
-    keyword does not multiply the join.  Scores use the whole table's
-    statistics; pages keep the top page*size rows per request, with the
-    partial per-task limit bounded by the largest page asked for.
+    ``searches`` has ``search`` (its number), ``day`` and the words ``q``.
+    Lines of one name and day are counted first, as they hit and score alike.
+    Candidates come from an equi-join on (day, the search's rarest word);
+    containment of all words is then checked on the candidate, so a common
+    word does not multiply the join. Scores use the whole table's statistics.
     """
     n, avglen = corpus_stats(sales)
-    reqs = parse_requests(requests)
-    req_terms = reqs.select("req_id", F.explode("q").alias("token"))
-    dfs = document_frequencies(sales, req_terms)
-    per_req = (req_terms.join(dfs, "token", "left")
-               .groupBy("req_id").agg(
-                   F.map_from_entries(F.collect_list(F.struct("token", F.coalesce("df", F.lit(0)))))
-                   .alias("df_map"),
-                   F.min_by("token", F.struct(F.coalesce("df", F.lit(0)), "token")).alias("rarest")))
-    live = (reqs.join(per_req, "req_id")
-            .where(F.col("day").isNotNull() & (F.size("q") > 0)))
-
-    # Only sale rows of requested days are tokenized and spread per token.
-    days = live.select(F.col("day").alias("dt")).distinct()
-    docs = (with_tokens(sales.join(days, "dt", "left_semi"))
-            .select("order_detail_id", "dt", "tokens", "user_age", "user_gender",
-                    F.explode(F.array_distinct("tokens")).alias("token")))
-    hits = (live.join(docs, (F.col("day") == F.col("dt")) & (F.col("rarest") == F.col("token")))
+    terms = searches.select("search", F.explode("q").alias("token"))
+    known = F.struct("token", F.coalesce("df", F.lit(0)).alias("df"))
+    per_search = (terms.join(document_frequencies(sales, terms), "token", "left").groupBy("search").agg(
+        F.map_from_entries(F.collect_list(known)).alias("df_map"),
+        F.min_by("token", F.struct(F.coalesce("df", F.lit(0)), "token")).alias("rarest")))
+    days = searches.select(F.col("day").alias("dt")).distinct()
+    counts = figure_counts()
+    titles = (with_tokens(sales.join(days, "dt", "left_semi").groupBy("dt", "sku_name")
+                          .agg(*[c.alias(name) for name, c in counts.items()]))
+              .withColumn("token", F.explode(F.array_distinct("tokens"))))
+    return (searches.join(per_search, "search")
+            .join(titles, (F.col("day") == F.col("dt")) & (F.col("rarest") == F.col("token")))
             .where(contains_all(F.col("q"), F.col("tokens")))
-            .withColumn("score", bm25(F.col("q"), F.col("tokens"), F.col("df_map"), n, avglen)))
+            .select("search", "dt", "sku_name", bm25(F.col("q"), F.col("tokens"), F.col("df_map"), n, avglen).alias("score"),
+                    *counts))
+
+
+def ranked_lines(sales: DataFrame, hits: DataFrame, depths: DataFrame) -> DataFrame:
+    """The first ``depth`` lines of each search by score, then order_detail_id: search, rank, order_detail_id.
+
+    ``hits`` are names as of ``title_hits``. How many lines score higher is known
+    from their counts, so of a name only the lines that can come up are ranked.
+    """
+    most = int(depths.agg(F.max("depth")).first()[0] or 0)
+    by_score, tied = Window.partitionBy("search").orderBy(F.desc("score")), Window.partitionBy("search", "score")
+    ahead = (hits.select("search", "dt", "sku_name", "score",
+                         (F.sum("total").over(by_score) - F.sum("total").over(tied)).alias("ahead"))
+             .join(depths, "search").where(F.col("ahead") < F.col("depth")))
+    numbered = (sales.select("dt", "sku_name", "order_detail_id", F.row_number().over(
+        Window.partitionBy("dt", "sku_name").orderBy("order_detail_id")).alias("nth")).where(F.col("nth") <= most))
+    lines = ahead.join(numbered, ["dt", "sku_name"]).where(F.col("nth") <= F.col("depth") - F.col("ahead"))
+    rank = F.col("ahead") + F.row_number().over(tied.orderBy("order_detail_id"))
+    return lines.withColumn("rank", rank).where(F.col("rank") <= F.col("depth")).select("search", "rank", "order_detail_id")
 
-    figures = hits.groupBy("req_id").agg(*report_figures(hits))
 
-    max_rank = reqs.agg(F.max(F.when(F.col("page") >= 1, F.col("page") * F.col("size")))).first()[0]
-    order = Window.partitionBy("req_id").orderBy(F.desc("score"), F.asc("order_detail_id"))
-    ranked = hits.withColumn("rank", F.row_number().over(order))
-    in_page = ((F.col("page") >= 1)
-               & (F.col("rank") > (F.col("page") - 1) * F.col("size"))
-               & (F.col("rank") <= F.col("page") * F.col("size")))
-    pages = (ranked.where((F.col("rank") <= F.lit(int(max_rank or 0))) & in_page)
+def answer_requests(sales: DataFrame, requests: DataFrame) -> DataFrame:
+    """The sale report of every request in one batch.
+
+    Requests for the same day and words are one search, which is answered once
+    and as deep as the last page asked for; each request then takes its page.
+    """
+    reqs = (parse_requests(requests).where(F.col("day").isNotNull() & (F.size("q") > 0))
+            .withColumn("q", F.array_sort("q")))
+    last = F.when(F.col("page") >= 1, F.col("page").cast("bigint") * F.col("size"))
+    searches = reqs.groupBy("day", "q").agg(F.min("req_id").alias("search"), F.max(last).alias("depth")).checkpoint()
+    asked = reqs.join(searches.drop("depth"), ["day", "q"]).select("req_id", "search", "page", "size")
+    hits = title_hits(sales, searches.drop("depth")).checkpoint()
+
+    sums = hits.groupBy("search").agg(*[F.sum(name).alias(name) for name in figure_counts()])
+    shares = [name for name in figure_counts() if name != "total"]
+    figures = asked.join(sums, "search").select(
+        "req_id", "total", *[share_percent(F.col(name), F.col("total")).alias(name) for name in shares])
+
+    first = (F.col("page").cast("bigint") - 1) * F.col("size")
+    pages = (asked.where(F.col("page") >= 1).join(ranked_lines(sales, hits, searches.select("search", "depth")), "search")
+             .where((F.col("rank") > first) & (F.col("rank") <= first + F.col("size")))
              .groupBy("req_id")
              .agg(F.array_sort(F.collect_list(F.struct("rank", "order_detail_id"))).alias("p"))
              .select("req_id", F.transform("p", lambda x: x["order_detail_id"]).alias("page_ids")))
 
-    zero = F.lit(0.0)
     return (requests.select("req_id").join(figures, "req_id", "left").join(pages, "req_id", "left")
             .select("req_id", F.coalesce("total", F.lit(0)).cast("bigint").alias("total"),
-                    *[F.coalesce(c, zero).alias(c) for c in
-                      ("age_under_20", "age_20_29", "age_30_up", "male_pct", "female_pct")],
+                    *[F.coalesce(c, F.lit(0.0)).alias(c) for c in shares],
                     F.coalesce("page_ids", F.array().cast("array<string>")).alias("page_ids")))

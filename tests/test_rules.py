@@ -304,3 +304,14 @@ def test_numbers_that_json_lacks_and_nested_repeated_keys(spark):
     assert [r.reason for r in logs.log_rejects(lines).orderBy("log_id").collect()] == ["bad_json", "bad_json"]
     message = logs.stamped_messages(logs.usable_logs(lines)).first()
     assert message.value == '{"type":"startup","mid":"m","ts":5,"n":{"a":1,"a":2},"ts":1709510400000}'
+
+
+def test_lines_of_one_product_are_one_hit_and_pages_mix_equal_scores(spark):
+    rows = [(f"{i:02}", ["red widget", "big widget"][i % 2], DAY, "u", None, "M", 30) for i in range(40)]
+    s = _sales(spark, rows)
+    searches = spark.createDataFrame([(1, DAY, ["widget"])], "search bigint, day date, q array<string>")
+    assert [r["total"] for r in search.title_hits(s, searches).collect()] == [20, 20]
+    reqs = spark.createDataFrame([(i, "2024-03-10", "widget", i, 15) for i in (1, 2, 3)],
+                                 "req_id bigint, dt string, keyword string, startpage int, size int")
+    pages = {r["req_id"]: r["page_ids"] for r in search.answer_requests(s, reqs).collect()}
+    assert pages[1] + pages[2] + pages[3] == [f"{i:02}" for i in range(40)]
