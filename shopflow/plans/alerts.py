@@ -94,7 +94,7 @@ WHERE rn = 1
 
 def alert_daily_counts(spark: SparkSession, base_dir: str, min_accounts: int = MIN) -> DataFrame:
     """Per UTC day of the alert time: alerts raised, devices alerted and accounts involved."""
-    raised = alerts.coupon_alerts(inputs.events(spark, base_dir), min_accounts)
+    raised = alerts.coupon_alerts(inputs.events(spark, base_dir, dedup=False), min_accounts)
     return (raised.select(utc_date_of_ms(F.col("ts")).alias("alert_date"), "alert_id", "mid",
                           F.explode("uids").alias("uid"))
             .groupBy("alert_date").agg(F.count_distinct("alert_id").alias("alerts"),

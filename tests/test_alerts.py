@@ -71,3 +71,12 @@ def test_an_event_is_copied_to_two_blocks_of_windows_at_most(spark):
     rows = [(i, "m1", "u", "addCart", "3", T0 + i * 5000) for i in range(60)]
     copies = alerts.copied_to_blocks(_events(spark, rows)).groupBy("log_id").count()
     assert copies.agg(F.min("count"), F.max("count"), F.count("*")).first()[0:3] == (1, 2, 60)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_minutes_are_settled_before_events_are_collected(spark):
+    rows = [(i, "m1", str(i), "coupon", None, T0 + i * 1000) for i in range(4)]
+    assert "max_by" not in _plan(alerts.coupon_alerts(_events(spark, rows)))
