@@ -37,8 +37,7 @@ def alert_processing_time(spark: SparkSession, base_dir: str, min_accounts: int
     events = (usable.where(F.col("topic") == F.lit(logs.EVENT))
               .select("log_id", F.col("f.mid").alias("mid"), F.col("f.uid").alias("uid"),
                       F.col("f.evid").alias("evid"), F.col("f.itemid").alias("itemid"),
-                      F.unix_millis("landed_at").alias("arrival_ms"))
-              .distinct())
+                      F.unix_millis("landed_at").alias("arrival_ms")))
     return alerts.coupon_alerts(events, min_accounts, time_col="arrival_ms")
 
 

@@ -80,3 +80,14 @@ def _plan(df):
 def test_minutes_are_settled_before_events_are_collected(spark):
     rows = [(i, "m1", str(i), "coupon", None, T0 + i * 1000) for i in range(4)]
     assert "max_by" not in _plan(alerts.coupon_alerts(_events(spark, rows)))
+
+
+@pytest.mark.parametrize("job", [alert_jobs.alert_processing_time])
+def test_a_line_delivered_twice_counts_once(spark, tmp_path, job):
+    body = '{{"type": "event", "mid": "m1", "uid": "{}", "evid": "coupon", "itemid": 7}}'
+    lines = spark.createDataFrame([(i, body.format(i)) for i in range(4)], "log_id bigint, body string").select(
+        "log_id", F.timestamp_millis(F.lit(T0)).alias("received_at"), F.timestamp_millis(F.lit(T0)).alias("landed_at"), "body")
+    lines.write.parquet(f"{tmp_path}/once/app_log.parquet")
+    lines.union(lines).write.parquet(f"{tmp_path}/twice/app_log.parquet")
+    once, twice = (sorted(map(str, job(spark, f"{tmp_path}/{name}").collect())) for name in ("once", "twice"))
+    assert once and once == twice
