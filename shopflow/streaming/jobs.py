@@ -131,11 +131,13 @@ def start_log_collect(spark: SparkSession, landed: str | DataFrame, root: str, c
         tables.collected.write_batch(usable.select(
             "log_id", "topic", F.col("f.mid").alias("mid"), F.col("f.uid").alias("uid"), "ts", "log_date"),
             batch_id)
-        messages = logs.stamped_messages(usable)
-        tables.topics.write_batch(messages, batch_id)
+        tables.topics.write_batch(logs.stamped_messages(usable), batch_id)
+        # The archive takes the messages as written, so they are made once.
+        messages = (spark.read.schema(tables.topics.schema).parquet(tables.topics.batch_path(batch_id))
+                    .select("log_id", utc_date_of_ms(F.col("ts")).alias("log_date"), "value"))
         # Copies of a line have its date, so only the batch's own days can hold them.
-        days = [r[0] for r in usable.select("log_date").distinct().collect()]
-        archived = (tables.collected.raw(batch.sparkSession, before_batch=batch_id)
+        days = [r[0] for r in messages.select("log_date").distinct().collect()]
+        archived = (tables.collected.raw(spark, before_batch=batch_id)
                     .where(F.col("log_date").isin(days)).select("log_id"))
         (messages.dropDuplicates(["log_id"]).join(archived, "log_id", "left_anti")
          .select("log_date", "value").write.mode("overwrite").partitionBy("log_date")

@@ -306,6 +306,12 @@ def test_numbers_that_json_lacks_and_nested_repeated_keys(spark):
     assert message.value == '{"type":"startup","mid":"m","ts":5,"n":{"a":1,"a":2},"ts":1709510400000}'
 
 
+def test_a_line_is_parsed_once_for_its_message(spark):
+    lines = logs.usable_logs(_logs(spark, ['{"type": "event", "mid": "m", "a": 1, "a": 2}']))
+    plan = logs.stamped_messages(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(MapType") == 1
+
+
 def test_lines_of_one_product_are_one_hit_and_pages_mix_equal_scores(spark):
     rows = [(f"{i:02}", ["red widget", "big widget"][i % 2], DAY, "u", None, "M", 30) for i in range(40)]
     s = _sales(spark, rows)
