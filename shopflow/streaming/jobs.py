@@ -194,11 +194,11 @@ def start_coupon_alerts(spark: SparkSession, landed: str | DataFrame, root: str,
     """Coupon-abuse alerts, upserted by alert id as windows change.
 
     No streaming state is kept.  Each micro-batch stores its events (six
-    columns, partitioned by day), finds the (device, minute) keys whose
-    windows its events fall in, rebuilds the windows of the keys that could
-    qualify from the stored events of the surrounding minutes, and upserts
-    those minutes' alerts; a touched minute without a qualifying window (for
-    example after a late click) is deleted from the index.  Late lines are
+    columns, partitioned by day), finds the (device, minute) keys that could
+    qualify among those whose windows its events fall in, rebuilds their
+    windows from the stored events of the surrounding minutes, and upserts
+    those minutes' alerts; a stored alert whose minute has no qualifying window
+    any more (for example after a late click) is deleted from the index.  Late lines are
     applied whenever they land, and copies of a line count once because
     window profiles hold sets.
     """
@@ -212,39 +212,38 @@ def start_coupon_alerts(spark: SparkSession, landed: str | DataFrame, root: str,
          .withColumn("event_date", utc_date_of_ms(F.col("ts")))
          .write.mode("overwrite").partitionBy("event_date").parquet(slice_path))
         # Later steps read the written slice back instead of parsing the batch again.
-        new = spark.read.parquet(slice_path)
-        touched = (new.select("mid", F.explode(F.sequence(
-            alerts.event_minute(F.col("ts")), alerts.event_minute(F.col("ts")) + alerts.SPAN_MINUTES))
-            .alias("minute")).distinct())
-        touched = touched.checkpoint()
-        span = touched.agg(F.min("minute"), F.max("minute")).first()
+        new = (spark.read.parquet(slice_path).select("mid", alerts.event_minute(F.col("ts")).alias("bucket"))
+               .distinct().checkpoint())
+        span = new.agg(F.min("bucket"), F.max("bucket")).first()
         if span[0] is None:
             return
         lo = (span[0] - alerts.SPAN_MINUTES) * 60_000
-        hi = (span[1] + 1) * 60_000
+        hi = (span[1] + alerts.SPAN_MINUTES + 1) * 60_000
         stored = (spark.read.parquet(events_path)
                   .where((F.col("event_date") >= utc_date_of_ms(F.lit(lo)))
                          & (F.col("event_date") <= utc_date_of_ms(F.lit(hi)))
                          & (F.col("ts") >= lo) & (F.col("ts") < hi))
-                  .select(*slim_cols)
-                  .withColumn("bucket", alerts.event_minute(F.col("ts")))
-                  .join(alerts.needed_minutes(touched), ["mid", "bucket"], "left_semi")
-                  .drop("bucket"))
-        # Both are read twice below; keep them for the rest of the batch.
-        candidates = (alerts.candidate_minutes(stored, min_accounts)
-                      .join(touched, ["mid", "minute"], "left_semi").persist())
-        fresh = alerts.minute_alerts(stored, candidates, min_accounts).persist()
-        gone = (touched.select(F.concat_ws("_", "mid", F.col("minute").cast("string")).alias("alert_id"), "mid")
-                .join(fresh.select("alert_id"), "alert_id", "left_anti")
-                .select("alert_id", "mid", F.lit(None).cast("array<string>").alias("uids"),
-                        F.lit(None).cast("array<string>").alias("item_ids"),
-                        F.lit(None).cast("array<string>").alias("events"),
-                        F.lit(None).cast("bigint").alias("ts"), F.lit(True).alias(DELETED_COL)))
-        index.write_batch(fresh.withColumn(DELETED_COL, F.lit(False)).unionByName(gone), batch_id)
-        fresh.unpersist()
-        candidates.unpersist()
-
-    return _start(stream, checkpoint, _persisted(write), trigger, partitions=partitions)
+                  .select(*slim_cols))
+
+        def touched(minutes: DataFrame) -> DataFrame:
+            """The (mid, minute) keys whose windows hold events of this batch."""
+            return (minutes.withColumn("bucket", F.explode(F.sequence(F.col("minute") - alerts.SPAN_MINUTES, F.col("minute"))))
+                    .join(new, ["mid", "bucket"], "left_semi").select("mid", "minute").distinct())
+
+        candidates = touched(alerts.candidate_minutes(stored, min_accounts)).checkpoint()
+        needed = (stored.withColumn("bucket", alerts.event_minute(F.col("ts")))
+                  .join(alerts.needed_minutes(candidates), ["mid", "bucket"], "left_semi").drop("bucket").checkpoint())
+        fresh = alerts.minute_alerts(needed, candidates, min_accounts).withColumn(DELETED_COL, F.lit(False))
+        if batch_id:
+            fresh = fresh.checkpoint()
+            known = (index.read(spark, before_batch=batch_id).where((F.col("ts") >= lo) & (F.col("ts") < hi))
+                     .select("mid", alerts.event_minute(F.col("ts")).alias("minute")))
+            gone = (touched(known).select(F.concat_ws("_", "mid", F.col("minute").cast("string")).alias("alert_id"), "mid")
+                    .join(fresh.select("alert_id"), "alert_id", "left_anti").withColumn(DELETED_COL, F.lit(True)))
+            fresh = fresh.unionByName(gone, allowMissingColumns=True)
+        index.write_batch(fresh, batch_id)
+
+    return _start(stream, checkpoint, lambda batch, batch_id: write(spread(batch), batch_id), trigger, partitions=partitions)
 
 
 # ---------------------------------------------------------- change routing

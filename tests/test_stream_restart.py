@@ -1,12 +1,15 @@
 """Live jobs stopped and resumed from their checkpoints lose and repeat nothing."""
 
+import json
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from conftest import spark_rows
 from shopflow.plans import activity as act_jobs, alerts as alert_jobs, changes
+from shopflow.sources.schemas import APP_LOG_DDL
 from shopflow.sources.tables import table_path
 from shopflow.streaming import jobs
 from shopflow.streaming.sinks import KeyedTable
@@ -64,6 +67,25 @@ def test_alerts_resume_and_apply_late_lines(spark, odd_dir):
     assert _rows(got) == _rows(want.select(*got.columns))
 
 
+def test_only_stored_alerts_are_deleted(spark):
+    """Made-up lines: four accounts claim coupons on one device, another device only looks around; a click comes late."""
+    landed, root, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("landed-", "out-", "ckpt-"))
+    at = datetime(2024, 5, 1, 12)
+
+    def land(*lines):
+        rows = [(i, at, at, "c1", json.dumps({"type": "event", "mid": mid, "uid": uid, "evid": evid, "itemid": "7"}))
+                for i, mid, uid, evid in lines]
+        spark.createDataFrame(rows, APP_LOG_DDL).coalesce(1).write.mode("append").parquet(landed)
+        jobs.start_coupon_alerts(spark, landed, root, ckpt, 4, None).awaitTermination()
+        return jobs.alert_tables(spark, root)[1]
+
+    index = land(*[(i, "m1", str(i), "coupon") for i in range(4)], (4, "m2", "9", "addCart"))
+    alerts = index.read(spark).count()
+    assert alerts > 0 and index.raw(spark).count() == alerts
+    index = land((5, "m1", "0", "clickItem"), (6, "m2", "9", "clickItem"))
+    assert index.read(spark).count() == 0 and index.raw(spark).where("_deleted").count() == alerts
+
+
 def test_orders_and_hourly_revenue_resume(spark, odd_dir):
     root = _replay_in_two_runs(spark, table_path(odd_dir, "db_changelog"), "arrival_ts",
                                lambda l, r, c: jobs.start_orders(spark, l, r, c, None))
