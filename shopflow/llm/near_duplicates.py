@@ -11,8 +11,9 @@ Groups of copies, however large, are never expanded into pairs:
 2. Each node is compared with one node it shares buckets with, the smallest of
    such a bucket, and links that hold are joined into components.
 3. A bucket whose nodes are in one component is finished. In any other bucket,
-   nodes outside its largest component are compared with the nodes of other
-   components there, so a link that step 2 missed is still found.
+   nodes outside its largest component ask for links that step 2 missed. They
+   are sent to that component, not to each of its nodes: an inverted index over
+   shingles tells how many each node there shares with the one that asks.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +36,7 @@ SIMILARITY = 80  # per cent
 LEAST_AGREEMENT = 0.62
 
 TEXTS_AT_ONCE = 64
+SHINGLES_AT_ONCE = 2**18  # about as many are indexed, and ask, in one group
 _SLICE = 4096  # shingles hashed at once, which bounds memory for long texts
 
 
@@ -121,6 +123,12 @@ def _agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.select(["a", "b"]).filter(pa.array(close))
 
 
+def _sets(texts: DataFrame, asked: DataFrame, words: int) -> DataFrame:
+    """The shingles of the texts whose ``node`` is in ``asked``."""
+    schema = T.StructType([texts.schema["node"], T.StructField("shingles", T.ArrayType(T.LongType()))])
+    return texts.join(asked, "node", "left_semi").mapInArrow(lambda b: _shingles(b, words), schema)
+
+
 def _confirmed(pairs: DataFrame, signed: DataFrame, texts: DataFrame, words: int, scratch: Scratch, name: str) -> DataFrame:
     """The pairs (``a``, ``b``) whose shingle sets reach the similarity.
 
@@ -135,8 +143,7 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, texts: DataFrame, words: int
     close = scratch.write(joined(pairs.select("a", "b"), signed, "signature")
                           .select("a", "b", "left_signature", "right_signature").mapInArrow(_agree, ends), f"{name}_close")
     asked = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    schema = T.StructType([texts.schema["node"], T.StructField("shingles", T.ArrayType(T.LongType()))])
-    sets = scratch.write(texts.join(asked, "node", "left_semi").mapInArrow(lambda b: _shingles(b, words), schema), f"{name}_sets")
+    sets = scratch.write(_sets(texts, asked, words), f"{name}_sets")
     both = F.size(F.array_intersect("left_shingles", "right_shingles"))
     union = F.size("left_shingles") + F.size("right_shingles") - both
     links = scratch.write(joined(close, sets, "shingles").where(100 * both >= SIMILARITY * union).select("a", "b"), name)
@@ -144,8 +151,59 @@ def _confirmed(pairs: DataFrame, signed: DataFrame, texts: DataFrame, words: int
     return links
 
 
-def _similar_size(a: Column, b: Column) -> Column:
-    return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
+def _linked_components(rows: pa.Table) -> pa.Table:
+    """Pairs of components with a link between a row that ``asks`` and one that doesn't, as few as join them all."""
+    rows = rows.combine_chunks()
+    asks = rows["asks"].to_numpy()
+    components = rows["component"].combine_chunks().dictionary_encode()
+    names, component = components.dictionary, components.indices.to_numpy()
+    sets = rows["shingles"].combine_chunks()
+    start, shingles = sets.offsets.to_numpy(), sets.values.to_numpy()
+    size = np.diff(start)
+    owner = np.repeat(np.arange(len(size)), size)
+    indexed = ~asks[owner]
+    order = np.argsort(shingles[indexed], kind="stable")
+    postings, owner = shingles[indexed][order], owner[indexed][order]
+    joined, links = np.arange(len(names)), []
+    for row in np.flatnonzero(asks):
+        own = shingles[start[row] : start[row + 1]]
+        first, many = np.searchsorted(postings, own), np.searchsorted(postings, own, "right")
+        many -= first
+        ends = np.cumsum(many)
+        found = owner[np.arange(ends[-1]) + np.repeat(first - ends + many, many)]
+        both = np.bincount(found, minlength=len(size))
+        similar = component[(both > 0) & (100 * both >= SIMILARITY * (size + len(own) - both))]
+        for other in np.unique(similar):
+            here, there = joined[component[row]], joined[other]
+            if here != there:
+                links.append((component[row], other))
+                joined[joined == there] = here
+    ends = np.array(links, np.int64).reshape(-1, 2)
+    return pa.table({"a": names.take(pa.array(ends[:, 0])), "b": names.take(pa.array(ends[:, 1]))})
+
+
+def _missed_links(placed: DataFrame, texts: DataFrame, words: int, scratch: Scratch) -> DataFrame:
+    """Links (``a``, ``b``) between the components that share a bucket in ``placed``."""
+    largest = (placed.groupBy("bucket", "component").count()
+               .groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("components"))
+               .where("components > 1").select("bucket", F.col("top.component").alias("main")))
+    near = scratch.write(placed.join(largest, "bucket").select("main", "node", "n", "component").distinct(), "near")
+    sets = scratch.write(_sets(texts, near.select("node").distinct(), words), "near_sets")
+
+    # A large group is cut into parts: each indexed part meets each part of those that ask.
+    outside = F.col("component") != F.col("main")
+    parts = lambda n: F.ceil(F.coalesce(n, F.lit(0)) / SHINGLES_AT_ONCE).cast("int")
+    groups = near.groupBy("main").agg(parts(F.sum("n")).alias("indexed"), parts(F.sum(F.when(outside, F.col("n")))).alias("asking"))
+    part = lambda of: F.pmod(F.xxhash64("node"), F.col(of)).cast("int")
+    every = lambda of: F.explode(F.sequence(F.lit(0), F.col(of) - 1))
+    near = near.join(groups, "main")
+    roles = (near.select("main", "node", "component", F.lit(False).alias("asks"), part("indexed").alias("i"), every("asking").alias("j"))
+             .union(near.where(outside).select("main", "node", "component", F.lit(True), every("indexed"), part("asking"))))
+    ends = T.StructType([T.StructField(c, placed.schema["node"].dataType) for c in ("a", "b")])
+    links = scratch.write(roles.join(sets, "node").select("main", "i", "j", "component", "asks", "shingles")
+                          .groupBy("main", "i", "j").applyInArrow(_linked_components, ends), "more_links")
+    scratch.drop("near", "near_sets")
+    return links
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,17 +244,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, id_col: str = "doc_
               .select("bucket", "node", "n", F.coalesce("component", "node").alias("component")))
     placed = scratch.write(placed, "placed")
     scratch.drop("members")
-    largest = (placed.groupBy("bucket", "component").count()
-               .groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("top"), F.count("*").alias("components"))
-               .where("components > 1").select("bucket", F.col("top.component").alias("main")))
-    open_buckets = placed.join(largest, "bucket")
-    outside = open_buckets.where("component <> main").select(
-        "bucket", F.col("node").alias("a"), F.col("n").alias("a_n"), F.col("component").alias("a_component"))
-    rest = (outside.join(open_buckets, "bucket")
-            .where((F.col("a_component") != F.col("component")) & _similar_size(F.col("a_n"), F.col("n"))
-                   & ((F.col("component") == F.col("main")) | (F.col("a") < F.col("node"))))
-            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct())
-    more = _confirmed(rest, signed, texts, shingle_words, scratch, "more_links")
+    more = _missed_links(placed, texts, shingle_words, scratch)
     components = connected_components(
         found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), scratch, "components")
 

@@ -5,6 +5,9 @@ import random
 import re
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
+from shopflow.llm import near_duplicates as near
 from shopflow.operators.components import connected_components
 from shopflow.llm.exact_duplicates import drop_exact_duplicates, exact_duplicates
 from shopflow.llm.mixing import mix_sources, sample_counts, source_targets
@@ -68,6 +71,21 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert found == {(i, len(s), component[i], component[i] == i) for i, s in sets.items()}
 
 
+def test_links_within_a_bucket_are_found_without_pairs_of_texts(spark, monkeypatch):
+    """Texts that share a bucket but no component yet are compared in parts, with few links as the result."""
+    monkeypatch.setattr(near, "SHINGLES_AT_ONCE", 200)
+    texts = spark.createDataFrame([(i, t) for i, t, *_ in _varied(8) if t and t.strip()], "node long, text string")
+    placed = texts.select(F.lit(1).alias("bucket"), "node", F.greatest(F.size(F.split("text", " ")) - 1, F.lit(1)).cast("long").alias("n"),
+                          F.col("node").alias("component"))
+    scratch = Scratch(spark, "test")
+    links = near._missed_links(placed, texts, 2, scratch)
+    sets = {r.node: set(near.shingle_hashes(r.text.encode(), 2).tolist()) for r in texts.collect()}
+    linked = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert linked and set(map(tuple, links.collect())) <= {p for a, b in linked for p in ((a, b), (b, a))}
+    of = lambda edges, name: {(r.node, r.component) for r in connected_components(edges, scratch, name).collect()}
+    assert of(links, "found") == of(spark.createDataFrame(linked, "a long, b long"), "wanted")
+
+
 def test_near_duplicates_with_missing_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(None, "a b c", None, ""), (4, "a b c", None, ""), (9, "a b c", None, "")], DOCS)
     assert sorted((r.doc_id or 0) for r in drop_near_duplicates(docs, 2).collect()) == [0, 4]
